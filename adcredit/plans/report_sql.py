@@ -464,3 +464,61 @@ SELECT l.lead_id, l.visitor_id, l.created_at, l.amount, l.status_id, c.visit_dat
        c.source AS utm_source, c.medium AS utm_medium, c.campaign AS utm_campaign
 FROM lead_rows l LEFT JOIN candidates c ON c.rid = l.rid AND c.rn = 1
 """
+
+LOAD_SESSIONS_SQL = """
+SELECT visitor_id, visit_date, landing_page, source, medium, campaign, content, loaded_at,
+       CAST(visit_date AS DATE) AS visit_day
+FROM sessions
+"""
+
+LOAD_LEADS_SQL = "SELECT lead_id, visitor_id, created_at, amount, closing_reason, status_id FROM leads"
+
+LOAD_AD_FEEDS_SQL = """
+SELECT 'ya' AS feed, campaign_date, utm_source, utm_medium, utm_campaign, utm_content, daily_spent FROM ya_ads
+UNION ALL
+SELECT 'vk' AS feed, campaign_date, utm_source, utm_medium, utm_campaign, utm_content, daily_spent FROM vk_ads
+"""
+
+MERGE_LEAD_CHANGES_SQL = """
+WITH base AS (SELECT DISTINCT * FROM leads),
+consistent AS (
+    SELECT * FROM base WHERE lead_id IN (SELECT lead_id FROM base GROUP BY lead_id HAVING count(*) = 1)
+),
+changes AS (
+    SELECT DISTINCT lead_id, seq, lower(trim(op)) AS op, status_id, amount, closing_reason
+    FROM lead_updates
+    WHERE lower(trim(op)) IN ('update', 'delete') AND lead_id IN (SELECT lead_id FROM leads)
+),
+last_op AS (
+    SELECT lead_id, op FROM (
+        SELECT lead_id, op, row_number() OVER (PARTITION BY lead_id ORDER BY seq DESC, op DESC) AS rn FROM changes
+    ) WHERE rn = 1
+),
+last_status AS (
+    SELECT lead_id, status_id FROM (
+        SELECT lead_id, status_id, row_number() OVER (PARTITION BY lead_id ORDER BY seq DESC, status_id DESC) AS rn
+        FROM changes WHERE status_id IS NOT NULL
+    ) WHERE rn = 1
+),
+last_amount AS (
+    SELECT lead_id, amount FROM (
+        SELECT lead_id, amount, row_number() OVER (PARTITION BY lead_id ORDER BY seq DESC, amount DESC) AS rn
+        FROM changes WHERE amount IS NOT NULL
+    ) WHERE rn = 1
+),
+last_reason AS (
+    SELECT lead_id, closing_reason FROM (
+        SELECT lead_id, closing_reason,
+               row_number() OVER (PARTITION BY lead_id ORDER BY seq DESC, closing_reason DESC) AS rn
+        FROM changes WHERE closing_reason IS NOT NULL
+    ) WHERE rn = 1
+)
+SELECT b.lead_id, b.visitor_id, b.created_at, coalesce(a.amount, b.amount) AS amount,
+       coalesce(r.closing_reason, b.closing_reason) AS closing_reason, coalesce(s.status_id, b.status_id) AS status_id
+FROM consistent b
+LEFT JOIN last_op o USING (lead_id)
+LEFT JOIN last_status s USING (lead_id)
+LEFT JOIN last_amount a USING (lead_id)
+LEFT JOIN last_reason r USING (lead_id)
+WHERE o.op IS NULL OR o.op <> 'delete'
+"""
