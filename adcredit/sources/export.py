@@ -11,7 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-CSV_OPTIONS = {"header": "true", "quoteAll": "true", "lineSep": "\r\n", "encoding": "UTF-8"}
+# Text passes through byte for byte: the writer's default trimming of
+# leading and trailing spaces is switched off.
+CSV_OPTIONS = {
+    "header": "true",
+    "quoteAll": "true",
+    "lineSep": "\r\n",
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def export_report_csv(report: DataFrame, path: str) -> str:
