@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from adcredit.functions.expressions import is_won
 from adcredit.operators.performance import UTM
 
-# Relative standard deviation of the distinct-count sketches. At 1% a 5%
-# error is five standard deviations away.
-DEFAULT_RSD = 0.01
+# Relative standard deviation of the per-campaign distinct-count sketches.
+# At 2% a 5% error is 2.5 standard deviations away (about 99% of groups fall
+# inside it). Each task keeps one sketch per campaign key and aggregate, so
+# the sketch size is paid once per group per task: 2% needs a quarter of the
+# registers that 1% needs.
+DEFAULT_RSD = 0.02
 
 # Accuracy of the percentile sketch: rank error is at most 1/accuracy of the
 # group's row count.

@@ -99,13 +99,12 @@ def credit_leads(winners: DataFrame, leads: DataFrame, lead_fields: list[str] |
         .groupBy("visitor_id")
         .agg(F.max("created_at").alias("_latest_lead"))
     )
+    lead_types = {f.name: f.dataType for f in leads.schema.fields}
     unmatched = (
         winners.join(latest, "visitor_id", "left")
         .where(F.col("_latest_lead").isNull() | (F.col("_latest_lead") < F.col("visit_ts")))
-        .drop("_latest_lead")
+        .select(*winners.columns, *[F.lit(None).cast(lead_types[f]).alias(f) for f in fields])
     )
-    for f in leads.select(*fields).schema.fields:
-        unmatched = unmatched.withColumn(f.name, F.lit(None).cast(f.dataType))
     return matched.unionByName(unmatched)
 
 

@@ -40,6 +40,8 @@ def check_schema(df: DataFrame, declared: T.StructType, what: str) -> DataFrame:
             problems.append(f"unexpected column {name}")
     if problems:
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))
+    if list(found) == list(wanted):
+        return df
     return df.select(*[F.col(n) for n in wanted])
 
 
