@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adcredit.functions.expressions import day, is_won, pct
+from adcredit.functions.frames import side_by_side
 from adcredit.operators.performance import UTM, campaign_measures
 
 
@@ -22,7 +23,7 @@ def _visit_count(sessions: DataFrame) -> DataFrame:
 
 def visit_to_lead_rate(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     """All leads as a percentage of all visits; two one-row aggregates side by side."""
-    both = _lead_counts(leads).crossJoin(_visit_count(sessions))
+    both = side_by_side(_lead_counts(leads), _visit_count(sessions))
     return both.select(pct("leads", "visits").alias("lead_cr"))
 
 
@@ -31,7 +32,7 @@ def lead_to_purchase_rate(leads: DataFrame) -> DataFrame:
 
 
 def visit_to_purchase_rate(sessions: DataFrame, leads: DataFrame) -> DataFrame:
-    both = _lead_counts(leads).crossJoin(_visit_count(sessions))
+    both = side_by_side(_lead_counts(leads), _visit_count(sessions))
     return both.select(pct("purchases", "visits").alias("visit_purchase_cr"))
 
 
@@ -64,7 +65,7 @@ def attributed_funnel(conversion: DataFrame) -> DataFrame:
 
 def overall_funnel(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     """Plain counts as rows 'visitors' (visits), 'leads' and 'paid_users' (won leads)."""
-    both = _visit_count(sessions).crossJoin(_lead_counts(leads))
+    both = side_by_side(_visit_count(sessions), _lead_counts(leads))
     return both.select(
         F.col("visits").alias("visitors"), F.col("leads"), F.col("purchases").alias("paid_users")
     ).unpivot([], ["visitors", "leads", "paid_users"], "metric_name", "visit_cnt")
