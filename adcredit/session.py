@@ -37,6 +37,33 @@ def build_session(master: str | None = None, app_name: str = "adcredit", conf: d
     return builder.getOrCreate()
 
 
+def sizing_conf(
+    input_bytes: int,
+    scan_partition_bytes: int = 256 * 1024**2,
+    input_bytes_per_shuffle_partition: int = 1024**3,
+    max_shuffle_partitions: int = 65536,
+) -> dict[str, str]:
+    """Partition settings for a run over `input_bytes` of Parquet input.
+
+    Scan tasks read up to `scan_partition_bytes` each. The exchanges in these
+    jobs carry a few narrow columns or partial aggregates, far less than the
+    input, so shuffles start with one partition per
+    `input_bytes_per_shuffle_partition` of input, between 200 and
+    `max_shuffle_partitions`: the cap keeps map tasks x reduce partitions (the
+    number of shuffle blocks) manageable at 100 TB. Adaptive execution then
+    coalesces small partitions to the advisory size and splits a join
+    partition far above the skew threshold.
+    """
+    partitions = min(max_shuffle_partitions, max(200, int(input_bytes // input_bytes_per_shuffle_partition)))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(scan_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024**2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024**2),
+    }
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (`spark.checkpoint.dir`).
 
