@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from adcredit.functions.expressions import day, is_won, pct
 from adcredit.functions.frames import side_by_side
 from adcredit.operators.performance import UTM, campaign_measures
+from adcredit.operators.traffic import count_present
 
 
 def _lead_counts(leads: DataFrame) -> DataFrame:
@@ -18,7 +19,8 @@ def _lead_counts(leads: DataFrame) -> DataFrame:
 
 
 def _visit_count(sessions: DataFrame) -> DataFrame:
-    return sessions.agg(F.count("visitor_id").alias("visits"))
+    """Visits with a visitor id, over raw sessions or a visit rollup."""
+    return sessions.agg(count_present(sessions, "visitor_id").alias("visits"))
 
 
 def visit_to_lead_rate(sessions: DataFrame, leads: DataFrame) -> DataFrame:

@@ -2,12 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adcredit.functions.expressions import ORGANIC_MEDIUM, day, is_paid, pearson, week_start
 
 
+VISITS = "visits"
+
+
+def visit_rollup(sessions: DataFrame) -> DataFrame:
+    """Sessions folded to (visit_date, medium, visitor_id, visits).
+
+    One row per day, medium and visitor (NULLs form groups) with the number
+    of sessions it stands for. Every traffic operator here accepts this table
+    in place of the raw sessions and gives the same result, so a run that
+    needs many traffic series scans the sessions once. A visitor with a large
+    share of all sessions folds to one row per day and medium, combined
+    map-side.
+    """
+    return sessions.groupBy(day("visit_date").alias("visit_date"), "medium", "visitor_id").agg(
+        F.count(F.lit(1)).alias(VISITS)
+    )
+
+
+def count_present(df: DataFrame, column: str) -> Column:
+    """Number of visits whose `column` is not NULL, over raw sessions or a visit rollup."""
+    if VISITS in df.columns:
+        return F.coalesce(F.sum(F.when(F.col(column).isNotNull(), F.col(VISITS))), F.lit(0).cast("bigint"))
+    return F.count(column)
+
+
 def visitor_totals(sessions: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
     """Two labelled rows: 'visitors' (visits with a visitor id) and 'unique visitors'.
 
@@ -15,14 +40,14 @@ def visitor_totals(sessions: DataFrame, approximate: bool = False, rsd: float =
     relative standard deviation `rsd`, which needs no shuffle of the ids.
     """
     distinct = F.approx_count_distinct("visitor_id", rsd) if approximate else F.countDistinct("visitor_id")
-    totals = sessions.agg(F.count("visitor_id").alias("visitors"), distinct.alias("unique visitors"))
+    totals = sessions.agg(count_present(sessions, "visitor_id").alias("visitors"), distinct.alias("unique visitors"))
     return totals.unpivot([], ["visitors", "unique visitors"], "metric_name", "visit_cnt")
 
 
 def daily_visits(sessions: DataFrame) -> DataFrame:
     """(visit_date, visit_count, unique_visitors_count) per calendar day of visit."""
     return sessions.groupBy(day("visit_date").alias("visit_date")).agg(
-        F.count("visitor_id").alias("visit_count"),
+        count_present(sessions, "visitor_id").alias("visit_count"),
         F.countDistinct("visitor_id").alias("unique_visitors_count"),
     )
 
@@ -46,7 +71,7 @@ def paid_channels(sessions: DataFrame, period: str = "day") -> DataFrame:
     counts = (
         sessions.where(is_paid("medium"))
         .groupBy(bucket.alias(name), "medium")
-        .agg(F.count("medium").alias("cnt"))
+        .agg(count_present(sessions, "medium").alias("cnt"))
     )
     return counts.orderBy(F.col(name).asc_nulls_last(), F.col("cnt").desc_nulls_last())
 
@@ -54,7 +79,7 @@ def paid_channels(sessions: DataFrame, period: str = "day") -> DataFrame:
 def daily_traffic_unsorted(sessions: DataFrame, medium: str | None = None) -> DataFrame:
     """(visit_date, visit_cnt): visits with a visitor id per day, optionally of one exact medium."""
     rows = sessions if medium is None else sessions.where(F.col("medium") == F.lit(medium))
-    return rows.groupBy(day("visit_date").alias("visit_date")).agg(F.count("visitor_id").alias("visit_cnt"))
+    return rows.groupBy(day("visit_date").alias("visit_date")).agg(count_present(rows, "visitor_id").alias("visit_cnt"))
 
 
 def daily_traffic(sessions: DataFrame) -> DataFrame:

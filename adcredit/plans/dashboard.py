@@ -1,11 +1,13 @@
 """Dashboard refresh: recompute and save every dashboard dataset in one run.
 
-Datasets are written in dependency order. The three that others are built
-from (attribution rows, creative-level spend and the campaign table) are
-read back from their written files before their consumers run, which cuts
-the lineage: a lost executor later in the run recomputes from those files,
-not from the raw tables, and each raw table is scanned only as often as the
-independent datasets need it.
+Datasets are written in dependency order. The ones that others are built
+from (attribution rows, creative-level spend, the campaign table and a
+rollup of the sessions by day, medium and visitor) are read back from their
+written files before their consumers run, which cuts the lineage: a lost
+executor later in the run recomputes from those files, not from the raw
+tables. The eight traffic and visit-count datasets all read the rollup, so
+the sessions, the largest table, are scanned twice in the whole run (for
+the rollup and for attribution) instead of once per dataset.
 """
 
 from __future__ import annotations
@@ -19,6 +21,9 @@ from adcredit.operators import attribution, funnels, performance, spend, traffic
 from adcredit.plans.inputs import Inputs
 from adcredit.session import run_dir
 
+# Folder, beside the datasets, of the sessions folded to day, medium and visitor.
+VISIT_ROLLUP = "_visit_rollup"
+
 # Dataset names in the order the dashboard lists them.
 DATASETS = [
     "last_paid_visit",
@@ -67,15 +72,20 @@ def refresh_dashboard(spark: SparkSession, tables_dir: str, output_dir: str) ->
         return spark.read.parquet(path)
 
     save("last_paid_visit", attribution.last_paid_visit(i.sessions))
+    # Every traffic series and visit count below reads this rollup, so the
+    # sessions are scanned for traffic once; it is kept beside the datasets.
+    rollup_path = os.path.join(output_dir, VISIT_ROLLUP)
+    traffic.visit_rollup(i.sessions).write.mode("errorifexists").parquet(rollup_path)
+    visits = spark.read.parquet(rollup_path)
     attributed = save("last_paid_attribution", i.attribution)
     content = save("content_day_spend", i.content_spend)
     dash = save("dashboard_performance", performance.numeric_campaign_performance(attributed, content))
 
     steps: list[tuple[str, Callable[[], DataFrame]]] = [
-        ("visitor_totals", lambda: traffic.visitor_totals(i.sessions)),
-        ("daily_visits", lambda: traffic.daily_visits(i.sessions)),
-        ("daily_paid_channels", lambda: traffic.paid_channels(i.sessions, "day")),
-        ("weekly_paid_channels", lambda: traffic.paid_channels(i.sessions, "week")),
+        ("visitor_totals", lambda: traffic.visitor_totals(visits)),
+        ("daily_visits", lambda: traffic.daily_visits(visits)),
+        ("daily_paid_channels", lambda: traffic.paid_channels(visits, "day")),
+        ("weekly_paid_channels", lambda: traffic.paid_channels(visits, "week")),
         ("cost_per_visitor", lambda: unit_costs.cost_per_visitor(dash)),
         ("daily_cost_per_visitor", lambda: unit_costs.daily_metric(dash, "cpu")),
         ("cost_per_lead", lambda: unit_costs.cost_per_lead(dash)),
@@ -88,20 +98,20 @@ def refresh_dashboard(spark: SparkSession, tables_dir: str, output_dir: str) ->
         ("spend_by_campaign", lambda: spend.spend_by_campaign(content)),
         ("spend_by_content", lambda: spend.spend_by_content(content)),
         ("spend_by_medium", lambda: spend.spend_by_medium(content)),
-        ("visit_to_lead_rate", lambda: funnels.visit_to_lead_rate(i.sessions, i.leads)),
+        ("visit_to_lead_rate", lambda: funnels.visit_to_lead_rate(visits, i.leads)),
         ("lead_to_purchase_rate", lambda: funnels.lead_to_purchase_rate(i.leads)),
-        ("visit_to_purchase_rate", lambda: funnels.visit_to_purchase_rate(i.sessions, i.leads)),
+        ("visit_to_purchase_rate", lambda: funnels.visit_to_purchase_rate(visits, i.leads)),
     ]
     for name, build in steps:
         save(name, build())
 
     conversion = save("campaign_conversion_rates", funnels.campaign_conversion_rates(attributed))
     save("attributed_funnel", funnels.attributed_funnel(conversion))
-    save("overall_funnel", funnels.overall_funnel(i.sessions, i.leads))
+    save("overall_funnel", funnels.overall_funnel(visits, i.leads))
     cumulative = save("cumulative_leads", funnels.cumulative_leads(i.leads))
     save("cumulative_purchase_share", funnels.cumulative_purchase_share(cumulative))
     day_spend = save("daily_spend", spend.daily_spend(i.feeds))
-    day_traffic = save("daily_traffic", traffic.daily_traffic(i.sessions))
+    day_traffic = save("daily_traffic", traffic.daily_traffic(visits))
     save("spend_traffic_correlation", traffic.spend_traffic_correlation(day_spend, day_traffic))
     return paths
 
