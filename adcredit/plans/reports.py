@@ -8,7 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adcredit.operators import approx, attribution, funnels, performance, spend, summary, traffic, unit_costs
+from adcredit.operators import (
+    approx,
+    attribution,
+    funnels,
+    lead_changes,
+    performance,
+    spend,
+    summary,
+    traffic,
+    unit_costs,
+)
 from adcredit.plans.inputs import Inputs
 
 # ---- attribution -----------------------------------------------------------
@@ -82,6 +92,20 @@ def campaign_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return performance.campaign_performance(i.weighted_attribution, i.campaign_spend)
 
 
+def merged_campaign_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """campaign_performance over the CRM's current leads: the change feed is applied first.
+
+    Statuses, amounts and closing reasons take their latest changed values,
+    deleted leads drop out, and lead ids whose base rows disagree are left to
+    the merge's set-apart output, so revenue and purchases reflect the CRM as
+    it stands rather than the lead export's snapshot.
+    """
+    i = Inputs(spark, tables_dir)
+    current = lead_changes.merge_lead_changes(i.leads, i.lead_updates).merged
+    weighted = attribution.weighted_attribution(i.sessions, current)
+    return performance.campaign_performance(weighted, i.campaign_spend)
+
+
 def won_revenue_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """campaign_performance with revenue from won leads only."""
     i = Inputs(spark, tables_dir)
