@@ -58,14 +58,18 @@ def last_paid_visit(sessions: DataFrame) -> DataFrame:
     )
 
 
-def winning_sessions(sessions: DataFrame) -> DataFrame:
+def winning_sessions(sessions: DataFrame, last_visits: DataFrame | None = None) -> DataFrame:
     """Every session at its visitor's latest paid visit time, copies kept.
 
     Columns: visitor_id, visit_ts (full timestamp), utm_source, utm_medium,
-    utm_campaign. Sessions with a NULL visitor_id never win.
+    utm_campaign. Sessions with a NULL visitor_id never win. `last_visits`
+    is `last_paid_visit(sessions)` when it has already been computed (a run
+    that saves it passes the saved table and scans the sessions once less).
     """
     known = sessions.where(F.col("visitor_id").isNotNull())
-    last = last_paid_visit(known).withColumnRenamed("last_visit", "visit_date")
+    if last_visits is None:
+        last_visits = last_paid_visit(known)
+    last = last_visits.where(F.col("visitor_id").isNotNull()).withColumnRenamed("last_visit", "visit_date")
     return known.select("visitor_id", "visit_date", "source", "medium", "campaign").join(
         last, ["visitor_id", "visit_date"], "inner"
     ).select(
@@ -108,13 +112,16 @@ def credit_leads(winners: DataFrame, leads: DataFrame, lead_fields: list[str] |
     return matched.unionByName(unmatched)
 
 
-def last_paid_attribution(sessions: DataFrame, leads: DataFrame) -> DataFrame:
+def last_paid_attribution(sessions: DataFrame, leads: DataFrame, last_visits: DataFrame | None = None) -> DataFrame:
     """Attribution rows with visit_date as a day, repeated rows each kept.
 
     Columns: visitor_id, visit_date (date), utm_source, utm_medium,
-    utm_campaign, lead_id, created_at, amount, status_id.
+    utm_campaign, lead_id, created_at, amount, status_id. `last_visits` as
+    in `winning_sessions`.
     """
-    credited = credit_leads(winning_sessions(sessions), leads, ["lead_id", "created_at", "amount", "status_id"])
+    credited = credit_leads(
+        winning_sessions(sessions, last_visits), leads, ["lead_id", "created_at", "amount", "status_id"]
+    )
     return credited.select(
         "visitor_id",
         day("visit_ts").alias("visit_date"),

@@ -5,9 +5,10 @@ from (attribution rows, creative-level spend, the campaign table and a
 rollup of the sessions by day, medium and visitor) are read back from their
 written files before their consumers run, which cuts the lineage: a lost
 executor later in the run recomputes from those files, not from the raw
-tables. The eight traffic and visit-count datasets all read the rollup, so
-the sessions, the largest table, are scanned twice in the whole run (for
-the rollup and for attribution) instead of once per dataset.
+tables. Attribution reuses the saved latest paid visits, and the eight
+traffic and visit-count datasets all read the rollup, so the sessions, the
+largest table, are scanned three times in the whole run (latest paid visits,
+winning sessions, rollup) instead of once per dataset.
 """
 
 from __future__ import annotations
@@ -71,13 +72,13 @@ def refresh_dashboard(spark: SparkSession, tables_dir: str, output_dir: str) ->
         paths[name] = path
         return spark.read.parquet(path)
 
-    save("last_paid_visit", attribution.last_paid_visit(i.sessions))
+    last_visits = save("last_paid_visit", attribution.last_paid_visit(i.sessions))
     # Every traffic series and visit count below reads this rollup, so the
     # sessions are scanned for traffic once; it is kept beside the datasets.
     rollup_path = os.path.join(output_dir, VISIT_ROLLUP)
     traffic.visit_rollup(i.sessions).write.mode("errorifexists").parquet(rollup_path)
     visits = spark.read.parquet(rollup_path)
-    attributed = save("last_paid_attribution", i.attribution)
+    attributed = save("last_paid_attribution", attribution.last_paid_attribution(i.sessions, i.leads, last_visits))
     content = save("content_day_spend", i.content_spend)
     dash = save("dashboard_performance", performance.numeric_campaign_performance(attributed, content))
 
