@@ -58,6 +58,28 @@ def fold_changes(changes: DataFrame) -> DataFrame:
     return changes.groupBy("lead_id").agg(*aggs)
 
 
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """The change rows that still matter, in the same columns as `changes`.
+
+    Per lead: the latest change, and for each changed field the latest change
+    that sets it. `fold_changes` of these rows equals `fold_changes` of all
+    rows, so a long change history can be replaced by them.
+    """
+    row = F.struct(*[F.col(c) for c in changes.columns])
+    keyed = F.struct(F.col("seq"), row.alias("r"))
+    aggs = [F.max(keyed).alias("last")] + [
+        F.max(F.when(F.col(f).isNotNull(), keyed)).alias(f"last_{f}") for f in CHANGED_FIELDS
+    ]
+    kept = changes.groupBy("lead_id").agg(*aggs)
+    picks = F.array(*[F.col(a)["r"] for a in ["last"] + [f"last_{f}" for f in CHANGED_FIELDS]])
+    return (
+        kept.select(F.explode(picks).alias("r"))
+        .where(F.col("r").isNotNull())
+        .select(*[F.col(f"r.{c}").alias(c) for c in changes.columns])
+        .distinct()
+    )
+
+
 def merge_folded(folded_a: DataFrame, folded_b: DataFrame) -> DataFrame:
     """Combine two folds of changes (for incremental application); same as folding the union."""
     both = folded_a.unionByName(folded_b)

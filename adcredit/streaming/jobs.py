@@ -25,12 +25,20 @@ from adcredit.operators import attribution, lead_changes, performance, spend
 from adcredit.sources import schemas
 from adcredit.streaming.tables import (
     bucket_of,
+    compact,
     live_rows,
     overwrite_partitions,
-    read_batches,
+    read_history,
     write_batch,
 )
 
+# Batches between snapshots of a job's stored history.
+COMPACT_EVERY = 16
+
+
+def _snapshot_due(batch_id: int, every: int) -> bool:
+    return (int(batch_id) + 1) % max(1, int(every)) == 0
+
 
 def read_landing(
     spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
@@ -91,7 +99,11 @@ DAILY_VISITS_DDL = "visit_date date, visit_count bigint, unique_visitors_count b
 
 
 def maintain_daily_visits(
-    spark: SparkSession, landing: str, state_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    landing: str,
+    state_dir: str,
+    max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> str:
     """Keep daily visits and distinct visitors current; return the output table's path."""
     counts_root = os.path.join(state_dir, "day_counts")
@@ -105,8 +117,8 @@ def maintain_daily_visits(
             batch.where(F.col("visitor_id").isNotNull()).distinct(), pairs_root, batch_id, ["visit_date"]
         )
         touched = batch.select("visit_date").distinct()
-        counts = read_batches(spark, counts_root, "visit_date date, visit_count bigint", batch_id)
-        pairs = read_batches(spark, pairs_root, "visit_date date, visitor_id string", batch_id)
+        counts = read_history(spark, counts_root, "visit_date date, visit_count bigint", batch_id)
+        pairs = read_history(spark, pairs_root, "visitor_id string, visit_date date", batch_id)
         totals = counts.join(touched, _null_safe_keys(counts, touched, ["visit_date"]), "left_semi").groupBy(
             "visit_date"
         ).agg(F.sum("visit_count").alias("visit_count"))
@@ -119,6 +131,15 @@ def maintain_daily_visits(
             F.coalesce("unique_visitors_count", F.lit(0).cast("bigint")).alias("unique_visitors_count"),
         )
         overwrite_partitions(rows, output, ["visit_date"], touched)
+        if _snapshot_due(batch_id, compact_every):
+            compact(
+                spark,
+                counts_root,
+                "visit_date date, visit_count bigint",
+                batch_id,
+                lambda h: h.groupBy("visit_date").agg(F.sum("visit_count").alias("visit_count")),
+            )
+            compact(spark, pairs_root, "visitor_id string, visit_date date", batch_id, lambda h: h.distinct(), ["visit_date"])
         batch.unpersist()
 
     run_until_caught_up(
@@ -140,7 +161,12 @@ LAST_PAID_VISIT_DDL = "visitor_id string, last_visit timestamp_ntz, bucket int"
 
 
 def maintain_last_paid_visit(
-    spark: SparkSession, landing: str, state_dir: str, buckets: int = 64, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    landing: str,
+    state_dir: str,
+    buckets: int = 64,
+    max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> str:
     """Keep each visitor's latest paid visit current, rewriting only touched visitor buckets."""
     partial_root = os.path.join(state_dir, "partials")
@@ -150,14 +176,11 @@ def maintain_last_paid_visit(
         partial = attribution.last_paid_visit(batch).withColumn("bucket", bucket_of("visitor_id", buckets)).persist()
         write_batch(partial, partial_root, batch_id, ["bucket"])
         touched = partial.select("bucket").distinct()
-        history = read_batches(spark, partial_root, LAST_PAID_VISIT_DDL, batch_id)
-        rows = (
-            history.join(touched, "bucket", "left_semi")
-            .groupBy("bucket", "visitor_id")
-            .agg(F.max("last_visit").alias("last_visit"))
-            .select("visitor_id", "last_visit", "bucket")
-        )
+        history = read_history(spark, partial_root, LAST_PAID_VISIT_DDL, batch_id)
+        rows = _latest_per_visitor(history.join(touched, "bucket", "left_semi"))
         overwrite_partitions(rows, output, ["bucket"], touched)
+        if _snapshot_due(batch_id, compact_every):
+            compact(spark, partial_root, LAST_PAID_VISIT_DDL, batch_id, _latest_per_visitor, ["bucket"])
         partial.unpersist()
 
     run_until_caught_up(
@@ -169,6 +192,14 @@ def maintain_last_paid_visit(
     return output
 
 
+def _latest_per_visitor(partials: DataFrame) -> DataFrame:
+    return (
+        partials.groupBy("bucket", "visitor_id")
+        .agg(F.max("last_visit").alias("last_visit"))
+        .select("visitor_id", "last_visit", "bucket")
+    )
+
+
 def read_last_paid_visit(spark: SparkSession, output: str) -> DataFrame:
     return live_rows(spark, output, LAST_PAID_VISIT_DDL).select("visitor_id", "last_visit")
 
@@ -194,7 +225,11 @@ def _feed_streams(
 
 
 def maintain_daily_spend(
-    spark: SparkSession, landings: dict[str, str], state_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    landings: dict[str, str],
+    state_dir: str,
+    max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> str:
     """Keep total spend per day over all feeds current; return the output table's path."""
     partial_root = os.path.join(state_dir, "partials")
@@ -208,14 +243,13 @@ def maintain_daily_spend(
         )
         write_batch(partial, partial_root, batch_id)
         touched = partial.select("campaign_date")
-        history = read_batches(spark, partial_root, "campaign_date date, spent bigint, n bigint", batch_id)
-        rows = (
+        history = read_history(spark, partial_root, "campaign_date date, spent bigint, n bigint", batch_id)
+        rows = _day_totals(
             history.join(touched, _null_safe_keys(history, touched, ["campaign_date"]), "left_semi")
-            .groupBy("campaign_date")
-            .agg(F.sum("spent").alias("spent"), F.sum("n").alias("n"))
-            .select("campaign_date", F.when(F.col("n") > 0, F.col("spent")).alias("spent"))
-        )
+        ).select("campaign_date", F.when(F.col("n") > 0, F.col("spent")).alias("spent"))
         overwrite_partitions(rows, output, ["campaign_date"], touched)
+        if _snapshot_due(batch_id, compact_every):
+            compact(spark, partial_root, "campaign_date date, spent bigint, n bigint", batch_id, _day_totals)
         partial.unpersist()
 
     run_until_caught_up(
@@ -227,6 +261,11 @@ def maintain_daily_spend(
     return output
 
 
+def _day_totals(partials: DataFrame) -> DataFrame:
+    """Spend and number of non-NULL spend rows per day, summed over partials."""
+    return partials.groupBy("campaign_date").agg(F.sum("spent").alias("spent"), F.sum("n").alias("n"))
+
+
 def read_daily_spend(spark: SparkSession, output: str) -> DataFrame:
     return live_rows(spark, output, DAILY_SPEND_DDL).select("campaign_date", "spent")
 
@@ -246,6 +285,7 @@ def maintain_leads(
     state_dir: str,
     buckets: int = 64,
     max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> str:
     """Keep the merged leads table current as CRM changes land; return its path.
 
@@ -282,11 +322,20 @@ def maintain_leads(
         keyed = known.withColumn("bucket", bucket_of("lead_id", buckets))
         write_batch(keyed, changes_root, batch_id, ["bucket"])
         touched = keyed.select("bucket").distinct()
-        history = read_batches(spark, changes_root, _ddl(schemas.LEAD_UPDATES) + ", bucket int", batch_id)
+        history = read_history(spark, changes_root, _ddl(schemas.LEAD_UPDATES) + ", bucket int", batch_id)
         folded = lead_changes.fold_changes(history.join(touched, "bucket", "left_semi"))
         base = spark.read.parquet(base_path).join(touched, "bucket", "left_semi")
         merged = lead_changes.apply_folded(base, folded).withColumn("bucket", bucket_of("lead_id", buckets))
         overwrite_partitions(merged, output, ["bucket"], touched)
+        if _snapshot_due(batch_id, compact_every):
+            compact(
+                spark,
+                changes_root,
+                _ddl(schemas.LEAD_UPDATES) + ", bucket int",
+                batch_id,
+                lead_changes.latest_changes,
+                ["bucket"],
+            )
         batch.unpersist()
 
     run_until_caught_up(
@@ -309,6 +358,18 @@ ATTRIBUTION_STATE_DDL = (
     "lead_id string, created_at timestamp_ntz, amount bigint, status_id bigint, weight bigint, bucket int"
 )
 
+SESSION_STATE_DDL = (
+    "visitor_id string, visit_date timestamp_ntz, source string, medium string, campaign string, bucket int"
+)
+LEAD_STATE_DDL = (
+    "lead_id string, visitor_id string, created_at timestamp_ntz, amount bigint, "
+    "closing_reason string, status_id bigint, bucket int"
+)
+
+SPEND_STATE_DDL = "feed string, " + ", ".join(
+    f"{f.name} {f.dataType.simpleString()}" for f in schemas.AD_SPEND.fields
+)
+
 _ENVELOPE = {
     "s": schemas.SESSIONS,
     "l": schemas.LEADS,
@@ -322,6 +383,7 @@ def maintain_campaign_performance(
     state_dir: str,
     buckets: int = 64,
     max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> str:
     """Keep the campaign report current as sessions, leads and spend land; return its path.
 
@@ -331,6 +393,10 @@ def maintain_campaign_performance(
     from the stored sessions and leads of those buckets only. A later paid
     visit thereby moves the visitor's credit. The report, a small aggregate,
     is then rebuilt from the attribution state and the stored spend.
+
+    Snapshots keep only sessions and leads that can still be credited: a
+    visitor's latest paid time never moves back, so sessions and leads
+    before it, and rows without a visitor, can never win again.
     """
     sessions_root = os.path.join(state_dir, "sessions")
     leads_root = os.path.join(state_dir, "leads")
@@ -373,29 +439,60 @@ def maintain_campaign_performance(
             .unionByName(new_leads.select(bucket_of("visitor_id", buckets).alias("bucket")))
             .distinct()
         )
-        sess = read_batches(spark, sessions_root, "visitor_id string, visit_date timestamp_ntz, source string, "
-                            "medium string, campaign string, bucket int", batch_id)
-        lds = read_batches(spark, leads_root, "lead_id string, visitor_id string, created_at timestamp_ntz, "
-                           "amount bigint, closing_reason string, status_id bigint, bucket int", batch_id)
+        sess = read_history(spark, sessions_root, SESSION_STATE_DDL, batch_id)
+        lds = read_history(spark, leads_root, LEAD_STATE_DDL, batch_id)
         sess = sess.join(touched, "bucket", "left_semi").drop(F.col("batch_id"))
         lds = lds.join(touched, "bucket", "left_semi").drop(F.col("batch_id"))
         rows = attribution.weighted_attribution(sess, lds).withColumn("bucket", bucket_of("visitor_id", buckets))
         overwrite_partitions(rows, attribution_path, ["bucket"], touched)
 
         state = live_rows(spark, attribution_path, ATTRIBUTION_STATE_DDL).drop("bucket")
-        ads = read_batches(spark, spend_root, "feed string, " + _ddl(schemas.AD_SPEND), batch_id)
+        ads = read_history(spark, spend_root, SPEND_STATE_DDL, batch_id)
         feeds = {label: ads.where(F.col("feed") == label).drop("feed", "batch_id") for label in schemas.AD_FEEDS}
         report = performance.as_report(
             performance.numeric_campaign_performance(state, spend.campaign_day_spend(feeds))
         )
         # Each batch writes a complete new version; readers take the latest.
         report.write.mode("overwrite").parquet(os.path.join(report_path, f"batch_id={int(batch_id)}"))
+        if _snapshot_due(batch_id, compact_every):
+            last = attribution.last_paid_visit(
+                read_history(spark, sessions_root, SESSION_STATE_DDL, batch_id).drop("batch_id")
+            )
+            compact(spark, sessions_root, SESSION_STATE_DDL, batch_id,
+                    lambda h: _still_creditable(h, last, "visit_date"), ["bucket"])
+            compact(spark, leads_root, LEAD_STATE_DDL, batch_id,
+                    lambda h: _still_creditable(h, last, "created_at"), ["bucket"])
+            compact(spark, spend_root, SPEND_STATE_DDL, batch_id, _spend_per_day)
         batch.unpersist()
 
     run_until_caught_up(stream, handle, os.path.join(state_dir, "_checkpoint"), "campaign_performance")
     return report_path
 
 
+def _spend_per_day(rows: DataFrame) -> DataFrame:
+    """Spend rows summed per feed, day (as midnight), campaign key and creative; same columns."""
+    return (
+        rows.groupBy(
+            "feed",
+            day("campaign_date").cast("timestamp_ntz").alias("campaign_date"),
+            "utm_source",
+            "utm_medium",
+            "utm_campaign",
+            "utm_content",
+        )
+        .agg(F.sum("daily_spent").alias("daily_spent"))
+        .select(*rows.columns)
+    )
+
+
+def _still_creditable(rows: DataFrame, last_visits: DataFrame, time_col: str) -> DataFrame:
+    """Rows of known visitors at or after the visitor's latest paid visit (all rows if none yet)."""
+    known = rows.where(F.col("visitor_id").isNotNull())
+    last = last_visits.where(F.col("visitor_id").isNotNull())
+    joined = known.join(last, "visitor_id", "left")
+    return joined.where(F.col("last_visit").isNull() | (F.col(time_col) >= F.col("last_visit"))).select(*rows.columns)
+
+
 def read_campaign_performance(spark: SparkSession, report_path: str) -> DataFrame:
     """The latest complete version of the report, sorted."""
     versions = spark.read.parquet(report_path)

@@ -9,11 +9,16 @@ update them from `foreachBatch`. Two rules make a replayed batch harmless
 * derived tables are rewritten partition by partition from those per-batch
   folders, so the result depends only on which batches exist, never on how
   often one ran.
+
+Every few batches a job folds its stored batches into a snapshot
+(`compact`), and later batches read the snapshot plus the batches after it
+(`read_history`), so a long-running job does not reread all of its history.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +46,66 @@ def read_batches(spark: SparkSession, root: str, schema_ddl: str, upto: int | No
     return df
 
 
+# Snapshots of folded history live beside the per-batch folders; names that
+# start with "_" are skipped when Spark lists the batch folders.
+SNAPSHOTS = "_snapshots"
+SNAPSHOTS_DONE = "_snapshots_done"
+
+
+def _snapshot_path(root: str, batch_id: int) -> str:
+    return os.path.join(root, SNAPSHOTS, f"{BATCH_COLUMN}={int(batch_id)}")
+
+
+def latest_snapshot(spark: SparkSession, root: str, upto: int) -> int | None:
+    """Batch id of the newest completed snapshot at or before `upto`, if any."""
+    done = read_table_or_empty(spark, os.path.join(root, SNAPSHOTS_DONE), f"done boolean, {BATCH_COLUMN} bigint")
+    return done.where(F.col(BATCH_COLUMN) <= F.lit(int(upto))).agg(F.max(BATCH_COLUMN)).first()[0]
+
+
+def read_history(spark: SparkSession, root: str, schema_ddl: str, upto: int) -> DataFrame:
+    """Everything stored under `root` up to batch `upto`: newest snapshot plus later batches.
+
+    Batch folders at or before the snapshot are pruned by their batch id, so
+    the work grows with the snapshot and the batches since, not with the
+    whole history.
+    """
+    recent = read_batches(spark, root, schema_ddl, upto)
+    snap = latest_snapshot(spark, root, upto)
+    if snap is None:
+        return recent
+    try:
+        base = spark.read.parquet(_snapshot_path(root, snap))
+    except AnalysisException:
+        base = spark.createDataFrame([], schema_ddl)
+    base = base.withColumn(BATCH_COLUMN, F.lit(int(snap)))
+    return recent.where(F.col(BATCH_COLUMN) > F.lit(int(snap))).unionByName(base.select(*recent.columns))
+
+
+def compact(
+    spark: SparkSession,
+    root: str,
+    schema_ddl: str,
+    batch_id: int,
+    fold: Callable[[DataFrame], DataFrame],
+    partition_by: list[str] | None = None,
+) -> None:
+    """Fold the history up to `batch_id` into a snapshot that later batches read instead.
+
+    `fold` must give rows with the same columns whose further folding gives
+    the same result as the rows it replaces (maxima, sums, distinct rows, the
+    latest change). The snapshot counts only once its done marker exists, so
+    a run stopped while writing it leaves the history as it was.
+    """
+    history = read_history(spark, root, schema_ddl, batch_id).drop(BATCH_COLUMN)
+    writer = fold(history).write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(_snapshot_path(root, batch_id))
+    spark.range(1).select(F.lit(True).alias("done")).write.mode("overwrite").parquet(
+        os.path.join(root, SNAPSHOTS_DONE, f"{BATCH_COLUMN}={int(batch_id)}")
+    )
+
+
 LIVE_COLUMN = "_live"
 
 
