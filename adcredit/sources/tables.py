@@ -1,8 +1,9 @@
 """Schema-checked readers for the raw inputs.
 
 A reader compares the file's own schema with the declared one (names and
-types, order free) and then selects the declared columns, so only those
-columns reach the Parquet scan and later column pruning still applies.
+types, order free) and then reads the files with the declared schema, so
+only those columns reach the Parquet scan and later column pruning still
+applies.
 """
 
 from __future__ import annotations
@@ -45,9 +46,27 @@ def check_schema(df: DataFrame, declared: T.StructType, what: str) -> DataFrame:
     return df.select(*[F.col(n) for n in wanted])
 
 
-def read_table(spark: SparkSession, path: str, declared: T.StructType, what: str | None = None) -> DataFrame:
-    """Read Parquet at `path` and check it against `declared`."""
-    return check_schema(spark.read.parquet(path), declared, what or path)
+# (application id, path) pairs whose files have matched their declared schema.
+_CHECKED: set[tuple[str, str]] = set()
+
+
+def read_table(
+    spark: SparkSession, path: str, declared: T.StructType, what: str | None = None, recheck: bool = False
+) -> DataFrame:
+    """Read Parquet at `path` with the declared schema, after checking the files against it.
+
+    The check reads the files' own schema from a Parquet footer. It runs on
+    the first read of a path in a Spark application (or always, with
+    `recheck`); later reads go straight to the declared schema, which spares
+    the footer read and schema inference that every report would otherwise
+    repeat. A file that later changes a column's type still fails when it
+    is scanned.
+    """
+    key = (spark.sparkContext.applicationId, path)
+    if recheck or key not in _CHECKED:
+        check_schema(spark.read.parquet(path), declared, what or path)
+        _CHECKED.add(key)
+    return spark.read.schema(declared).parquet(path)
 
 
 def read_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
