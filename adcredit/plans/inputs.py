@@ -14,8 +14,7 @@ class Inputs:
     """Schema-checked inputs read from a folder of Parquet tables.
 
     Derived tables are built lazily and once per instance, so reports that
-    share an instance share one logical plan for them (and one cached copy
-    when `persist_shared` has been called).
+    share an instance share one logical plan for them.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str):
@@ -67,8 +66,3 @@ class Inputs:
         return performance.as_report(
             performance.numeric_campaign_performance(self.weighted_attribution, self.campaign_spend)
         )
-
-    def persist_shared(self) -> None:
-        """Cache the tables that several reports read, for a run that computes many of them."""
-        for name in ("weighted_attribution", "attribution", "content_spend", "dashboard_table"):
-            setattr(self, name, getattr(self, name).persist())
