@@ -4,7 +4,8 @@ A visitor's winning time is the latest visit_date of their paid sessions over
 all history. Every session of that visitor at exactly that time wins, paid or
 not, so tied sessions share the credit. Each winning session is paired with
 every lead of the visitor created at or after the winning time; a winning
-session with no such lead still gives one row.
+session with no such lead still gives one row. First-touch attribution
+applies the same rule to the earliest paid visit time.
 
 Plan shape, chosen for very large and skewed inputs:
 
@@ -58,29 +59,62 @@ def last_paid_visit(sessions: DataFrame) -> DataFrame:
     )
 
 
-def winning_sessions(sessions: DataFrame, last_visits: DataFrame | None = None) -> DataFrame:
-    """Every session at its visitor's latest paid visit time, copies kept.
+def first_paid_visit(sessions: DataFrame) -> DataFrame:
+    """Earliest paid visit time per visitor: (visitor_id, first_visit).
 
-    Columns: visitor_id, visit_ts (full timestamp), utm_source, utm_medium,
-    utm_campaign. Sessions with a NULL visitor_id never win. `last_visits`
-    is `last_paid_visit(sessions)` when it has already been computed (a run
-    that saves it passes the saved table and scans the sessions once less).
+    The first-touch counterpart of `last_paid_visit`, with the same grouping.
+    """
+    return (
+        sessions.where(is_paid("medium"))
+        .groupBy("visitor_id")
+        .agg(F.min("visit_date").alias("first_visit"))
+    )
+
+
+def sessions_at(sessions: DataFrame, times: DataFrame, with_content: bool = False) -> DataFrame:
+    """Every session of a visitor at that visitor's chosen time, copies kept.
+
+    `times` holds (visitor_id, visit_date), one row per visitor. Columns:
+    visitor_id, visit_ts, utm_source, utm_medium, utm_campaign, and
+    utm_content when `with_content`. NULL visitors never match.
     """
     known = sessions.where(F.col("visitor_id").isNotNull())
-    if last_visits is None:
-        last_visits = last_paid_visit(known)
-    last = last_visits.where(F.col("visitor_id").isNotNull()).withColumnRenamed("last_visit", "visit_date")
-    return known.select("visitor_id", "visit_date", "source", "medium", "campaign").join(
-        last, ["visitor_id", "visit_date"], "inner"
-    ).select(
+    extra = ["content"] if with_content else []
+    picked = known.select("visitor_id", "visit_date", "source", "medium", "campaign", *extra).join(
+        times.where(F.col("visitor_id").isNotNull()), ["visitor_id", "visit_date"], "inner"
+    )
+    return picked.select(
         "visitor_id",
         F.col("visit_date").alias("visit_ts"),
         F.col("source").alias("utm_source"),
         F.col("medium").alias("utm_medium"),
         F.col("campaign").alias("utm_campaign"),
+        *[F.col("content").alias("utm_content") for _ in extra],
     )
 
 
+def winning_sessions(
+    sessions: DataFrame, last_visits: DataFrame | None = None, with_content: bool = False
+) -> DataFrame:
+    """Every session at its visitor's latest paid visit time, copies kept.
+
+    Columns: visitor_id, visit_ts (full timestamp), utm_source, utm_medium,
+    utm_campaign, and utm_content when `with_content`. Sessions with a NULL
+    visitor_id never win. `last_visits` is `last_paid_visit(sessions)` when
+    it has already been computed (a run that saves it passes the saved table
+    and scans the sessions once less).
+    """
+    if last_visits is None:
+        last_visits = last_paid_visit(sessions.where(F.col("visitor_id").isNotNull()))
+    return sessions_at(sessions, last_visits.withColumnRenamed("last_visit", "visit_date"), with_content)
+
+
+def first_winning_sessions(sessions: DataFrame, with_content: bool = False) -> DataFrame:
+    """Every session at its visitor's earliest paid visit time, copies kept; columns as `winning_sessions`."""
+    first = first_paid_visit(sessions.where(F.col("visitor_id").isNotNull()))
+    return sessions_at(sessions, first.withColumnRenamed("first_visit", "visit_date"), with_content)
+
+
 def credit_leads(winners: DataFrame, leads: DataFrame, lead_fields: list[str] | None = None) -> DataFrame:
     """Pair each winning session with the visitor's leads created at or after it.
 
@@ -112,16 +146,9 @@ def credit_leads(winners: DataFrame, leads: DataFrame, lead_fields: list[str] |
     return matched.unionByName(unmatched)
 
 
-def last_paid_attribution(sessions: DataFrame, leads: DataFrame, last_visits: DataFrame | None = None) -> DataFrame:
-    """Attribution rows with visit_date as a day, repeated rows each kept.
-
-    Columns: visitor_id, visit_date (date), utm_source, utm_medium,
-    utm_campaign, lead_id, created_at, amount, status_id. `last_visits` as
-    in `winning_sessions`.
-    """
-    credited = credit_leads(
-        winning_sessions(sessions, last_visits), leads, ["lead_id", "created_at", "amount", "status_id"]
-    )
+def _attribution_rows(winners: DataFrame, leads: DataFrame) -> DataFrame:
+    credited = credit_leads(winners, leads, ["lead_id", "created_at", "amount", "status_id"])
+    extra = [c for c in winners.columns if c in ("utm_content", "weight")]
     return credited.select(
         "visitor_id",
         day("visit_ts").alias("visit_date"),
@@ -132,10 +159,34 @@ def last_paid_attribution(sessions: DataFrame, leads: DataFrame, last_visits: Da
         "created_at",
         "amount",
         "status_id",
+        *extra,
     )
 
 
-def weighted_attribution(sessions: DataFrame, leads: DataFrame) -> DataFrame:
+def last_paid_attribution(sessions: DataFrame, leads: DataFrame, last_visits: DataFrame | None = None) -> DataFrame:
+    """Attribution rows with visit_date as a day, repeated rows each kept.
+
+    Columns: visitor_id, visit_date (date), utm_source, utm_medium,
+    utm_campaign, lead_id, created_at, amount, status_id. `last_visits` as
+    in `winning_sessions`.
+    """
+    return _attribution_rows(winning_sessions(sessions, last_visits), leads)
+
+
+def first_paid_attribution(sessions: DataFrame, leads: DataFrame) -> DataFrame:
+    """First-touch attribution: leads credited to the session(s) of the earliest paid visit.
+
+    The same rule and columns as `last_paid_attribution` with the earliest
+    paid time in place of the latest: every session at that instant wins,
+    each is paired with every lead of the visitor created at or after it,
+    and a winner without such a lead gives one row with NULL lead fields.
+    Comparing both tells the channels that bring visitors in from the ones
+    that close them.
+    """
+    return _attribution_rows(first_winning_sessions(sessions), leads)
+
+
+def weighted_attribution(sessions: DataFrame, leads: DataFrame, with_content: bool = False) -> DataFrame:
     """Attribution rows with identical winning sessions folded into a weight.
 
     Same rows as `last_paid_attribution`, except that exact copies of a
@@ -143,26 +194,12 @@ def weighted_attribution(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     over attribution rows are sums of value * weight; distinct counts are
     unchanged. Folding happens inside the join's partitions (they are already
     hashed on visitor_id and visit time), so it costs no extra shuffle and
-    keeps copies from multiplying with the visitor's leads.
+    keeps copies from multiplying with the visitor's leads. With
+    `with_content` the winning session's creative is kept as utm_content.
     """
-    winners = (
-        winning_sessions(sessions)
-        .groupBy("visitor_id", "visit_ts", "utm_source", "utm_medium", "utm_campaign")
-        .agg(F.count(F.lit(1)).alias("weight"))
-    )
-    credited = credit_leads(winners, leads, ["lead_id", "created_at", "amount", "status_id"])
-    return credited.select(
-        "visitor_id",
-        day("visit_ts").alias("visit_date"),
-        "utm_source",
-        "utm_medium",
-        "utm_campaign",
-        "lead_id",
-        "created_at",
-        "amount",
-        "status_id",
-        "weight",
-    )
+    winners = winning_sessions(sessions, with_content=with_content)
+    winners = winners.groupBy(*winners.columns).agg(F.count(F.lit(1)).alias("weight"))
+    return _attribution_rows(winners, leads)
 
 
 def last_paid_click_report(sessions: DataFrame, leads: DataFrame) -> DataFrame:

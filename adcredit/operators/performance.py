@@ -142,3 +142,27 @@ def weekly_campaign_performance(attribution: DataFrame, feeds: dict[str, DataFra
     return measures.join(weekly_spend, ["week_start"] + UTM, "left").select(
         "week_start", *UTM, "visitors_count", "leads_count", "purchases_count", "revenue", "total_cost"
     )
+
+
+def content_performance(attribution: DataFrame, content_spend: DataFrame) -> DataFrame:
+    """Campaign report split by creative on both the click and the spend side.
+
+    `attribution` carries the winning session's creative as utm_content (and
+    optionally a `weight`). Spend is summed across feeds per (day, campaign
+    key, creative), so each report row meets at most one spend row: creatives
+    of one campaign neither share nor repeat each other's spend, and a key
+    reported by both platforms shows their total. total_cost is NULL where
+    no spend matches; NULL keys never match. Sorted as the campaign report,
+    then by creative.
+    """
+    keys = ["visit_date", *UTM, "utm_content"]
+    measures = campaign_measures(attribution, keys)
+    key_spend = (
+        content_spend.withColumnRenamed("campaign_date", "visit_date")
+        .groupBy(*keys)
+        .agg(F.sum("spent").alias("total_cost"))
+    )
+    report = measures.join(key_spend, keys, "left").select(
+        *keys, "visitors_count", "leads_count", "purchases_count", "revenue", "total_cost"
+    )
+    return report.orderBy(*performance_order(), F.col("utm_content").asc_nulls_last())

@@ -522,3 +522,97 @@ LEFT JOIN last_amount a USING (lead_id)
 LEFT JOIN last_reason r USING (lead_id)
 WHERE o.op IS NULL OR o.op <> 'delete'
 """
+
+
+# First-touch winners: the sessions at each visitor's earliest paid visit.
+FIRST_PAID_ATTRIBUTION_SQL = """
+WITH first_time AS (
+    SELECT visitor_id, min(visit_date) AS won_at
+    FROM sessions
+    WHERE medium <> 'organic' AND visitor_id IS NOT NULL
+    GROUP BY visitor_id
+)
+SELECT s.visitor_id, CAST(s.visit_date AS DATE) AS visit_date, s.source AS utm_source,
+       s.medium AS utm_medium, s.campaign AS utm_campaign,
+       l.lead_id, l.created_at, l.amount, l.status_id
+FROM sessions s
+JOIN first_time f ON f.visitor_id = s.visitor_id AND f.won_at = s.visit_date
+LEFT JOIN leads l ON l.visitor_id = s.visitor_id AND l.created_at >= s.visit_date
+"""
+
+CAMPAIGN_PERFORMANCE_BY_CONTENT_SQL = """
+WITH winning_time AS (
+    SELECT visitor_id, max(visit_date) AS won_at
+    FROM sessions
+    WHERE medium <> 'organic' AND visitor_id IS NOT NULL
+    GROUP BY visitor_id
+),
+attributed AS (
+    SELECT s.visitor_id, CAST(s.visit_date AS DATE) AS visit_date, s.source AS utm_source,
+           s.medium AS utm_medium, s.campaign AS utm_campaign, s.content AS utm_content,
+           l.lead_id, l.amount, l.status_id
+    FROM sessions s
+    JOIN winning_time w ON w.visitor_id = s.visitor_id AND w.won_at = s.visit_date
+    LEFT JOIN leads l ON l.visitor_id = s.visitor_id AND l.created_at >= s.visit_date
+),
+feed_rows AS (
+    SELECT campaign_date, utm_source, utm_medium, utm_campaign, utm_content, daily_spent FROM ya_ads
+    UNION ALL
+    SELECT campaign_date, utm_source, utm_medium, utm_campaign, utm_content, daily_spent FROM vk_ads
+),
+key_spend AS (
+    SELECT CAST(campaign_date AS DATE) AS day, utm_source, utm_medium, utm_campaign, utm_content,
+           CAST(sum(daily_spent) AS BIGINT) AS total_cost
+    FROM feed_rows
+    GROUP BY 1, 2, 3, 4, 5
+),
+measures AS (
+    SELECT visit_date, utm_source, utm_medium, utm_campaign, utm_content,
+           count(DISTINCT visitor_id) AS visitors_count,
+           count(DISTINCT lead_id) AS leads_count,
+           count(DISTINCT CASE WHEN status_id = 142 THEN lead_id END) AS purchases_count,
+           CAST(sum(amount) AS BIGINT) AS revenue
+    FROM attributed
+    GROUP BY 1, 2, 3, 4, 5
+)
+SELECT m.*, k.total_cost
+FROM measures m
+LEFT JOIN key_spend k
+  ON k.day = m.visit_date AND k.utm_source = m.utm_source AND k.utm_medium = m.utm_medium
+ AND k.utm_campaign = m.utm_campaign AND k.utm_content = m.utm_content
+ORDER BY revenue DESC NULLS LAST, visit_date, visitors_count DESC NULLS LAST,
+         utm_source, utm_medium, utm_campaign, utm_content
+"""
+
+LEAD_TIME_TO_CLOSE_SQL = f"""WITH {_WINNERS},
+closes AS (
+    SELECT lead_id, min(changed_at) AS closed_at
+    FROM lead_updates
+    WHERE lower(trim(op)) = 'update' AND status_id = 142
+    GROUP BY lead_id
+),
+per_lead AS (
+    SELECT a.utm_source, a.utm_medium, a.utm_campaign, a.lead_id,
+           date_diff('day', a.visit_date, CAST(a.created_at AS DATE)) AS days_to_lead,
+           CAST(a.created_at AS DATE) AS lead_day,
+           bool_or(coalesce(a.status_id = 142, false)) AS won,
+           min(c.closed_at) AS closed_at
+    FROM attributed a
+    LEFT JOIN closes c ON c.lead_id = a.lead_id
+    WHERE a.lead_id IS NOT NULL
+    GROUP BY 1, 2, 3, 4, 5, 6
+),
+timed AS (
+    SELECT *, CASE WHEN won THEN date_diff('day', lead_day, CAST(closed_at AS DATE)) END AS days_to_close
+    FROM per_lead
+)
+SELECT utm_source, utm_medium, utm_campaign,
+       count(DISTINCT lead_id) AS leads_count,
+       median(days_to_lead) AS median_days_to_lead,
+       count(DISTINCT CASE WHEN won THEN lead_id END) AS purchases_count,
+       count(DISTINCT CASE WHEN days_to_close IS NOT NULL THEN lead_id END) AS timed_purchases_count,
+       CAST(median(days_to_close) AS DOUBLE) AS median_days_to_close
+FROM timed
+GROUP BY 1, 2, 3
+ORDER BY 1, 2, 3
+"""

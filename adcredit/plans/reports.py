@@ -13,6 +13,7 @@ from adcredit.operators import (
     attribution,
     funnels,
     lead_changes,
+    lead_timing,
     performance,
     spend,
     summary,
@@ -52,6 +53,18 @@ def lead_asof_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attribution.lead_asof_attribution(i.sessions, i.leads)
 
 
+def first_paid_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leads credited to the session(s) at each visitor's earliest paid visit."""
+    i = Inputs(spark, tables_dir)
+    return attribution.first_paid_attribution(i.sessions, i.leads)
+
+
+def lead_time_to_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median days from the credited click to the lead and from the lead to the sale, per campaign key."""
+    i = Inputs(spark, tables_dir)
+    return lead_timing.lead_time_to_close(i.weighted_attribution, i.lead_updates)
+
+
 # ---- spend -----------------------------------------------------------------
 
 
@@ -106,6 +119,14 @@ def merged_campaign_performance(spark: SparkSession, tables_dir: str) -> DataFra
     return performance.campaign_performance(weighted, i.campaign_spend)
 
 
+def campaign_performance_by_content(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The campaign report split by creative, each creative with its own spend."""
+    i = Inputs(spark, tables_dir)
+    return performance.content_performance(
+        attribution.weighted_attribution(i.sessions, i.leads, with_content=True), i.content_spend
+    )
+
+
 def won_revenue_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """campaign_performance with revenue from won leads only."""
     i = Inputs(spark, tables_dir)

@@ -42,14 +42,14 @@ lead_rows = st.lists(
 )
 
 
-def brute_force(sessions, leads):
-    """Every session at its visitor's latest paid time, with each lead created then or later."""
+def brute_force(sessions, leads, pick=max):
+    """Every session at its visitor's chosen paid time (latest by default), with each lead created then or later."""
     out = []
     for v in {s[0] for s in sessions if s[0] is not None}:
         paid = [s[1] for s in sessions if s[0] == v and s[3] is not None and s[3] != "organic"]
         if not paid:
             continue
-        last = max(paid)
+        last = pick(paid)
         for s in (s for s in sessions if s[0] == v and s[1] == last):
             credited = [lead for lead in leads if lead[1] == v and lead[2] >= last]
             base = (v, last.date(), s[2], s[3], s[4])
@@ -84,3 +84,11 @@ def test_weighted_rows_expand_to_attribution_rows(spark, sessions, leads):
     for r in attribution.weighted_attribution(s, lds).collect():
         expanded[tuple(r)[:-1]] += r.weight
     assert expanded == brute_force(sessions, leads)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(sessions=session_rows, leads=lead_rows)
+def test_first_paid_attribution_matches_brute_force(spark, sessions, leads):
+    s, lds = _frames(spark, sessions, leads)
+    got = Counter(tuple(r) for r in attribution.first_paid_attribution(s, lds).collect())
+    assert got == brute_force(sessions, leads, pick=min)
