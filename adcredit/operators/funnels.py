@@ -111,3 +111,33 @@ def purchase_share_threshold_day(share: DataFrame, percent: float = 90) -> DataF
     return reached.orderBy(F.col("lead_date").asc_nulls_last()).limit(1).select(
         "lead_date", "cum_purchase", "purchase_percent"
     )
+
+
+def attribution_model_comparison(first_touch: DataFrame, last_touch: DataFrame) -> DataFrame:
+    """Per campaign key: visitors, leads, purchases and revenue credited by first and by last touch.
+
+    Both inputs have the columns of attribution rows (optionally with a
+    `weight`); each is reduced to one row per campaign key before the two
+    meet, so the join is between two tables bounded by the number of keys.
+    Keys match NULL-safely, so a key with a NULL part is one row. A key
+    credited under one model only shows 0 counts and NULL revenue for the
+    other. Sorted by campaign key, NULLs last.
+    """
+    measures = ["visitors_count", "leads_count", "purchases_count", "revenue"]
+
+    def side(rows: DataFrame, prefix: str) -> DataFrame:
+        m = campaign_measures(rows, UTM)
+        return m.select(*[F.col(c).alias(f"{prefix}_{c}") for c in UTM], *[F.col(c).alias(f"{prefix}_{c}") for c in measures])
+
+    first, last = side(first_touch, "first"), side(last_touch, "last")
+    on = [first[f"first_{k}"].eqNullSafe(last[f"last_{k}"]) for k in UTM]
+    joined = first.join(last, on, "full")
+    counts = [c for c in measures if c != "revenue"]
+    out = joined.select(
+        *[F.coalesce(F.col(f"first_{k}"), F.col(f"last_{k}")).alias(k) for k in UTM],
+        *[F.coalesce(F.col(f"first_{c}"), F.lit(0)).alias(f"first_touch_{c}") for c in counts],
+        F.col("first_revenue").alias("first_touch_revenue"),
+        *[F.coalesce(F.col(f"last_{c}"), F.lit(0)).alias(f"last_touch_{c}") for c in counts],
+        F.col("last_revenue").alias("last_touch_revenue"),
+    )
+    return out.orderBy(*[F.col(k).asc_nulls_last() for k in UTM])

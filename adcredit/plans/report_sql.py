@@ -616,3 +616,38 @@ FROM timed
 GROUP BY 1, 2, 3
 ORDER BY 1, 2, 3
 """
+
+ATTRIBUTION_MODEL_COMPARISON_SQL = """
+WITH paid_times AS (
+    SELECT visitor_id, min(visit_date) AS first_at, max(visit_date) AS last_at
+    FROM sessions
+    WHERE medium <> 'organic' AND visitor_id IS NOT NULL
+    GROUP BY visitor_id
+),
+credited AS (
+    SELECT 'first' AS model, s.visitor_id, s.source AS utm_source, s.medium AS utm_medium,
+           s.campaign AS utm_campaign, l.lead_id, l.amount, l.status_id
+    FROM sessions s
+    JOIN paid_times p ON p.visitor_id = s.visitor_id AND p.first_at = s.visit_date
+    LEFT JOIN leads l ON l.visitor_id = s.visitor_id AND l.created_at >= s.visit_date
+    UNION ALL
+    SELECT 'last', s.visitor_id, s.source, s.medium, s.campaign, l.lead_id, l.amount, l.status_id
+    FROM sessions s
+    JOIN paid_times p ON p.visitor_id = s.visitor_id AND p.last_at = s.visit_date
+    LEFT JOIN leads l ON l.visitor_id = s.visitor_id AND l.created_at >= s.visit_date
+)
+SELECT utm_source, utm_medium, utm_campaign,
+       count(DISTINCT CASE WHEN model = 'first' THEN visitor_id END) AS first_touch_visitors_count,
+       count(DISTINCT CASE WHEN model = 'first' THEN lead_id END) AS first_touch_leads_count,
+       count(DISTINCT CASE WHEN model = 'first' AND status_id = 142 THEN lead_id END)
+           AS first_touch_purchases_count,
+       CAST(sum(CASE WHEN model = 'first' THEN amount END) AS BIGINT) AS first_touch_revenue,
+       count(DISTINCT CASE WHEN model = 'last' THEN visitor_id END) AS last_touch_visitors_count,
+       count(DISTINCT CASE WHEN model = 'last' THEN lead_id END) AS last_touch_leads_count,
+       count(DISTINCT CASE WHEN model = 'last' AND status_id = 142 THEN lead_id END)
+           AS last_touch_purchases_count,
+       CAST(sum(CASE WHEN model = 'last' THEN amount END) AS BIGINT) AS last_touch_revenue
+FROM credited
+GROUP BY utm_source, utm_medium, utm_campaign
+ORDER BY 1, 2, 3
+"""

@@ -65,6 +65,14 @@ def lead_time_to_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lead_timing.lead_time_to_close(i.weighted_attribution, i.lead_updates)
 
 
+def attribution_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visitors, leads, purchases and revenue per campaign key under first and last touch."""
+    i = Inputs(spark, tables_dir)
+    return funnels.attribution_model_comparison(
+        attribution.first_paid_attribution(i.sessions, i.leads), i.weighted_attribution
+    )
+
+
 # ---- spend -----------------------------------------------------------------
 
 
