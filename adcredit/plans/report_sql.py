@@ -651,3 +651,56 @@ FROM credited
 GROUP BY utm_source, utm_medium, utm_campaign
 ORDER BY 1, 2, 3
 """
+
+# Linear multi-touch credit: every paid visit in the 30 days up to a lead counts once.
+_LINEAR_CREDIT = """
+lead_rows AS (
+    SELECT lead_id, visitor_id, created_at,
+           bool_or(coalesce(status_id = 142, false)) AS won,
+           max(CASE WHEN status_id = 142 THEN amount END) AS won_amount
+    FROM leads
+    WHERE visitor_id IS NOT NULL
+    GROUP BY lead_id, visitor_id, created_at
+),
+touches AS (
+    SELECT l.lead_id, l.visitor_id, l.created_at, s.source AS utm_source, s.medium AS utm_medium,
+           s.campaign AS utm_campaign, count(*) AS touches
+    FROM lead_rows l
+    JOIN sessions s
+      ON s.visitor_id = l.visitor_id AND s.medium <> 'organic'
+     AND s.visit_date <= l.created_at AND s.visit_date >= l.created_at - INTERVAL 30 DAY
+    GROUP BY 1, 2, 3, 4, 5, 6
+),
+credit AS (
+    SELECT l.lead_id, l.visitor_id, l.created_at, l.won, l.won_amount,
+           t.utm_source, t.utm_medium, t.utm_campaign,
+           coalesce(t.touches, 0) AS touches,
+           coalesce(sum(t.touches) OVER (PARTITION BY l.lead_id, l.visitor_id, l.created_at), 0) AS lead_touches,
+           coalesce(t.touches / sum(t.touches) OVER (PARTITION BY l.lead_id, l.visitor_id, l.created_at), 1.0)
+               AS share
+    FROM lead_rows l
+    LEFT JOIN touches t
+      ON t.lead_id IS NOT DISTINCT FROM l.lead_id AND t.visitor_id = l.visitor_id
+     AND t.created_at IS NOT DISTINCT FROM l.created_at
+)"""
+
+LINEAR_ATTRIBUTION_SQL = f"WITH {_LINEAR_CREDIT}\nSELECT * FROM credit"
+
+LINEAR_CAMPAIGN_CREDIT_SQL = f"""WITH {_LINEAR_CREDIT},
+parts AS (
+    SELECT utm_source, utm_medium, utm_campaign,
+           (CAST(touches AS HUGEINT) * 2000000 + lead_touches) // (2 * lead_touches) AS lead_part,
+           CASE WHEN won THEN (CAST(touches AS HUGEINT) * 2000000 + lead_touches) // (2 * lead_touches)
+                ELSE 0 END AS purchase_part,
+           (CAST(won_amount AS HUGEINT) * touches * 2000000 + lead_touches) // (2 * lead_touches) AS revenue_part
+    FROM credit
+    WHERE touches > 0
+)
+SELECT utm_source, utm_medium, utm_campaign,
+       CAST(CAST(sum(lead_part) AS DECIMAL(38,0)) * 0.000001 AS DECIMAL(38,6)) AS credited_leads,
+       CAST(CAST(sum(purchase_part) AS DECIMAL(38,0)) * 0.000001 AS DECIMAL(38,6)) AS credited_purchases,
+       CAST(CAST(sum(revenue_part) AS DECIMAL(38,0)) * 0.000001 AS DECIMAL(38,6)) AS credited_revenue
+FROM parts
+GROUP BY 1, 2, 3
+ORDER BY credited_revenue DESC NULLS LAST, utm_source, utm_medium, utm_campaign
+"""

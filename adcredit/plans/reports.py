@@ -14,6 +14,7 @@ from adcredit.operators import (
     funnels,
     lead_changes,
     lead_timing,
+    multi_touch,
     performance,
     spend,
     summary,
@@ -73,6 +74,18 @@ def attribution_model_comparison(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
+def linear_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each lead's credit split evenly over its visitor's paid visits in the 30 days before it."""
+    i = Inputs(spark, tables_dir)
+    return multi_touch.linear_attribution(i.sessions, i.leads)
+
+
+def linear_campaign_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Linear multi-touch credit per campaign key: shares of leads, won leads and won revenue."""
+    i = Inputs(spark, tables_dir)
+    return multi_touch.linear_campaign_credit(multi_touch.linear_attribution(i.sessions, i.leads))
+
+
 # ---- spend -----------------------------------------------------------------
 
 
