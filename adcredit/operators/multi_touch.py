@@ -20,8 +20,8 @@ a whole number of buckets). For a lead at time t in bucket b, the window
   key, bucket), folded first to one row per instant.
 
 Window partitions therefore hold one visitor's buckets of one key, or one
-bucket's instants of one key, so a visitor with a large share of all visits
-is spread over many tasks, and the work grows with visits plus leads times
+bucket's instants and leads of one key, so a visitor with a large share of
+all visits or leads is spread over many tasks, and the work grows with visits plus leads times
 the campaign keys of their visitor, never with leads times visits.
 """
 
@@ -120,22 +120,31 @@ def linear_attribution(
     )
 
     # Whole buckets strictly inside the window: buckets b - span + 1 .. b - 1.
+    # The window runs over distinct query buckets, so a partition holds at most
+    # one row per bucket however many leads a visitor has; the sums are then
+    # joined back to the leads, NULL-safely since key parts may be NULL.
     counts = edges
     if span > 1:
         per_bucket = (
             touch.groupBy("visitor_id", *KEY, "bucket")
             .agg(F.sum("c").alias("c"))
-            .select(*no_lead, *KEY, "bucket", "c", F.lit(False).alias("is_query"))
+            .withColumn("is_query", F.lit(False))
+        )
+        query_buckets = (
+            queries.select("visitor_id", *KEY, "bucket")
+            .distinct()
+            .withColumn("c", F.lit(None).cast("bigint"))
+            .withColumn("is_query", F.lit(True))
         )
         w_full = Window.partitionBy("visitor_id", *KEY).orderBy("bucket").rangeBetween(-(span - 1), -1)
-        whole = (
-            per_bucket.unionByName(
-                queries.select(*LEAD, *KEY, "bucket", F.lit(None).cast("bigint").alias("c"), F.lit(True).alias("is_query"))
-            )
+        sums = (
+            per_bucket.unionByName(query_buckets)
             .withColumn("n", F.coalesce(F.sum("c").over(w_full), F.lit(0).cast("bigint")))
             .where(F.col("is_query"))
-            .select(*LEAD, *KEY, "n")
+            .select(*[F.col(c).alias(f"w_{c}") for c in ["visitor_id", *KEY, "bucket"]], "n")
         )
+        on = [queries[c].eqNullSafe(sums[f"w_{c}"]) for c in ["visitor_id", *KEY, "bucket"]]
+        whole = queries.join(sums, on, "inner").select(*LEAD, *KEY, "n")
         counts = counts.unionByName(whole)
 
     # Grouping (not joining) combines the parts, so NULL key parts match.
