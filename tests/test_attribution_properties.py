@@ -92,3 +92,31 @@ def test_first_paid_attribution_matches_brute_force(spark, sessions, leads):
     s, lds = _frames(spark, sessions, leads)
     got = Counter(tuple(r) for r in attribution.first_paid_attribution(s, lds).collect())
     assert got == brute_force(sessions, leads, pick=min)
+
+
+def single_winner_brute_force(sessions, leads):
+    """One paid session per visitor: at the latest paid time, the smallest key with NULLs last."""
+    out = []
+    for v in {s[0] for s in sessions if s[0] is not None}:
+        paid = [s for s in sessions if s[0] == v and s[3] is not None and s[3] != "organic"]
+        if not paid:
+            continue
+        last = max(s[1] for s in paid)
+        best = min(
+            (s for s in paid if s[1] == last), key=lambda s: tuple((x is None, x or "") for x in (s[2], s[3], s[4]))
+        )
+        base = (v, last.date(), best[2], best[3], best[4])
+        credited = [lead for lead in leads if lead[1] == v and lead[2] >= last]
+        if not credited:
+            out.append(base + (None, None, None, None))
+        for lead in credited:
+            out.append(base + (lead[0], lead[2], lead[3], lead[4]))
+    return Counter(out)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(sessions=session_rows, leads=lead_rows)
+def test_single_winner_attribution_matches_brute_force(spark, sessions, leads):
+    s, lds = _frames(spark, sessions, leads)
+    got = Counter(tuple(r) for r in attribution.single_winner_attribution(s, lds).collect())
+    assert got == single_winner_brute_force(sessions, leads)
