@@ -100,3 +100,36 @@ def organic_spend_correlation(day_spend: DataFrame, sessions: DataFrame) -> Data
     """As spend_traffic_correlation, against organic visits only."""
     organic = daily_traffic_unsorted(sessions, ORGANIC_MEDIUM).where(F.col("visit_cnt") > 0)
     return spend_traffic_correlation(day_spend, organic)
+
+
+def new_and_returning_visitors(sessions: DataFrame) -> DataFrame:
+    """Per day: distinct visitors, those on their first day in the visit log, and the rest.
+
+    Columns: visit_date, visitors_count, new_visitors, returning_visitors;
+    sorted by day. Visits without a visitor id are left out. Accepts raw
+    sessions or a visit rollup. Built from two aggregates of the distinct
+    (visitor, day) pairs, visitors per day and visitors per first day, joined
+    on the day, so no visitor's rows are joined one by one and a busy visitor
+    folds to one row per day before any shuffle.
+    """
+    pairs = (
+        sessions.where(F.col("visitor_id").isNotNull())
+        .select("visitor_id", day("visit_date").alias("visit_date"))
+        .distinct()
+    )
+    per_day = pairs.groupBy("visit_date").agg(F.count(F.lit(1)).alias("visitors_count"))
+    first_days = (
+        pairs.groupBy("visitor_id")
+        .agg(F.min("visit_date").alias("visit_date"))
+        .groupBy("visit_date")
+        .agg(F.count(F.lit(1)).alias("new_visitors"))
+    )
+    out = per_day.join(first_days, "visit_date", "left").select(
+        "visit_date",
+        "visitors_count",
+        F.coalesce(F.col("new_visitors"), F.lit(0).cast("bigint")).alias("new_visitors"),
+        (F.col("visitors_count") - F.coalesce(F.col("new_visitors"), F.lit(0).cast("bigint"))).alias(
+            "returning_visitors"
+        ),
+    )
+    return out.orderBy("visit_date")

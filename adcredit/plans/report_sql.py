@@ -704,3 +704,22 @@ FROM parts
 GROUP BY 1, 2, 3
 ORDER BY credited_revenue DESC NULLS LAST, utm_source, utm_medium, utm_campaign
 """
+
+NEW_AND_RETURNING_VISITORS_SQL = """
+WITH pairs AS (
+    SELECT DISTINCT visitor_id, CAST(visit_date AS DATE) AS visit_date
+    FROM sessions
+    WHERE visitor_id IS NOT NULL
+),
+firsts AS (
+    SELECT visitor_id, min(visit_date) AS first_day FROM pairs GROUP BY visitor_id
+)
+SELECT p.visit_date,
+       count(*) AS visitors_count,
+       count(*) FILTER (WHERE f.first_day = p.visit_date) AS new_visitors,
+       count(*) FILTER (WHERE f.first_day < p.visit_date) AS returning_visitors
+FROM pairs p
+JOIN firsts f ON f.visitor_id = p.visitor_id
+GROUP BY p.visit_date
+ORDER BY p.visit_date
+"""

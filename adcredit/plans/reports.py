@@ -237,6 +237,11 @@ def daily_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.daily_visits(Inputs(spark, tables_dir).sessions)
 
 
+def new_and_returning_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct visitors per day split into first-day and returning visitors."""
+    return traffic.new_and_returning_visitors(Inputs(spark, tables_dir).sessions)
+
+
 def approx_daily_unique_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.approx_daily_unique_visitors(Inputs(spark, tables_dir).sessions)
 

@@ -1,4 +1,4 @@
-"""The per-creative campaign report and the lead timing report on hand-built rows.
+"""The per-creative campaign report, lead timing and new visitors on hand-built rows.
 
 All rows are made up for the tests.
 """
@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from adcredit.operators import attribution, lead_timing, performance, spend
+from adcredit.operators import attribution, lead_timing, performance, spend, traffic
 from tests.fixture_rows import ADS_DDL, LEADS_DDL, SESSIONS_DDL, ts
 
 UPDATES_DDL = (
@@ -91,3 +91,18 @@ def test_lead_timing_counts_each_lead_once_and_dates_sales_from_the_change_feed(
     for rows in (attribution.last_paid_attribution(sessions, leads), attribution.weighted_attribution(sessions, leads)):
         got = [tuple(r) for r in lead_timing.lead_time_to_close(rows, updates).collect()]
         assert got == expected
+
+
+def test_visitors_are_new_on_their_first_day_only(spark):
+    sessions = spark.createDataFrame(
+        [
+            visit("a", "2024-03-01 10:00:00", "ya", "cpc", "c1", "x"),
+            visit("a", "2024-03-01 23:59:59", "google", "organic", None, None),
+            visit("a", "2024-03-03 08:00:00", "ya", "cpc", "c1", "x"),
+            visit("b", "2024-03-03 09:00:00", "vk", "social", "c2", "main"),
+            visit(None, "2024-03-02 09:00:00", "vk", "social", "c2", "main"),
+        ],
+        SESSIONS_DDL,
+    )
+    rows = [tuple(r) for r in traffic.new_and_returning_visitors(sessions).collect()]
+    assert rows == [(dt.date(2024, 3, 1), 1, 1, 0), (dt.date(2024, 3, 3), 2, 1, 1)]

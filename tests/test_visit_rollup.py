@@ -18,6 +18,7 @@ OPERATORS = {
     "organic_traffic": lambda s, leads: traffic.daily_traffic_unsorted(s, "organic"),
     "visit_to_lead_rate": lambda s, leads: funnels.visit_to_lead_rate(s, leads),
     "overall_funnel": lambda s, leads: funnels.overall_funnel(s, leads),
+    "new_and_returning_visitors": lambda s, leads: traffic.new_and_returning_visitors(s),
 }
 
 
