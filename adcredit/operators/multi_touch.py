@@ -89,7 +89,11 @@ def linear_attribution(
     # One query row per lead and campaign key its visitor ever clicked.
     visitor_keys = touch.select("visitor_id", *KEY).distinct()
     queries = lead_rows.select(*LEAD, "t", "bucket").join(visitor_keys, "visitor_id", "inner")
-    no_lead = [F.lit(None).cast("string").alias("lead_id"), "visitor_id", F.lit(None).cast("timestamp_ntz").alias("created_at")]
+    no_lead = [
+        F.lit(None).cast("string").alias("lead_id"),
+        F.col("visitor_id"),
+        F.lit(None).cast("timestamp_ntz").alias("created_at"),
+    ]
 
     # Edge buckets: visits of bucket b up to t, and of the first bucket from
     # t - lookback on. Order at one instant: window-start query, visits, lead.
@@ -152,7 +156,14 @@ def linear_attribution(
         counts.groupBy(*LEAD, *KEY)
         .agg(F.sum("n").alias("touches"))
         .where(F.col("touches") > 0)
-        .select(*LEAD, *KEY, "touches", F.lit(None).cast("boolean").alias("won"), F.lit(None).cast("bigint").alias("won_amount"), F.lit(False).alias("is_base"))
+        .select(
+            *LEAD,
+            *KEY,
+            "touches",
+            F.lit(None).cast("boolean").alias("won"),
+            F.lit(None).cast("bigint").alias("won_amount"),
+            F.lit(False).alias("is_base"),
+        )
     )
     base = lead_rows.select(
         *LEAD,
