@@ -6,6 +6,7 @@ import contextlib
 import inspect
 import io
 import os
+import re
 
 import pytest
 
@@ -47,3 +48,29 @@ def test_flagship_prunes_columns_and_pushes_the_paid_filter(spark, tables_dir):
 def test_attribution_needs_no_window_over_visitors(spark, tables_dir):
     plan = _plan(reports.last_paid_attribution(spark, tables_dir))
     assert "Window" not in plan
+
+
+def _window_partitions(plan: str) -> list[list[str]]:
+    """Column names of each Window node's partition spec."""
+    specs = []
+    for line in plan.splitlines():
+        if "Window [" not in line:
+            continue
+        m = re.search(r"AS [\w#]+\], \[([^\[\]]*)\]", line)
+        if m:
+            specs.append([c.strip().split("#")[0] for c in m.group(1).split(",") if c.strip()])
+    return specs
+
+
+def test_linear_attribution_windows_never_hold_a_visitor_whole(spark, tables_dir):
+    specs = _window_partitions(_plan(reports.linear_attribution(spark, tables_dir)))
+    assert specs, "expected window operators"
+    for names in specs:
+        assert "lead_id" in names or "utm_campaign" in names, names
+
+
+def test_new_visitors_join_only_per_day_aggregates(spark, tables_dir):
+    plan = _plan(reports.new_and_returning_visitors(spark, tables_dir))
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert joins
+    assert all("visitor_id" not in line for line in joins), joins
