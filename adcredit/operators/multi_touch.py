@@ -40,28 +40,43 @@ def _micros(c: str) -> F.Column:
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(c))
 
 
-def linear_attribution(
+def _lead_key_touches(
     sessions: DataFrame,
     leads: DataFrame,
-    lookback_seconds: int = 30 * 24 * 3600,
-    bucket_seconds: int = 3600,
-) -> DataFrame:
-    """Each lead's credit split over the campaign keys of its paid visits in the lookback.
+    lookback_seconds: int,
+    bucket_seconds: int,
+    half_life_seconds: float | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Per lead and campaign key, the paid visits in the lead's window.
 
-    One row per lead and credited key: lead_id, visitor_id, created_at, won,
-    won_amount (largest amount among the lead's won rows), utm_source,
-    utm_medium, utm_campaign, touches (visits of that key in the window),
-    lead_touches (the lead's visits in the window over all keys) and share
-    (touches / lead_touches). A lead with no paid visit in
-    the window gives one row with NULL key, 0 touches and share 1.0, so each
-    lead's shares add up to 1. Leads with a NULL visitor_id are left out.
+    Returns (lead_rows, touched): lead_rows has LEAD, won and won_amount, one
+    row per lead; touched has LEAD, KEY, touches (visits in the window) and
+    weight (sum of 2^(-age / half-life) over those visits, 0.0 without a
+    half-life), for keys with at least one visit.
+
+    Decayed sums never use large exponents: a visit's weight is kept
+    relative to the start of its own bucket, and the whole-bucket sums
+    relative to the start of an epoch one lookback before the bucket's
+    epoch (an epoch is one lookback long). Each bucket total is therefore
+    copied into its own epoch and the next, so that every lead finds the
+    buckets of its window in one partition, and no exponent exceeds twice
+    the lookback in half-lives.
     """
     if lookback_seconds % bucket_seconds or lookback_seconds < bucket_seconds:
         raise ValueError("lookback_seconds must be a positive multiple of bucket_seconds")
+    decay = half_life_seconds is not None
+    if decay and (half_life_seconds <= 0 or lookback_seconds > 256 * half_life_seconds):
+        raise ValueError("half_life_seconds must be positive and at least 1/256 of lookback_seconds")
     bucket = int(bucket_seconds) * 1_000_000
     lookback = int(lookback_seconds) * 1_000_000
     span = lookback // bucket
 
+    def pow2(micros: F.Column) -> F.Column:
+        """2^(micros / half-life) when decaying, else 0.0 (the weight is then unused)."""
+        if not decay:
+            return F.lit(0.0)
+        return F.pow(F.lit(2.0), micros / F.lit(float(half_life_seconds) * 1_000_000))
+
     touch = (
         sessions.where(F.col("visitor_id").isNotNull() & is_paid("medium"))
         .select(
@@ -75,6 +90,7 @@ def linear_attribution(
         .agg(F.count(F.lit(1)).alias("c"))
         .withColumn("bucket", F.floor(F.col("t") / F.lit(bucket)).cast("bigint"))
     )
+    touch = touch.withColumn("w", F.col("c") * pow2(F.col("t") - F.col("bucket") * F.lit(bucket)))
     lead_rows = (
         leads.where(F.col("visitor_id").isNotNull())
         .groupBy(*LEAD)
@@ -97,8 +113,11 @@ def linear_attribution(
 
     # Edge buckets: visits of bucket b up to t, and of the first bucket from
     # t - lookback on. Order at one instant: window-start query, visits, lead.
-    # Both query rows of a lead and key come from one pass over `queries`.
-    visit_rows = touch.select(*no_lead, *KEY, "bucket", "t", F.lit(1).alias("kind"), "c")
+    # Both query rows of a lead and key come from one pass over `queries`;
+    # each keeps the lead's time (lt) to age the bucket's sums.
+    visit_rows = touch.select(
+        *no_lead, *KEY, "bucket", "t", F.lit(1).alias("kind"), "c", "w", F.lit(None).cast("bigint").alias("lt")
+    )
     ends = F.explode(
         F.array(
             F.struct(F.lit(2).alias("kind"), F.col("bucket").alias("bucket"), F.col("t").alias("t")),
@@ -109,18 +128,33 @@ def linear_attribution(
             ),
         )
     ).alias("q")
-    query_rows = queries.select(*LEAD, *KEY, ends).select(
-        *LEAD, *KEY, "q.bucket", "q.t", "q.kind", F.lit(0).cast("bigint").alias("c")
+    query_rows = queries.select(*LEAD, *KEY, F.col("t").alias("lt"), ends).select(
+        *LEAD,
+        *KEY,
+        "q.bucket",
+        "q.t",
+        "q.kind",
+        F.lit(0).cast("bigint").alias("c"),
+        F.lit(0.0).alias("w"),
+        "lt",
     )
     part = Window.partitionBy("visitor_id", *KEY, "bucket")
     running = part.orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    swept = (
+    at_end = F.col("kind") == 2
+    age = pow2(F.col("bucket") * F.lit(bucket) - F.col("lt"))
+    edges = (
         visit_rows.unionByName(query_rows)
-        .withColumn("run", F.sum("c").over(running))
-        .withColumn("total", F.sum("c").over(part))
-    )
-    edges = swept.where(F.col("kind") != 1).select(
-        *LEAD, *KEY, F.when(F.col("kind") == 2, F.col("run")).otherwise(F.col("total") - F.col("run")).alias("n")
+        .withColumn("run_c", F.sum("c").over(running))
+        .withColumn("run_w", F.sum("w").over(running))
+        .withColumn("total_c", F.sum("c").over(part))
+        .withColumn("total_w", F.sum("w").over(part))
+        .where(F.col("kind") != 1)
+        .select(
+            *LEAD,
+            *KEY,
+            F.when(at_end, F.col("run_c")).otherwise(F.col("total_c") - F.col("run_c")).alias("n"),
+            (F.when(at_end, F.col("run_w")).otherwise(F.col("total_w") - F.col("run_w")) * age).alias("d"),
+        )
     )
 
     # Whole buckets strictly inside the window: buckets b - span + 1 .. b - 1.
@@ -129,67 +163,132 @@ def linear_attribution(
     # joined back to the leads, NULL-safely since key parts may be NULL.
     counts = edges
     if span > 1:
+
+        def epoch_of(b: F.Column) -> F.Column:
+            return F.floor(b / F.lit(span)).cast("bigint")
+
+        anchor = (F.col("epoch") - F.lit(1)) * F.lit(span)
         per_bucket = (
             touch.groupBy("visitor_id", *KEY, "bucket")
-            .agg(F.sum("c").alias("c"))
+            .agg(F.sum("c").alias("c"), F.sum("w").alias("w"))
+            .withColumn("epoch", F.explode(F.array(epoch_of(F.col("bucket")), epoch_of(F.col("bucket")) + 1)))
+            .withColumn("w", F.col("w") * pow2((F.col("bucket") - anchor) * F.lit(bucket)))
             .withColumn("is_query", F.lit(False))
         )
         query_buckets = (
             queries.select("visitor_id", *KEY, "bucket")
             .distinct()
+            .withColumn("epoch", epoch_of(F.col("bucket")))
             .withColumn("c", F.lit(None).cast("bigint"))
+            .withColumn("w", F.lit(None).cast("double"))
             .withColumn("is_query", F.lit(True))
         )
-        w_full = Window.partitionBy("visitor_id", *KEY).orderBy("bucket").rangeBetween(-(span - 1), -1)
+        w_full = Window.partitionBy("visitor_id", *KEY, "epoch").orderBy("bucket").rangeBetween(-(span - 1), -1)
         sums = (
             per_bucket.unionByName(query_buckets)
             .withColumn("n", F.coalesce(F.sum("c").over(w_full), F.lit(0).cast("bigint")))
+            .withColumn("dw", F.coalesce(F.sum("w").over(w_full), F.lit(0.0)))
             .where(F.col("is_query"))
-            .select(*[F.col(c).alias(f"w_{c}") for c in ["visitor_id", *KEY, "bucket"]], "n")
+            .select(
+                *[F.col(c).alias(f"w_{c}") for c in ["visitor_id", *KEY, "bucket"]],
+                "n",
+                (F.col("dw") * pow2((anchor - F.col("bucket")) * F.lit(bucket))).alias("dw"),
+            )
         )
         on = [queries[c].eqNullSafe(sums[f"w_{c}"]) for c in ["visitor_id", *KEY, "bucket"]]
-        whole = queries.join(sums, on, "inner").select(*LEAD, *KEY, "n")
+        whole = queries.join(sums, on, "inner").select(
+            *LEAD, *KEY, "n", (F.col("dw") * pow2(F.col("bucket") * F.lit(bucket) - F.col("t"))).alias("d")
+        )
         counts = counts.unionByName(whole)
 
     # Grouping (not joining) combines the parts, so NULL key parts match.
-    credited = (
+    touched = (
         counts.groupBy(*LEAD, *KEY)
-        .agg(F.sum("n").alias("touches"))
+        .agg(F.sum("n").alias("touches"), F.sum("d").alias("weight"))
         .where(F.col("touches") > 0)
-        .select(
-            *LEAD,
-            *KEY,
-            "touches",
-            F.lit(None).cast("boolean").alias("won"),
-            F.lit(None).cast("bigint").alias("won_amount"),
-            F.lit(False).alias("is_base"),
-        )
+    )
+    return lead_rows.select(*LEAD, "won", "won_amount"), touched
+
+
+def _credit_rows(lead_rows: DataFrame, touched: DataFrame, by: str) -> DataFrame:
+    """Touched keys with their share of each lead by column `by`; a lead with none gets one NULL-key row."""
+    credited = touched.select(
+        *LEAD,
+        *KEY,
+        "touches",
+        "weight",
+        F.lit(None).cast("boolean").alias("won"),
+        F.lit(None).cast("bigint").alias("won_amount"),
+        F.lit(False).alias("is_base"),
     )
     base = lead_rows.select(
         *LEAD,
         *[F.lit(None).cast("string").alias(k) for k in KEY],
         F.lit(0).cast("bigint").alias("touches"),
+        F.lit(0.0).alias("weight"),
         "won",
         "won_amount",
         F.lit(True).alias("is_base"),
     )
     per_lead = Window.partitionBy(*LEAD)
-    all_touches = F.sum(F.when(~F.col("is_base"), F.col("touches"))).over(per_lead)
-    rows = (
+    return (
         credited.unionByName(base)
         .withColumn("won", F.max("won").over(per_lead))
         .withColumn("won_amount", F.max("won_amount").over(per_lead))
-        .withColumn("lead_touches", all_touches)
+        .withColumn("lead_touches", F.sum(F.when(~F.col("is_base"), F.col("touches"))).over(per_lead))
+        .withColumn("lead_total", F.sum(F.when(~F.col("is_base"), F.col(by))).over(per_lead))
         .where(~F.col("is_base") | F.col("lead_touches").isNull())
+        .withColumn("share", F.coalesce(F.col(by) / F.col("lead_total"), F.lit(1.0)))
+        .withColumn("lead_touches", F.coalesce(F.col("lead_touches"), F.lit(0).cast("bigint")))
     )
+
+
+def linear_attribution(
+    sessions: DataFrame,
+    leads: DataFrame,
+    lookback_seconds: int = 30 * 24 * 3600,
+    bucket_seconds: int = 3600,
+) -> DataFrame:
+    """Each lead's credit split over the campaign keys of its paid visits in the lookback.
+
+    One row per lead and credited key: lead_id, visitor_id, created_at, won,
+    won_amount (largest amount among the lead's won rows), utm_source,
+    utm_medium, utm_campaign, touches (visits of that key in the window),
+    lead_touches (the lead's visits in the window over all keys) and share
+    (touches / lead_touches). A lead with no paid visit in the window gives
+    one row with NULL key, 0 touches and share 1.0, so each lead's shares add
+    up to 1. Leads with a NULL visitor_id are left out.
+    """
+    lead_rows, touched = _lead_key_touches(sessions, leads, lookback_seconds, bucket_seconds)
+    rows = _credit_rows(lead_rows, touched, "touches")
+    return rows.select(*LEAD, "won", "won_amount", *KEY, "touches", "lead_touches", "share")
+
+
+def time_decay_attribution(
+    sessions: DataFrame,
+    leads: DataFrame,
+    half_life_seconds: int = 7 * 24 * 3600,
+    lookback_seconds: int = 30 * 24 * 3600,
+    bucket_seconds: int = 3600,
+) -> DataFrame:
+    """Each lead's credit split over its paid visits in the lookback, recent visits counting more.
+
+    A visit at age a (lead time minus visit time) weighs 2^(-a / half-life).
+    Rows as `linear_attribution`, with weight (the key's summed weights,
+    rounded to 9 places) before share (the key's weight over the lead's).
+    The lookback may be at most 256 half-lives, beyond which a visit's
+    weight is below 2^-256 and would only risk overflow in the sums.
+    """
+    lead_rows, touched = _lead_key_touches(sessions, leads, lookback_seconds, bucket_seconds, half_life_seconds)
+    rows = _credit_rows(lead_rows, touched, "weight")
     return rows.select(
         *LEAD,
         "won",
         "won_amount",
         *KEY,
         "touches",
-        F.coalesce(F.col("lead_touches"), F.lit(0).cast("bigint")).alias("lead_touches"),
-        F.coalesce(F.col("touches") / F.col("lead_touches"), F.lit(1.0)).alias("share"),
+        F.round("weight", 9).alias("weight"),
+        "share",
     )
 
 
@@ -227,3 +326,19 @@ def linear_campaign_credit(credit: DataFrame) -> DataFrame:
         _sum_of_millionths(F.col("revenue_part")).alias("credited_revenue"),
     )
     return out.orderBy(F.col("credited_revenue").desc_nulls_last(), *[F.col(k).asc_nulls_last() for k in KEY])
+
+
+def time_decay_campaign_credit(credit: DataFrame) -> DataFrame:
+    """Time-decay credit per campaign key: shares of leads, won leads and won revenue.
+
+    Over the rows of `time_decay_attribution` that credit a key: sums of
+    share (credited_leads), of share for won leads (credited_purchases), both
+    rounded to 6 places, and of share x won_amount (credited_revenue, rounded
+    to kopecks). Sorted by credited_revenue desc with NULLs last, then key.
+    """
+    out = credit.where(F.col("touches") > 0).groupBy(*KEY).agg(
+        F.round(F.sum("share"), 6).alias("credited_leads"),
+        F.round(F.sum(F.when(F.col("won"), F.col("share")).otherwise(F.lit(0.0))), 6).alias("credited_purchases"),
+        F.round(F.sum(F.col("share") * F.col("won_amount")), 2).alias("credited_revenue"),
+    )
+    return out.orderBy(F.col("credited_revenue").desc_nulls_last(), *[F.col(k).asc_nulls_last() for k in KEY])

@@ -723,3 +723,49 @@ JOIN firsts f ON f.visitor_id = p.visitor_id
 GROUP BY p.visit_date
 ORDER BY p.visit_date
 """
+
+# Time-decay credit: a paid visit in the 30 days up to a lead weighs 2^(-age / 7 days).
+_DECAY_CREDIT = """
+lead_rows AS (
+    SELECT lead_id, visitor_id, created_at,
+           bool_or(coalesce(status_id = 142, false)) AS won,
+           max(CASE WHEN status_id = 142 THEN amount END) AS won_amount
+    FROM leads
+    WHERE visitor_id IS NOT NULL
+    GROUP BY lead_id, visitor_id, created_at
+),
+touches AS (
+    SELECT l.lead_id, l.visitor_id, l.created_at, s.source AS utm_source, s.medium AS utm_medium,
+           s.campaign AS utm_campaign, count(*) AS touches,
+           sum(pow(2.0, -date_diff('microsecond', s.visit_date, l.created_at) / 604800000000.0)) AS weight
+    FROM lead_rows l
+    JOIN sessions s
+      ON s.visitor_id = l.visitor_id AND s.medium <> 'organic'
+     AND s.visit_date <= l.created_at AND s.visit_date >= l.created_at - INTERVAL 30 DAY
+    GROUP BY 1, 2, 3, 4, 5, 6
+),
+credit AS (
+    SELECT l.lead_id, l.visitor_id, l.created_at, l.won, l.won_amount,
+           t.utm_source, t.utm_medium, t.utm_campaign,
+           coalesce(t.touches, 0) AS touches,
+           round(coalesce(t.weight, 0.0), 9) AS weight,
+           coalesce(t.weight / sum(t.weight) OVER (PARTITION BY l.lead_id, l.visitor_id, l.created_at), 1.0)
+               AS share
+    FROM lead_rows l
+    LEFT JOIN touches t
+      ON t.lead_id IS NOT DISTINCT FROM l.lead_id AND t.visitor_id = l.visitor_id
+     AND t.created_at IS NOT DISTINCT FROM l.created_at
+)"""
+
+TIME_DECAY_ATTRIBUTION_SQL = f"WITH {_DECAY_CREDIT}\nSELECT * FROM credit"
+
+TIME_DECAY_CAMPAIGN_CREDIT_SQL = f"""WITH {_DECAY_CREDIT}
+SELECT utm_source, utm_medium, utm_campaign,
+       round(sum(share), 6) AS credited_leads,
+       round(sum(CASE WHEN won THEN share ELSE 0.0 END), 6) AS credited_purchases,
+       round(sum(share * won_amount), 2) AS credited_revenue
+FROM credit
+WHERE touches > 0
+GROUP BY 1, 2, 3
+ORDER BY credited_revenue DESC NULLS LAST, utm_source, utm_medium, utm_campaign
+"""

@@ -86,6 +86,18 @@ def linear_campaign_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return multi_touch.linear_campaign_credit(multi_touch.linear_attribution(i.sessions, i.leads))
 
 
+def time_decay_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each lead's credit split over its paid visits of the last 30 days, halving per week of age."""
+    i = Inputs(spark, tables_dir)
+    return multi_touch.time_decay_attribution(i.sessions, i.leads)
+
+
+def time_decay_campaign_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time-decay credit per campaign key: shares of leads, won leads and won revenue."""
+    i = Inputs(spark, tables_dir)
+    return multi_touch.time_decay_campaign_credit(multi_touch.time_decay_attribution(i.sessions, i.leads))
+
+
 # ---- spend -----------------------------------------------------------------
 
 

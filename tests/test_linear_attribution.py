@@ -117,3 +117,64 @@ def test_shares_of_every_lead_add_up_to_one(spark):
     rollup = {r.utm_campaign: (r.credited_leads, r.credited_revenue) for r in multi_touch.linear_campaign_credit(credit).collect()}
     assert rollup["c1"] == (Decimal("0.666667"), Decimal("333.333333"))
     assert rollup[None] == (Decimal("0.333333"), Decimal("166.666667"))
+
+
+def decay_brute_force(sessions, leads, lookback, half_life):
+    groups = {}
+    for lead_id, v, t, amount, status in leads:
+        if v is None:
+            continue
+        won, won_amount = groups.get((lead_id, v, t), (False, None))
+        if status == 142:
+            won = True
+            if amount is not None:
+                won_amount = amount if won_amount is None else max(won_amount, amount)
+        groups[(lead_id, v, t)] = (won, won_amount)
+    out = {}
+    for (lead_id, v, t), (won, won_amount) in groups.items():
+        touches, weights = Counter(), Counter()
+        for sv, when, src, med, camp in sessions:
+            if sv == v and med is not None and med != "organic" and t - lookback <= when <= t:
+                touches[(src, med, camp)] += 1
+                weights[(src, med, camp)] += 2.0 ** (-(t - when).total_seconds() / half_life)
+        total = sum(weights.values())
+        head = (lead_id, v, t, won, won_amount)
+        if not touches:
+            out.setdefault(head + (None, None, None, 0), []).append((0.0, 1.0))
+        for key, n in touches.items():
+            out.setdefault(head + key + (n,), []).append((weights[key], weights[key] / total))
+    return out
+
+
+@pytest.mark.parametrize("lookback_seconds,half_life", [(3600, 1800), (7200, 3600), (10800, 600)])
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(sessions=session_rows, leads=lead_rows)
+def test_time_decay_attribution_matches_brute_force(spark, lookback_seconds, half_life, sessions, leads):
+    s, lds = _frames(spark, sessions, leads)
+    rows = multi_touch.time_decay_attribution(
+        s, lds, half_life_seconds=half_life, lookback_seconds=lookback_seconds, bucket_seconds=3600
+    ).collect()
+    expected = decay_brute_force(sessions, leads, dt.timedelta(seconds=lookback_seconds), half_life)
+    got = {}
+    for r in rows:
+        got.setdefault(tuple(r)[:-2], []).append((r.weight, r.share))
+    assert set(got) == set(expected)
+    for k, values in expected.items():
+        flat_got = [x for pair in sorted(got[k]) for x in pair]
+        flat_expected = [x for pair in sorted(values) for x in pair]
+        assert flat_got == pytest.approx(flat_expected, rel=1e-9, abs=1e-9)
+
+
+def test_time_decay_halves_weight_per_half_life(spark):
+    sessions = [
+        ("a", T0, "ya", "cpc", "old"),
+        ("a", T0 + dt.timedelta(hours=1), "ya", "cpc", "new"),
+    ]
+    s, lds = _frames(spark, sessions, [("l1", "a", T0 + dt.timedelta(hours=1), 90, 142)])
+    rows = {r.utm_campaign: r for r in multi_touch.time_decay_attribution(
+        s, lds, half_life_seconds=3600, lookback_seconds=7200
+    ).collect()}
+    assert rows["new"].weight == 1.0 and rows["old"].weight == 0.5
+    assert rows["new"].share == pytest.approx(2 / 3) and rows["old"].share == pytest.approx(1 / 3)
+    with pytest.raises(ValueError):
+        multi_touch.time_decay_attribution(s, lds, half_life_seconds=60, lookback_seconds=30 * 24 * 3600)
