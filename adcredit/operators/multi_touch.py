@@ -30,7 +30,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adcredit.functions.expressions import is_paid, is_won
+from adcredit.functions.expressions import is_paid, is_won, pct
 
 KEY = ["utm_source", "utm_medium", "utm_campaign"]
 LEAD = ["lead_id", "visitor_id", "created_at"]
@@ -342,3 +342,56 @@ def time_decay_campaign_credit(credit: DataFrame) -> DataFrame:
         F.round(F.sum(F.col("share") * F.col("won_amount")), 2).alias("credited_revenue"),
     )
     return out.orderBy(F.col("credited_revenue").desc_nulls_last(), *[F.col(k).asc_nulls_last() for k in KEY])
+
+
+def path_length_distribution(
+    sessions: DataFrame,
+    leads: DataFrame,
+    lookback_seconds: int = 30 * 24 * 3600,
+    bucket_seconds: int = 3600,
+) -> DataFrame:
+    """Leads by the length of their conversion path: paid visits in the lookback up to the lead.
+
+    Leads are folded as in `linear_attribution`; a lead's path length is the
+    number of its visitor's paid visits from `lookback_seconds` before its
+    creation up to its creation, both ends included (0 when there is none).
+    One row per path length: path_length, leads_count, purchases_count (won
+    leads), revenue (sum of the won leads' largest won amount, NULL when
+    there is none) and purchase_rate (purchases as a percentage of leads).
+    Sorted by path_length.
+
+    Per-lead totals come from grouping the lead rows with their per-key
+    touch counts (no join), and the final grouping has few groups, so it
+    combines map-side before its shuffle.
+    """
+    lead_rows, touched = _lead_key_touches(sessions, leads, lookback_seconds, bucket_seconds)
+    amount_type = lead_rows.schema["won_amount"].dataType
+    per_lead = (
+        lead_rows.select(*LEAD, "won", "won_amount", F.lit(0).cast("bigint").alias("touches"))
+        .unionByName(
+            touched.select(
+                *LEAD,
+                F.lit(None).cast("boolean").alias("won"),
+                F.lit(None).cast(amount_type).alias("won_amount"),
+                F.col("touches").cast("bigint").alias("touches"),
+            )
+        )
+        .groupBy(*LEAD)
+        .agg(
+            F.sum("touches").alias("path_length"),
+            F.max("won").alias("won"),
+            F.max("won_amount").alias("won_amount"),
+        )
+    )
+    out = per_lead.groupBy("path_length").agg(
+        F.count(F.lit(1)).alias("leads_count"),
+        F.count(F.when(F.col("won"), F.lit(1))).alias("purchases_count"),
+        F.sum("won_amount").alias("revenue"),
+    )
+    return out.select(
+        "path_length",
+        "leads_count",
+        "purchases_count",
+        "revenue",
+        pct("purchases_count", "leads_count").alias("purchase_rate"),
+    ).orderBy(F.col("path_length").asc_nulls_last())

@@ -769,3 +769,31 @@ WHERE touches > 0
 GROUP BY 1, 2, 3
 ORDER BY credited_revenue DESC NULLS LAST, utm_source, utm_medium, utm_campaign
 """
+
+# Conversion path length: paid visits in the 30 days up to each lead, brute force.
+PATH_LENGTH_DISTRIBUTION_SQL = """
+WITH lead_rows AS (
+    SELECT lead_id, visitor_id, created_at,
+           bool_or(coalesce(status_id = 142, false)) AS won,
+           max(CASE WHEN status_id = 142 THEN amount END) AS won_amount
+    FROM leads
+    WHERE visitor_id IS NOT NULL
+    GROUP BY lead_id, visitor_id, created_at
+),
+paths AS (
+    SELECT l.lead_id, l.visitor_id, l.created_at, l.won, l.won_amount, count(s.visitor_id) AS path_length
+    FROM lead_rows l
+    LEFT JOIN sessions s
+      ON s.visitor_id = l.visitor_id AND s.medium <> 'organic'
+     AND s.visit_date <= l.created_at AND s.visit_date >= l.created_at - INTERVAL 30 DAY
+    GROUP BY 1, 2, 3, 4, 5
+)
+SELECT path_length,
+       count(*) AS leads_count,
+       count(*) FILTER (WHERE won) AS purchases_count,
+       sum(won_amount) AS revenue,
+       """ + _pct("count(*) FILTER (WHERE won)", "count(*)") + """ AS purchase_rate
+FROM paths
+GROUP BY path_length
+ORDER BY path_length
+"""

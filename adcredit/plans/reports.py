@@ -92,6 +92,12 @@ def time_decay_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return multi_touch.time_decay_attribution(i.sessions, i.leads)
 
 
+def path_length_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leads, won leads and revenue by the number of paid visits in the 30 days before each lead."""
+    i = Inputs(spark, tables_dir)
+    return multi_touch.path_length_distribution(i.sessions, i.leads)
+
+
 def time_decay_campaign_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time-decay credit per campaign key: shares of leads, won leads and won revenue."""
     i = Inputs(spark, tables_dir)

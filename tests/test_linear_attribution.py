@@ -178,3 +178,43 @@ def test_time_decay_halves_weight_per_half_life(spark):
     assert rows["new"].share == pytest.approx(2 / 3) and rows["old"].share == pytest.approx(1 / 3)
     with pytest.raises(ValueError):
         multi_touch.time_decay_attribution(s, lds, half_life_seconds=60, lookback_seconds=30 * 24 * 3600)
+
+
+def path_length_brute_force(sessions, leads, lookback):
+    groups = {}
+    for lead_id, v, t, amount, status in leads:
+        if v is None:
+            continue
+        won, won_amount = groups.get((lead_id, v, t), (False, None))
+        if status == 142:
+            won = True
+            if amount is not None:
+                won_amount = amount if won_amount is None else max(won_amount, amount)
+        groups[(lead_id, v, t)] = (won, won_amount)
+    out = {}
+    for (lead_id, v, t), (won, won_amount) in groups.items():
+        n = sum(
+            1
+            for sv, when, src, med, camp in sessions
+            if sv == v and med is not None and med != "organic" and t - lookback <= when <= t
+        )
+        leads_count, purchases, revenue = out.get(n, (0, 0, None))
+        if won_amount is not None:
+            revenue = won_amount if revenue is None else revenue + won_amount
+        out[n] = (leads_count + 1, purchases + (1 if won else 0), revenue)
+    return out
+
+
+@pytest.mark.parametrize("lookback_seconds", [3600, 7200])
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(sessions=session_rows, leads=lead_rows)
+def test_path_length_distribution_matches_brute_force(spark, lookback_seconds, sessions, leads):
+    s, lds = _frames(spark, sessions, leads)
+    rows = multi_touch.path_length_distribution(
+        s, lds, lookback_seconds=lookback_seconds, bucket_seconds=3600
+    ).collect()
+    assert [r.path_length for r in rows] == sorted(r.path_length for r in rows)
+    got = {r.path_length: (r.leads_count, r.purchases_count, r.revenue) for r in rows}
+    assert got == path_length_brute_force(sessions, leads, dt.timedelta(seconds=lookback_seconds))
+    for r in rows:
+        assert r.purchase_rate == (Decimal(100 * r.purchases_count) / r.leads_count).quantize(Decimal("0.01"), "ROUND_HALF_UP")
