@@ -30,7 +30,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adcredit.functions.expressions import is_paid, is_won, pct
+from adcredit.functions.expressions import is_paid, is_won, pct, ratio
+from adcredit.operators.attribution import lead_asof_attribution
 
 KEY = ["utm_source", "utm_medium", "utm_campaign"]
 LEAD = ["lead_id", "visitor_id", "created_at"]
@@ -395,3 +396,61 @@ def path_length_distribution(
         "revenue",
         pct("purchases_count", "leads_count").alias("purchase_rate"),
     ).orderBy(F.col("path_length").asc_nulls_last())
+
+
+def assisted_conversions(
+    sessions: DataFrame,
+    leads: DataFrame,
+    lookback_seconds: int = 30 * 24 * 3600,
+    bucket_seconds: int = 3600,
+) -> DataFrame:
+    """Per campaign key, leads it closed as last touch and leads it assisted.
+
+    Leads are folded as in `linear_attribution`. A lead's last touch is its
+    `lead_asof_attribution` click within the same lookback (latest paid
+    visit at or before the lead, ties to the smallest key). Every other key
+    with a paid visit in the lead's window assisted it. Columns: utm_source,
+    utm_medium, utm_campaign, last_touch_leads, assisted_leads,
+    last_touch_purchases, assisted_purchases (the same counts over won
+    leads) and assist_ratio (assisted over last-touch leads, NULL when the
+    key closed none). Sorted by assisted_leads desc, then key.
+
+    Both inputs to the final join hold one row per lead (the as-of pick) or
+    per lead and key (the window counts), so no lead is paired with visits.
+    """
+    _, touched = _lead_key_touches(sessions, leads, lookback_seconds, bucket_seconds)
+    picks = (
+        lead_asof_attribution(sessions, leads, lookback_seconds, bucket_seconds)
+        .groupBy(*LEAD)
+        .agg(
+            F.max(F.when(F.col("click_time").isNotNull(), F.struct(*KEY))).alias("_last"),
+            F.max(F.coalesce(is_won("status_id"), F.lit(False))).alias("won"),
+        )
+        .select(*[F.col(c).alias(f"_p_{c}") for c in LEAD], "_last", "won")
+    )
+    on = [touched[c].eqNullSafe(picks[f"_p_{c}"]) for c in LEAD]
+    flagged = touched.join(picks, on, "inner").select(
+        *KEY,
+        "won",
+        F.coalesce(
+            F.col("_last").isNotNull()
+            & F.col("_last.utm_source").eqNullSafe(F.col("utm_source"))
+            & F.col("_last.utm_medium").eqNullSafe(F.col("utm_medium"))
+            & F.col("_last.utm_campaign").eqNullSafe(F.col("utm_campaign")),
+            F.lit(False),
+        ).alias("is_last"),
+    )
+    out = flagged.groupBy(*KEY).agg(
+        F.count(F.when(F.col("is_last"), F.lit(1))).alias("last_touch_leads"),
+        F.count(F.when(~F.col("is_last"), F.lit(1))).alias("assisted_leads"),
+        F.count(F.when(F.col("is_last") & F.col("won"), F.lit(1))).alias("last_touch_purchases"),
+        F.count(F.when(~F.col("is_last") & F.col("won"), F.lit(1))).alias("assisted_purchases"),
+    )
+    return out.select(
+        *KEY,
+        "last_touch_leads",
+        "assisted_leads",
+        "last_touch_purchases",
+        "assisted_purchases",
+        ratio("assisted_leads", "last_touch_leads").alias("assist_ratio"),
+    ).orderBy(F.col("assisted_leads").desc_nulls_last(), *[F.col(k).asc_nulls_last() for k in KEY])

@@ -797,3 +797,56 @@ FROM paths
 GROUP BY path_length
 ORDER BY path_length
 """
+
+# Assisted conversions: per campaign key, leads it closed as the latest paid visit in the 30
+# days up to the lead (ties to the smallest key, NULLs last) and leads it only assisted.
+ASSISTED_CONVERSIONS_SQL = """
+WITH lead_rows AS (
+    SELECT lead_id, visitor_id, created_at, bool_or(coalesce(status_id = 142, false)) AS won
+    FROM leads
+    WHERE visitor_id IS NOT NULL
+    GROUP BY lead_id, visitor_id, created_at
+),
+touches AS (
+    SELECT l.lead_id, l.visitor_id, l.created_at, l.won, s.visit_date,
+           s.source AS utm_source, s.medium AS utm_medium, s.campaign AS utm_campaign
+    FROM lead_rows l
+    JOIN sessions s
+      ON s.visitor_id = l.visitor_id AND s.medium <> 'organic'
+     AND s.visit_date <= l.created_at AND s.visit_date >= l.created_at - INTERVAL 30 DAY
+),
+ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY lead_id, visitor_id, created_at
+        ORDER BY visit_date DESC, utm_source NULLS LAST, utm_medium NULLS LAST, utm_campaign NULLS LAST
+    ) AS rn
+    FROM touches
+),
+lasts AS (
+    SELECT lead_id, visitor_id, created_at,
+           utm_source AS last_source, utm_medium AS last_medium, utm_campaign AS last_campaign
+    FROM ranked
+    WHERE rn = 1
+),
+lead_keys AS (
+    SELECT DISTINCT lead_id, visitor_id, created_at, won, utm_source, utm_medium, utm_campaign FROM touches
+),
+flagged AS (
+    SELECT k.*,
+           k.utm_source IS NOT DISTINCT FROM l.last_source AND k.utm_medium IS NOT DISTINCT FROM l.last_medium
+           AND k.utm_campaign IS NOT DISTINCT FROM l.last_campaign AS is_last
+    FROM lead_keys k
+    JOIN lasts l
+      ON l.lead_id IS NOT DISTINCT FROM k.lead_id AND l.visitor_id = k.visitor_id
+     AND l.created_at IS NOT DISTINCT FROM k.created_at
+)
+SELECT utm_source, utm_medium, utm_campaign,
+       count(*) FILTER (WHERE is_last) AS last_touch_leads,
+       count(*) FILTER (WHERE NOT is_last) AS assisted_leads,
+       count(*) FILTER (WHERE is_last AND won) AS last_touch_purchases,
+       count(*) FILTER (WHERE NOT is_last AND won) AS assisted_purchases,
+       """ + _ratio("count(*) FILTER (WHERE NOT is_last)", "count(*) FILTER (WHERE is_last)") + """ AS assist_ratio
+FROM flagged
+GROUP BY 1, 2, 3
+ORDER BY assisted_leads DESC, utm_source NULLS LAST, utm_medium NULLS LAST, utm_campaign NULLS LAST
+"""

@@ -98,6 +98,12 @@ def path_length_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return multi_touch.path_length_distribution(i.sessions, i.leads)
 
 
+def assisted_conversions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per campaign key, leads closed as the last paid touch against leads only assisted in the 30 days before."""
+    i = Inputs(spark, tables_dir)
+    return multi_touch.assisted_conversions(i.sessions, i.leads)
+
+
 def time_decay_campaign_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time-decay credit per campaign key: shares of leads, won leads and won revenue."""
     i = Inputs(spark, tables_dir)

@@ -218,3 +218,44 @@ def test_path_length_distribution_matches_brute_force(spark, lookback_seconds, s
     assert got == path_length_brute_force(sessions, leads, dt.timedelta(seconds=lookback_seconds))
     for r in rows:
         assert r.purchase_rate == (Decimal(100 * r.purchases_count) / r.leads_count).quantize(Decimal("0.01"), "ROUND_HALF_UP")
+
+
+def assisted_brute_force(sessions, leads, lookback):
+    won_by_lead = {}
+    for lead_id, v, t, amount, status in leads:
+        if v is None:
+            continue
+        won_by_lead[(lead_id, v, t)] = won_by_lead.get((lead_id, v, t), False) or status == 142
+    out = {}
+    for (lead_id, v, t), won in won_by_lead.items():
+        visits = [
+            (when, (src, med, camp))
+            for sv, when, src, med, camp in sessions
+            if sv == v and med is not None and med != "organic" and t - lookback <= when <= t
+        ]
+        if not visits:
+            continue
+        latest = max(when for when, _ in visits)
+        last = min((key for when, key in visits if when == latest), key=lambda k: [(p is None, p or "") for p in k])
+        for key in {key for _, key in visits}:
+            counts = out.setdefault(key, [0, 0, 0, 0])
+            slot = 0 if key == last else 1
+            counts[slot] += 1
+            counts[slot + 2] += 1 if won else 0
+    return {k: tuple(v) for k, v in out.items()}
+
+
+@pytest.mark.parametrize("lookback_seconds", [3600, 7200])
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(sessions=session_rows, leads=lead_rows)
+def test_assisted_conversions_match_brute_force(spark, lookback_seconds, sessions, leads):
+    s, lds = _frames(spark, sessions, leads)
+    rows = multi_touch.assisted_conversions(s, lds, lookback_seconds=lookback_seconds, bucket_seconds=3600).collect()
+    got = {tuple(r)[:3]: tuple(r)[3:7] for r in rows}
+    assert got == assisted_brute_force(sessions, leads, dt.timedelta(seconds=lookback_seconds))
+    assert [r.assisted_leads for r in rows] == sorted((r.assisted_leads for r in rows), reverse=True)
+    for r in rows:
+        expected = None
+        if r.last_touch_leads:
+            expected = (Decimal(r.assisted_leads) / r.last_touch_leads).quantize(Decimal("0.01"), "ROUND_HALF_UP")
+        assert r.assist_ratio == expected
