@@ -454,3 +454,144 @@ def assisted_conversions(
         "assisted_purchases",
         ratio("assisted_leads", "last_touch_leads").alias("assist_ratio"),
     ).orderBy(F.col("assisted_leads").desc_nulls_last(), *[F.col(k).asc_nulls_last() for k in KEY])
+
+
+# Timestamps are mirrored around this instant to turn "earliest at or after"
+# into "latest at or before"; it lies mid-way in the timestamp range, so every
+# valid timestamp mirrors to a valid one.
+_MIRROR_CENTER = "5000-01-01 00:00:00"
+
+
+def _mirror(c: F.Column) -> F.Column:
+    """center - (c - center): reverses time order and keeps durations."""
+    center = F.lit(_MIRROR_CENTER).cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", -F.timestamp_diff("MICROSECOND", center, c), center)
+
+
+def _window_instants(sessions: DataFrame, lead_rows: DataFrame, lookback_seconds: int, bucket_seconds: int) -> DataFrame:
+    """Per lead (LEAD), the first and last instants of paid visits in [t - lookback, t].
+
+    The last instant is the as-of pick of `lead_asof_attribution`. The first
+    is the same as-of lookup over mirrored time, asked at the mirrored window
+    start: its lookback then ends the search at the lead. Leads without a
+    paid visit in the window get NULL instants.
+    """
+    folded = lead_rows.select(
+        *LEAD, F.lit(None).cast("bigint").alias("amount"), F.lit(None).cast("bigint").alias("status_id")
+    )
+    last = lead_asof_attribution(sessions, folded, lookback_seconds, bucket_seconds).select(
+        *LEAD, F.col("click_time").alias("last_t")
+    )
+    shift = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(int(lookback_seconds)))
+    mirrored_sessions = sessions.select(
+        "visitor_id", _mirror(F.col("visit_date")).alias("visit_date"), "source", "medium", "campaign"
+    )
+    mirrored_starts = folded.withColumn("created_at", _mirror(F.col("created_at") - shift))
+    first = lead_asof_attribution(mirrored_sessions, mirrored_starts, lookback_seconds, bucket_seconds).select(
+        "lead_id",
+        "visitor_id",
+        (_mirror(F.col("created_at")) + shift).alias("created_at"),
+        _mirror(F.col("click_time")).alias("first_t"),
+    )
+    return last.join(first, [last[c].eqNullSafe(first[c]) for c in LEAD], "inner").select(
+        *[last[c] for c in LEAD], "first_t", "last_t"
+    )
+
+
+def position_based_attribution(
+    sessions: DataFrame,
+    leads: DataFrame,
+    lookback_seconds: int = 30 * 24 * 3600,
+    bucket_seconds: int = 3600,
+) -> DataFrame:
+    """U-shaped credit: 40% to the first paid touch, 40% to the last, 20% to those between.
+
+    Over a lead's paid visits in the lookback (leads folded as in
+    `linear_attribution`), the visits at the earliest instant share 40% and
+    those at the latest instant share 40%, each group split by visit count,
+    and the visits strictly between share 20% evenly. With no visit between
+    the two instants each end gets 50%; with a single instant its visits
+    split the whole lead. Rows as `linear_attribution`, with first_touches
+    and last_touches (the key's visits at either instant) before share.
+    """
+    lead_rows, touched = _lead_key_touches(sessions, leads, lookback_seconds, bucket_seconds)
+    instants = _window_instants(sessions, lead_rows, lookback_seconds, bucket_seconds).where(
+        F.col("last_t").isNotNull()
+    )
+    at_instant = (
+        sessions.where(F.col("visitor_id").isNotNull() & is_paid("medium"))
+        .groupBy(
+            "visitor_id",
+            F.col("visit_date").alias("_t"),
+            F.col("source").alias("utm_source"),
+            F.col("medium").alias("utm_medium"),
+            F.col("campaign").alias("utm_campaign"),
+        )
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+
+    def ends(col: str, name: str) -> DataFrame:
+        picked = instants.select(*LEAD, F.col(col).alias("_t")).join(at_instant, ["visitor_id", "_t"], "inner")
+        return picked.select(*LEAD, *KEY, F.lit(0).cast("bigint").alias("touches"), *[
+            (F.col("_c") if n == name else F.lit(0).cast("bigint")).alias(n) for n in ("f", "l")
+        ])
+
+    parts = (
+        touched.select(*LEAD, *KEY, F.col("touches").cast("bigint"), F.lit(0).cast("bigint").alias("f"), F.lit(0).cast("bigint").alias("l"))
+        .unionByName(ends("first_t", "f"))
+        .unionByName(ends("last_t", "l"))
+        .groupBy(*LEAD, *KEY)
+        .agg(F.sum("touches").alias("touches"), F.sum("f").alias("first_touches"), F.sum("l").alias("last_touches"))
+    )
+    per_lead = Window.partitionBy(*LEAD)
+    n = F.sum("touches").over(per_lead)
+    nf = F.sum("first_touches").over(per_lead)
+    nl = F.sum("last_touches").over(per_lead)
+    shared = parts.withColumn("_n", n).withColumn("_nf", nf).withColumn("_nl", nl)
+    middle = F.col("_n") - F.col("_nf") - F.col("_nl")
+    first_part = F.col("first_touches") / F.col("_nf")
+    last_part = F.col("last_touches") / F.col("_nl")
+    mid_part = (F.col("touches") - F.col("first_touches") - F.col("last_touches")) / middle
+    # One instant: both ends are the same visits, counted in first and last.
+    one_instant = F.col("_nf") == F.col("_n")
+    share = (
+        F.when(one_instant, F.col("touches") / F.col("_n"))
+        .when(middle == 0, 0.5 * first_part + 0.5 * last_part)
+        .otherwise(0.4 * first_part + 0.4 * last_part + 0.2 * mid_part)
+    )
+    credited = shared.select(
+        *LEAD,
+        *KEY,
+        "touches",
+        "first_touches",
+        "last_touches",
+        share.alias("share"),
+        F.lit(None).cast("boolean").alias("won"),
+        F.lit(None).cast(lead_rows.schema["won_amount"].dataType).alias("won_amount"),
+        F.lit(False).alias("is_base"),
+    )
+    zero = F.lit(0).cast("bigint")
+    base = lead_rows.select(
+        *LEAD,
+        *[F.lit(None).cast("string").alias(k) for k in KEY],
+        zero.alias("touches"),
+        zero.alias("first_touches"),
+        zero.alias("last_touches"),
+        F.lit(1.0).alias("share"),
+        "won",
+        "won_amount",
+        F.lit(True).alias("is_base"),
+    )
+    return (
+        credited.unionByName(base)
+        .withColumn("won", F.max("won").over(per_lead))
+        .withColumn("won_amount", F.max("won_amount").over(per_lead))
+        .withColumn("_credited", F.max(~F.col("is_base")).over(per_lead))
+        .where(~F.col("is_base") | ~F.col("_credited"))
+        .select(*LEAD, "won", "won_amount", *KEY, "touches", "first_touches", "last_touches", "share")
+    )
+
+
+def position_based_campaign_credit(credit: DataFrame) -> DataFrame:
+    """Position-based credit per campaign key, as `time_decay_campaign_credit` sums its shares."""
+    return time_decay_campaign_credit(credit)

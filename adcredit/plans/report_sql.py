@@ -850,3 +850,75 @@ FROM flagged
 GROUP BY 1, 2, 3
 ORDER BY assisted_leads DESC, utm_source NULLS LAST, utm_medium NULLS LAST, utm_campaign NULLS LAST
 """
+
+# Position-based (U-shaped) credit over the paid visits in the 30 days up to each lead: the visits at
+# the first instant share 40%, those at the last instant 40%, those between 20%; with nothing between,
+# 50% each; with one instant, by visit count.
+_POSITION_CREDIT = """
+lead_rows AS (
+    SELECT lead_id, visitor_id, created_at,
+           bool_or(coalesce(status_id = 142, false)) AS won,
+           max(CASE WHEN status_id = 142 THEN amount END) AS won_amount
+    FROM leads
+    WHERE visitor_id IS NOT NULL
+    GROUP BY lead_id, visitor_id, created_at
+),
+visits AS (
+    SELECT l.lead_id, l.visitor_id, l.created_at, s.visit_date,
+           s.source AS utm_source, s.medium AS utm_medium, s.campaign AS utm_campaign,
+           min(s.visit_date) OVER lead_w AS first_t, max(s.visit_date) OVER lead_w AS last_t,
+           count(*) OVER lead_w AS n
+    FROM lead_rows l
+    JOIN sessions s
+      ON s.visitor_id = l.visitor_id AND s.medium <> 'organic'
+     AND s.visit_date <= l.created_at AND s.visit_date >= l.created_at - INTERVAL 30 DAY
+    WINDOW lead_w AS (PARTITION BY l.lead_id, l.visitor_id, l.created_at)
+),
+ends AS (
+    SELECT *,
+           count(*) FILTER (WHERE visit_date = first_t) OVER lead_w AS n_first,
+           count(*) FILTER (WHERE visit_date = last_t) OVER lead_w AS n_last
+    FROM visits
+    WINDOW lead_w AS (PARTITION BY lead_id, visitor_id, created_at)
+),
+keyed AS (
+    SELECT lead_id, visitor_id, created_at, utm_source, utm_medium, utm_campaign,
+           count(*) AS touches,
+           count(*) FILTER (WHERE visit_date = first_t) AS first_touches,
+           count(*) FILTER (WHERE visit_date = last_t) AS last_touches,
+           any_value(n) AS n, any_value(n_first) AS n_first, any_value(n_last) AS n_last,
+           any_value(first_t = last_t) AS one_instant
+    FROM ends
+    GROUP BY 1, 2, 3, 4, 5, 6
+),
+credit AS (
+    SELECT l.lead_id, l.visitor_id, l.created_at, l.won, l.won_amount,
+           k.utm_source, k.utm_medium, k.utm_campaign,
+           coalesce(k.touches, 0) AS touches,
+           coalesce(k.first_touches, 0) AS first_touches,
+           coalesce(k.last_touches, 0) AS last_touches,
+           CASE WHEN k.touches IS NULL THEN 1.0
+                WHEN k.one_instant THEN k.touches / k.n
+                WHEN k.n = k.n_first + k.n_last
+                    THEN 0.5 * (k.first_touches / k.n_first) + 0.5 * (k.last_touches / k.n_last)
+                ELSE 0.4 * (k.first_touches / k.n_first) + 0.4 * (k.last_touches / k.n_last)
+                     + 0.2 * ((k.touches - k.first_touches - k.last_touches) / (k.n - k.n_first - k.n_last))
+           END AS share
+    FROM lead_rows l
+    LEFT JOIN keyed k
+      ON k.lead_id IS NOT DISTINCT FROM l.lead_id AND k.visitor_id = l.visitor_id
+     AND k.created_at IS NOT DISTINCT FROM l.created_at
+)"""
+
+POSITION_BASED_ATTRIBUTION_SQL = f"WITH {_POSITION_CREDIT}\nSELECT * FROM credit"
+
+POSITION_BASED_CAMPAIGN_CREDIT_SQL = f"""WITH {_POSITION_CREDIT}
+SELECT utm_source, utm_medium, utm_campaign,
+       round(sum(share), 6) AS credited_leads,
+       round(sum(CASE WHEN won THEN share ELSE 0.0 END), 6) AS credited_purchases,
+       round(sum(share * won_amount), 2) AS credited_revenue
+FROM credit
+WHERE touches > 0
+GROUP BY 1, 2, 3
+ORDER BY credited_revenue DESC NULLS LAST, utm_source, utm_medium, utm_campaign
+"""

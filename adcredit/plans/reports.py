@@ -104,6 +104,18 @@ def assisted_conversions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return multi_touch.assisted_conversions(i.sessions, i.leads)
 
 
+def position_based_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each lead's credit: 40% to its first paid touch of the 30 days before it, 40% to the last, 20% between."""
+    i = Inputs(spark, tables_dir)
+    return multi_touch.position_based_attribution(i.sessions, i.leads)
+
+
+def position_based_campaign_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Position-based credit per campaign key: shares of leads, won leads and won revenue."""
+    i = Inputs(spark, tables_dir)
+    return multi_touch.position_based_campaign_credit(multi_touch.position_based_attribution(i.sessions, i.leads))
+
+
 def time_decay_campaign_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time-decay credit per campaign key: shares of leads, won leads and won revenue."""
     i = Inputs(spark, tables_dir)

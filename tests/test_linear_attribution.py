@@ -259,3 +259,75 @@ def test_assisted_conversions_match_brute_force(spark, lookback_seconds, session
         if r.last_touch_leads:
             expected = (Decimal(r.assisted_leads) / r.last_touch_leads).quantize(Decimal("0.01"), "ROUND_HALF_UP")
         assert r.assist_ratio == expected
+
+
+def position_brute_force(sessions, leads, lookback):
+    groups = {}
+    for lead_id, v, t, amount, status in leads:
+        if v is None:
+            continue
+        won, won_amount = groups.get((lead_id, v, t), (False, None))
+        if status == 142:
+            won = True
+            if amount is not None:
+                won_amount = amount if won_amount is None else max(won_amount, amount)
+        groups[(lead_id, v, t)] = (won, won_amount)
+    out = {}
+    for (lead_id, v, t), (won, won_amount) in groups.items():
+        visits = [
+            (when, (src, med, camp))
+            for sv, when, src, med, camp in sessions
+            if sv == v and med is not None and med != "organic" and t - lookback <= when <= t
+        ]
+        head = (lead_id, v, t, won, won_amount)
+        if not visits:
+            out.setdefault(head + (None, None, None, 0, 0, 0), []).append(1.0)
+            continue
+        first_t, last_t = min(w for w, _ in visits), max(w for w, _ in visits)
+        n = len(visits)
+        n_first = sum(1 for w, _ in visits if w == first_t)
+        n_last = sum(1 for w, _ in visits if w == last_t)
+        for key in {k for _, k in visits}:
+            touches = sum(1 for _, k in visits if k == key)
+            f = sum(1 for w, k in visits if k == key and w == first_t)
+            last = sum(1 for w, k in visits if k == key and w == last_t)
+            if first_t == last_t:
+                share = touches / n
+            elif n == n_first + n_last:
+                share = 0.5 * f / n_first + 0.5 * last / n_last
+            else:
+                share = 0.4 * f / n_first + 0.4 * last / n_last + 0.2 * (touches - f - last) / (n - n_first - n_last)
+            out.setdefault(head + key + (touches, f, last), []).append(share)
+    return out
+
+
+@pytest.mark.parametrize("lookback_seconds", [3600, 7200])
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(sessions=session_rows, leads=lead_rows)
+def test_position_based_attribution_matches_brute_force(spark, lookback_seconds, sessions, leads):
+    s, lds = _frames(spark, sessions, leads)
+    rows = multi_touch.position_based_attribution(
+        s, lds, lookback_seconds=lookback_seconds, bucket_seconds=3600
+    ).collect()
+    got = {}
+    for r in rows:
+        got.setdefault(tuple(r)[:-1], []).append(r.share)
+    expected = position_brute_force(sessions, leads, dt.timedelta(seconds=lookback_seconds))
+    assert set(got) == set(expected)
+    for k, shares in expected.items():
+        assert sorted(got[k]) == pytest.approx(sorted(shares), rel=1e-9, abs=1e-12)
+
+
+def test_position_based_shares_first_and_last(spark):
+    sessions = [
+        ("a", T0, "ya", "cpc", "first"),
+        ("a", T0 + dt.timedelta(hours=1), "ya", "cpc", "mid"),
+        ("a", T0 + dt.timedelta(hours=1), "ya", "cpc", "mid"),
+        ("a", T0 + dt.timedelta(hours=2), "ya", "cpc", "last"),
+        ("a", T0 + dt.timedelta(hours=2), "ya", "organic", "seo"),
+    ]
+    s, lds = _frames(spark, sessions, [("l1", "a", T0 + dt.timedelta(hours=2), 90, 142)])
+    rows = {r.utm_campaign: r.share for r in multi_touch.position_based_attribution(
+        s, lds, lookback_seconds=3 * 3600
+    ).collect()}
+    assert rows == {"first": pytest.approx(0.4), "mid": pytest.approx(0.2), "last": pytest.approx(0.4)}
