@@ -530,16 +530,19 @@ def position_based_attribution(
         .agg(F.count(F.lit(1)).alias("_c"))
     )
 
-    def ends(col: str, name: str) -> DataFrame:
+    zero = F.lit(0).cast("bigint")
+
+    def at(col: str) -> DataFrame:
+        """Visits per key at each lead's `col` instant; the join hashes on (visitor, instant)."""
         picked = instants.select(*LEAD, F.col(col).alias("_t")).join(at_instant, ["visitor_id", "_t"], "inner")
-        return picked.select(*LEAD, *KEY, F.lit(0).cast("bigint").alias("touches"), *[
-            (F.col("_c") if n == name else F.lit(0).cast("bigint")).alias(n) for n in ("f", "l")
-        ])
+        return picked.select(*LEAD, *KEY, F.col("_c").alias("n"))
 
+    first = at("first_t").select(*LEAD, *KEY, zero.alias("touches"), F.col("n").alias("f"), zero.alias("l"))
+    last = at("last_t").select(*LEAD, *KEY, zero.alias("touches"), zero.alias("f"), F.col("n").alias("l"))
+    window_counts = touched.select(*LEAD, *KEY, F.col("touches").cast("bigint"), zero.alias("f"), zero.alias("l"))
     parts = (
-        touched.select(*LEAD, *KEY, F.col("touches").cast("bigint"), F.lit(0).cast("bigint").alias("f"), F.lit(0).cast("bigint").alias("l"))
-        .unionByName(ends("first_t", "f"))
-        .unionByName(ends("last_t", "l"))
+        window_counts.unionByName(first)
+        .unionByName(last)
         .groupBy(*LEAD, *KEY)
         .agg(F.sum("touches").alias("touches"), F.sum("f").alias("first_touches"), F.sum("l").alias("last_touches"))
     )
@@ -570,7 +573,6 @@ def position_based_attribution(
         F.lit(None).cast(lead_rows.schema["won_amount"].dataType).alias("won_amount"),
         F.lit(False).alias("is_base"),
     )
-    zero = F.lit(0).cast("bigint")
     base = lead_rows.select(
         *LEAD,
         *[F.lit(None).cast("string").alias(k) for k in KEY],
