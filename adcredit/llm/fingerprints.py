@@ -1,7 +1,7 @@
 """SimHash fingerprints of texts, and search for fingerprints within a Hamming radius.
 
 Everything here is built from DataFrame functions. A text's terms (its
-space-separated words of four characters or more) are hashed to 64 bits; every
+space-separated words of four characters or more, or all words where none is so long) are hashed to 64 bits; every
 term adds its weight to the votes of the bits set in its hash, and the
 fingerprint has a 1 where the votes exceed half the total weight. Texts that
 share most terms differ in few bits.
@@ -22,19 +22,6 @@ LANES = 0x0000000100000001
 SHORT_WORD, HEAVIEST = 3, 7
 
 
-def _terms(text: Column) -> Column:
-    """The text's words that are longer than a short word, or all if there are none."""
-    words = F.filter(F.split(F.lower(text), " "), lambda w: w != "")
-    # A one-element transform names a value, so that it is computed once.
-    chosen = F.transform(
-        F.array(words),
-        lambda w: F.transform(
-            F.array(F.filter(w, lambda x: F.length(x) > SHORT_WORD)), lambda x: F.when(F.size(x) > 0, x).otherwise(w)
-        )[0],
-    )
-    return chosen[0]
-
-
 def fingerprints(texts: DataFrame) -> DataFrame:
     """The columns of `texts` but `text`, and its `fingerprint` (64 bits).
 
@@ -43,13 +30,16 @@ def fingerprints(texts: DataFrame) -> DataFrame:
     without words get the fingerprint 0. Repeated rows count as one.
     """
     keys = [*(c for c in texts.columns if c != "text"), "_text"]
-    texts = texts.withColumn("_text", F.xxhash64("text"))
-    words = texts.select(*keys, F.explode_outer(_terms(F.col("text"))).alias("_word"))
+    text = F.lower(F.coalesce("text", F.lit("")))
+    texts = texts.withColumns({"_text": F.xxhash64("text"), "_long": text.rlike("[^ ]{4}")})
+    words = texts.select(*keys, "_long", F.explode(F.split(text, " ")).alias("_word")).where(
+        (F.length("_word") > SHORT_WORD) | ~F.col("_long")
+    )
     weight = F.greatest(F.lit(1), F.least(F.length("_word") - SHORT_WORD, F.lit(HEAVIEST)))
     terms = words.select(
         *keys,
         F.xxhash64("_word").alias("_hash"),
-        F.when(F.col("_word").isNull(), 0).otherwise(weight).cast("long").alias("_weight"),
+        F.when(F.col("_word") == "", 0).otherwise(weight).cast("long").alias("_weight"),
     )
     votes = [
         F.sum(F.shiftrightunsigned("_hash", i).bitwiseAND(F.lit(LANES)) * F.col("_weight")).alias(f"_votes{i}")
