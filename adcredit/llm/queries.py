@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adcredit.llm import licenses, packing, token_counts, toxicity, vector_search
+from adcredit.llm import licenses, line_dedup, packing, token_counts, toxicity, vector_search
 from adcredit.llm.storage import saved
 
 SEQUENCE_TOKENS = 1024
@@ -79,3 +79,9 @@ def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(F.size(notices) > 0, 1.0).when(F.size(phrases) > 0, 0.5).otherwise(0.0).alias("score"),
         "notices",
     )
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier document already has."""
+    documents = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated_chunks(documents)
