@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adcredit.llm import licenses, line_dedup, packing, token_counts, toxicity, vector_search
+from adcredit.llm import jaccard_join, licenses, line_dedup, packing, token_counts, toxicity, vector_search
 from adcredit.llm.storage import saved
 
 SEQUENCE_TOKENS = 1024
@@ -85,3 +85,8 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages that an earlier document already has."""
     documents = read(spark, tables_dir, "documents").select("doc_id", "text")
     return line_dedup.remove_repeated_chunks(documents)
+
+
+def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return jaccard_join.jaccard_join(read(spark, tables_dir, "documents"), words_each=3, part=90, whole=100)
