@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adcredit.llm import jaccard_join, licenses, line_dedup, packing, token_counts, toxicity, vector_search
+from adcredit.llm import jaccard_join, licenses, line_dedup, mixing, packing, token_counts, toxicity, vector_search
 from adcredit.llm.storage import saved
 
 SEQUENCE_TOKENS = 1024
@@ -90,3 +90,23 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return jaccard_join.jaccard_join(read(spark, tables_dir, "documents"), words_each=3, part=90, whole=100)
+
+
+LANGUAGE_MIX = {"en": 0.60, "de": 0.14, "fr": 0.14, "es": 0.10, "junk": 0.02}
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often to take each document so that languages, and junk, have their target shares of the words."""
+    return language_mix(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))
+
+
+def language_mix(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rates for `LANGUAGE_MIX`, with domains learnt from labelled documents: their language, or junk if of low quality.
+
+    No language is thinned out: the other totals grow until the mix is right.
+    """
+    domain = F.when(F.col("quality") == 0, "junk").otherwise(F.col("lang"))
+    labelled = documents.select("doc_id", "lang").join(labels.where("quality is not null"), "doc_id")
+    labelled = labelled.select("doc_id", domain.alias("domain")).where(F.col("domain").isin(*LANGUAGE_MIX))
+    classifier = mixing.fit_on_labels(documents, labelled)
+    return mixing.mix(documents, classifier, LANGUAGE_MIX, set(LANGUAGE_MIX) - {"junk"})
