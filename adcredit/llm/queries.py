@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adcredit.llm import jaccard_join, licenses, line_dedup, mixing, packing, token_counts, toxicity, vector_search
+from adcredit.llm import html_text, jaccard_join, licenses, line_dedup, mixing, packing, token_counts, toxicity, vector_search
 from adcredit.llm.storage import saved
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
+LANGUAGE_MIX = {"en": 0.60, "de": 0.14, "fr": 0.14, "es": 0.10, "junk": 0.02}
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -37,7 +38,12 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 1024 tokens, with a checksum of each piece's token ids."""
-    pieces = read(spark, tables_dir, "documents").select(
+    return pack_documents(read(spark, tables_dir, "documents"))
+
+
+def pack_documents(documents: DataFrame) -> DataFrame:
+    """Where each piece of each document lies in the packed sequences."""
+    pieces = documents.select(
         "doc_id", F.inline(packing.token_pieces("text", SEQUENCE_TOKENS, END_OF_DOCUMENT))
     )
     stored = saved(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "token_pieces")
@@ -92,9 +98,6 @@ def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jaccard_join.jaccard_join(read(spark, tables_dir, "documents"), words_each=3, part=90, whole=100)
 
 
-LANGUAGE_MIX = {"en": 0.60, "de": 0.14, "fr": 0.14, "es": 0.10, "junk": 0.02}
-
-
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often to take each document so that languages, and junk, have their target shares of the words."""
     return language_mix(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))
@@ -110,3 +113,9 @@ def language_mix(documents: DataFrame, labels: DataFrame) -> DataFrame:
     labelled = labelled.select("doc_id", domain.alias("domain")).where(F.col("domain").isin(*LANGUAGE_MIX))
     classifier = mixing.fit_on_labels(documents, labelled)
     return mixing.mix(documents, classifier, LANGUAGE_MIX, set(LANGUAGE_MIX) - {"junk"})
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page, and its length in code points."""
+    texts = html_text.extract_text(read(spark, tables_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
