@@ -1,7 +1,8 @@
 """SimHash fingerprints of texts, and search for fingerprints within a Hamming radius.
 
 Everything here is built from DataFrame functions. A text's terms (its
-space-separated words of four characters or more, or all words where none is so long) are hashed to 64 bits; every
+space-separated words of four characters or more, or all words where none is
+so long) are hashed to 64 bits; every
 term adds its weight to the votes of the bits set in its hash, and the
 fingerprint has a 1 where the votes exceed half the total weight. Texts that
 share most terms differ in few bits.
@@ -98,17 +99,25 @@ def within_radius(queries: DataFrame, prints: DataFrame, radius: int = 3, blocks
     )
 
 
+_COMPARED = (
+    *("doc_id", "next_id", "text", "edited_text", "version", "fingerprint"),
+    *("edited_fingerprint", "near_edited", "near_next", "n_near"),
+)
+
+
 def compare_versions(documents: DataFrame) -> DataFrame:
     """Fingerprints of each document and of its edited text, and what they tell about likeness.
 
-    `documents` has doc_id, text, edited_text and next_id, another document's id.
-    Besides the two fingerprints, the result has their likeness, the likeness to the
-    document next_id, and, for ids divisible by 50, the number of other
-    documents within the search radius (`n_near`).
+    `documents` has doc_id, text, edited_text and next_id, another document's id;
+    further columns are kept. Besides the two fingerprints, the result has their
+    likeness, the likeness to the document next_id, and, for ids divisible by 50, the
+    number of other documents within the search radius (`n_near`).
     """
+    others_kept = [c for c in documents.columns if c not in _COMPARED]
     versions = documents.select(
         "doc_id",
         "next_id",
+        *others_kept,
         F.posexplode(F.array("text", "edited_text")).alias("version", "text"),
     )
     both = saved(fingerprints(versions), "fingerprints")
@@ -133,6 +142,7 @@ def compare_versions(documents: DataFrame) -> DataFrame:
         .join(near, "doc_id", "left")
         .select(
             "doc_id",
+            *others_kept,
             as_text("fingerprint").alias("fingerprint"),
             as_text("edited").alias("edited_fingerprint"),
             likeness(F.col("fingerprint"), F.col("edited")).alias("near_edited"),
