@@ -184,7 +184,7 @@ def toxicity_column(text: Column | str, tagger: ToxicTagger) -> Column:
 _SPAN = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
 
 
-def fit_on_labels(documents: DataFrame, labels: DataFrame, most_documents: int = 3000) -> ToxicTagger:
+def fit_on_labels(documents: DataFrame, labels: DataFrame, most_documents: int = 2000) -> ToxicTagger:
     """Fit on at most `most_documents` labelled documents, picked by a hash of their id.
 
     `labels` has doc_id and toxic; rows with a null in either are left out.
