@@ -54,13 +54,13 @@ def millis_text(ts: Column | str) -> Column:
     Built from the NTZ value's own text form, so the session time zone never
     shifts it.
     """
-    c = _col(ts).cast("timestamp_ntz")
-    base = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-    micros = F.extract(F.lit("SECOND"), c)  # decimal(8,6) seconds with fraction
-    millis = F.floor((micros - F.floor(micros)) * 1000).cast("int")
-    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(
-        F.concat(base, F.lit("."), F.lpad(millis.cast("string"), 3, "0"))
-    )
+    text = _col(ts).cast("timestamp_ntz").cast("string")  # no fraction, or one without trailing zeros
+    return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 3), 3, "0"))
+
+
+def floor_div(value: Column, size: int) -> Column:
+    """floor(value / size) of whole numbers, exact however large they are."""
+    return F.call_function("div", value - F.pmod(value, F.lit(size)), F.lit(size))
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
@@ -76,7 +76,7 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     absd = F.abs(d)
     # round(|n| / |d|, 2) == (200|n| + |d|) div (2|d|) / 100
     q = (F.lit(200) * F.abs(n) + absd).cast("decimal(38,0)")
-    hundredths = _int_div(q, (F.lit(2) * absd).cast("decimal(38,0)"))
+    hundredths = int_div(q, (F.lit(2) * absd).cast("decimal(38,0)"))
     signed = hundredths * F.signum(n).cast("decimal(1,0)") * F.signum(d).cast("decimal(1,0)")
     value = (signed.cast("decimal(38,0)") * F.lit(Decimal("0.01"))).cast(RATE_TYPE)
     return F.when((d == 0) | d.isNull() | n.isNull(), F.lit(None).cast(RATE_TYPE)).otherwise(value)
@@ -103,7 +103,7 @@ def pearson(x: Column | str, y: Column | str) -> Column:
     )
 
 
-def _int_div(a: Column, b: Column) -> Column:
+def int_div(a: Column, b: Column) -> Column:
     """Integer quotient of two non-negative decimal(38,0) values (b > 0)."""
     return ((a - F.pmod(a, b)) / b).cast("decimal(38,0)")
 

@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adcredit.functions.expressions import day, is_paid, millis_text
+from adcredit.functions.expressions import day, floor_div, is_paid, millis_text
 
 ATTRIBUTION_COLUMNS = [
     "visitor_id",
@@ -345,12 +345,12 @@ def lead_asof_attribution(
     paid = sessions.where(F.col("visitor_id").isNotNull() & is_paid("medium")).select(
         "visitor_id", "visit_date", "source", "medium", "campaign"
     )
-    paid = paid.withColumn("_bucket", F.floor(_epoch_micros("visit_date") / F.lit(bucket_micros)).cast("bigint"))
+    paid = paid.withColumn("_bucket", floor_div(_epoch_micros("visit_date"), bucket_micros))
     lead_rows = leads.where(F.col("visitor_id").isNotNull()).select(
         "lead_id", "visitor_id", "created_at", "amount", "status_id"
     )
     lead_rows = lead_rows.withColumn(
-        "_bucket", F.floor(_epoch_micros("created_at") / F.lit(bucket_micros)).cast("bigint")
+        "_bucket", floor_div(_epoch_micros("created_at"), bucket_micros)
     )
 
     click = F.struct(

@@ -80,13 +80,6 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def merge_folded(folded_a: DataFrame, folded_b: DataFrame) -> DataFrame:
-    """Combine two folds of changes (for incremental application); same as folding the union."""
-    both = folded_a.unionByName(folded_b)
-    aggs = [F.max("last_op").alias("last_op")] + [F.max(f"last_{f}").alias(f"last_{f}") for f in CHANGED_FIELDS]
-    return both.groupBy("lead_id").agg(*aggs)
-
-
 def apply_folded(base: DataFrame, folded: DataFrame) -> DataFrame:
     """Merged leads from consistent base rows and folded changes of known leads."""
     joined = base.join(folded, "lead_id", "left")

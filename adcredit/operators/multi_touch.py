@@ -30,7 +30,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adcredit.functions.expressions import is_paid, is_won, pct, ratio
+from adcredit.functions.expressions import floor_div, int_div, is_paid, is_won, pct, ratio
 from adcredit.operators.attribution import lead_asof_attribution
 
 KEY = ["utm_source", "utm_medium", "utm_campaign"]
@@ -89,7 +89,7 @@ def _lead_key_touches(
         )
         .groupBy("visitor_id", *KEY, "t")
         .agg(F.count(F.lit(1)).alias("c"))
-        .withColumn("bucket", F.floor(F.col("t") / F.lit(bucket)).cast("bigint"))
+        .withColumn("bucket", floor_div(F.col("t"), bucket))
     )
     touch = touch.withColumn("w", F.col("c") * pow2(F.col("t") - F.col("bucket") * F.lit(bucket)))
     lead_rows = (
@@ -100,7 +100,7 @@ def _lead_key_touches(
             F.max(F.when(is_won("status_id"), F.col("amount"))).alias("won_amount"),
         )
         .withColumn("t", _micros("created_at"))
-        .withColumn("bucket", F.floor(F.col("t") / F.lit(bucket)).cast("bigint"))
+        .withColumn("bucket", floor_div(F.col("t"), bucket))
     )
 
     # One query row per lead and campaign key its visitor ever clicked.
@@ -295,9 +295,8 @@ def time_decay_attribution(
 
 def _millionths(value: str) -> F.Column:
     """value x touches / lead_touches in millionths, rounded half up, as an exact integer."""
-    return F.expr(
-        f"(CAST({value} AS DECIMAL(38,0)) * touches * 2000000 + lead_touches) div (2 * lead_touches)"
-    ).cast("decimal(38,0)")
+    doubled = F.expr(f"CAST(CAST({value} AS DECIMAL(38,0)) * touches * 2000000 + lead_touches AS DECIMAL(38,0))")
+    return int_div(doubled, F.expr("CAST(2 * lead_touches AS DECIMAL(38,0))"))
 
 
 def _sum_of_millionths(c: F.Column) -> F.Column:

@@ -1,67 +1,28 @@
 """Export jobs: the top rows of the two main reports, saved as CSV.
 
 Each job writes into a new folder under the cluster's shared folder (or the
-folder given) and returns the rows read back from the file, so what is
-returned is exactly what was saved.
+folder given) and returns the rows it wrote.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from adcredit.operators import attribution, performance
 from adcredit.plans.inputs import Inputs
 from adcredit.session import run_dir
-from adcredit.sources.export import export_report_csv, read_report_csv
-
-TOP_DEALS_SCHEMA = T.StructType(
-    [
-        T.StructField("visitor_id", T.StringType()),
-        T.StructField("visit_date", T.StringType()),
-        T.StructField("utm_source", T.StringType()),
-        T.StructField("utm_medium", T.StringType()),
-        T.StructField("utm_campaign", T.StringType()),
-        T.StructField("lead_id", T.StringType()),
-        T.StructField("created_at", T.StringType()),
-        T.StructField("amount", T.LongType()),
-        T.StructField("closing_reason", T.StringType()),
-        T.StructField("status_id", T.LongType()),
-    ]
-)
-
-TOP_CAMPAIGNS_SCHEMA = T.StructType(
-    [
-        T.StructField("visit_date", T.DateType()),
-        T.StructField("visitors_count", T.LongType()),
-        T.StructField("utm_source", T.StringType()),
-        T.StructField("utm_medium", T.StringType()),
-        T.StructField("utm_campaign", T.StringType()),
-        T.StructField("total_cost", T.StringType()),
-        T.StructField("leads_count", T.LongType()),
-        T.StructField("purchases_count", T.LongType()),
-        T.StructField("revenue", T.LongType()),
-    ]
-)
+from adcredit.sources.export import export_report_csv
 
 
 def top_attributed_deals(spark: SparkSession, tables_dir: str, output_dir: str | None = None, k: int = 10) -> DataFrame:
     """The k largest credited deals of the visitor-level report, saved as CSV."""
     i = Inputs(spark, tables_dir)
     top = attribution.top_attributed_deals(attribution.last_paid_click_report(i.sessions, i.leads), k)
-    path = export_report_csv(top, output_dir or run_dir(spark, "top_attributed_deals"))
-    return read_report_csv(spark, path, TOP_DEALS_SCHEMA)
+    return export_report_csv(top, output_dir or run_dir(spark, "top_attributed_deals"))
 
 
 def top_campaigns(spark: SparkSession, tables_dir: str, output_dir: str | None = None, k: int = 15) -> DataFrame:
-    """The k highest-revenue rows of the campaign report, saved as CSV.
-
-    total_cost is never NULL in the report (no spend is ''), so a field read
-    back as NULL is restored to ''.
-    """
+    """The k highest-revenue rows of the campaign report, saved as CSV."""
     i = Inputs(spark, tables_dir)
     top = performance.top_campaigns(i.campaign_report, k)
-    path = export_report_csv(top, output_dir or run_dir(spark, "top_campaigns"))
-    back = read_report_csv(spark, path, TOP_CAMPAIGNS_SCHEMA)
-    return back.withColumn("total_cost", F.coalesce(F.col("total_cost"), F.lit("")))
+    return export_report_csv(top, output_dir or run_dir(spark, "top_campaigns"))

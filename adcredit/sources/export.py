@@ -1,34 +1,26 @@
 """CSV export of small, bounded reports.
 
-The exported reports are top-k tables, so writing them as one file costs a
-single small task. Every field is quoted, lines end with CRLF and text is
-UTF-8. With every field quoted, NULL and empty text are both written as "";
-readers that need to tell them apart restore the column afterwards.
+The exported reports are top-k tables, so they are computed once, brought to
+Spark's driver and written as one file. Every field is quoted, quotes within
+a field are doubled, lines end with CRLF and text is UTF-8 and otherwise
+unchanged. NULL and empty text are both written as "".
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+import csv
+import io
 
-# Text passes through byte for byte: the writer's default trimming of
-# leading and trailing spaces is switched off.
-CSV_OPTIONS = {
-    "header": "true",
-    "quoteAll": "true",
-    "lineSep": "\r\n",
-    "encoding": "UTF-8",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+from pyspark.sql import DataFrame
 
 
-def export_report_csv(report: DataFrame, path: str) -> str:
-    """Write `report` as one CSV file (one part file) in the new folder `path`."""
-    report.coalesce(1).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
-    return path
-
-
-def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an exported report back with its declared schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+def export_report_csv(report: DataFrame, path: str) -> DataFrame:
+    """Write the few rows of `report` as one CSV file in the new folder `path`; return the rows written."""
+    spark, rows = report.sparkSession, report.collect()
+    text = io.StringIO()
+    writer = csv.writer(text, quoting=csv.QUOTE_ALL, lineterminator="\r\n")
+    writer.writerow(report.columns)
+    writer.writerows(rows)
+    lines = spark.createDataFrame([(text.getvalue().removesuffix("\r\n"),)], "value string")
+    lines.coalesce(1).write.mode("errorifexists").option("lineSep", "\r\n").text(path)
+    return spark.createDataFrame(rows, report.schema)

@@ -9,6 +9,8 @@ applies.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +48,24 @@ def check_schema(df: DataFrame, declared: T.StructType, what: str) -> DataFrame:
     return df.select(*[F.col(n) for n in wanted])
 
 
+FOOTERS_AT_ONCE = 16
+
+
+def check_every_file(table: DataFrame, path: str, declared: T.StructType, what: str) -> None:
+    """Fail unless each file of `table` has the declared columns and types.
+
+    Schema inference looks at one file, and a column that another file lacks
+    would be read as NULL. Only the footers are read, several at a time.
+    """
+    files = [unquote(f) for f in table.inputFiles()]
+    if len(files) < 2:
+        return
+    reader = table.sparkSession.read.option("basePath", path)
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        for _ in pool.map(lambda f: check_schema(reader.parquet(f), declared, f"{what}, {f}"), files):
+            pass
+
+
 # (application id, path) pairs whose files have matched their declared schema.
 _CHECKED: set[tuple[str, str]] = set()
 
@@ -57,14 +77,17 @@ def read_table(
 
     The check reads the files' own schema from a Parquet footer. It runs on
     the first read of a path in a Spark application (or always, with
-    `recheck`); later reads go straight to the declared schema, which spares
+    `recheck`, which looks at every file); later reads go straight to the declared schema, which spares
     the footer read and schema inference that every report would otherwise
     repeat. A file that later changes a column's type still fails when it
     is scanned.
     """
     key = (spark.sparkContext.applicationId, path)
     if recheck or key not in _CHECKED:
-        check_schema(spark.read.parquet(path), declared, what or path)
+        found = spark.read.parquet(path)
+        check_schema(found, declared, what or path)
+        if recheck:
+            check_every_file(found, path, declared, what or path)
         _CHECKED.add(key)
     return spark.read.schema(declared).parquet(path)
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -502,11 +503,14 @@ def read_campaign_performance(spark: SparkSession, report_path: str) -> DataFram
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a table at `path`. Any error but a missing path is raised, not taken for a first run."""
     try:
-        spark.read.parquet(path).schema
+        spark.read.parquet(path)
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
 def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]):

@@ -73,10 +73,8 @@ def read_history(spark: SparkSession, root: str, schema_ddl: str, upto: int) ->
     snap = latest_snapshot(spark, root, upto)
     if snap is None:
         return recent
-    try:
-        base = spark.read.parquet(_snapshot_path(root, snap))
-    except AnalysisException:
-        base = spark.createDataFrame([], schema_ddl)
+    # A completed snapshot that cannot be read must fail: an empty one would lose all history before it.
+    base = spark.read.schema(schema_ddl).parquet(_snapshot_path(root, snap))
     base = base.withColumn(BATCH_COLUMN, F.lit(int(snap)))
     return recent.where(F.col(BATCH_COLUMN) > F.lit(int(snap))).unionByName(base.select(*recent.columns))
 
@@ -94,8 +92,11 @@ def compact(
     `fold` must give rows with the same columns whose further folding gives
     the same result as the rows it replaces (maxima, sums, distinct rows, the
     latest change). The snapshot counts only once its done marker exists, so
-    a run stopped while writing it leaves the history as it was.
+    a run stopped while writing it leaves the history as it was. A batch that
+    runs again after a restart keeps its finished snapshot, which it also reads.
     """
+    if latest_snapshot(spark, root, batch_id) == batch_id:
+        return
     history = read_history(spark, root, schema_ddl, batch_id).drop(BATCH_COLUMN)
     writer = fold(history).write.mode("overwrite")
     if partition_by:

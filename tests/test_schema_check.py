@@ -6,6 +6,9 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from adcredit.sources import loaders
 from adcredit.sources import tables
 
 
@@ -29,3 +32,19 @@ def test_matching_files_read_in_declared_order(spark, data_root):
     assert first.schema == again.schema
     assert first.columns[:3] == ["visitor_id", "visit_date", "landing_page"]
     assert first.count() == again.count() > 0
+
+
+@pytest.mark.parametrize("change", ["missing", "extra", "mistyped"])
+def test_load_checks_every_file(spark, sf0001, tmp_path, change):
+    sessions = tables.read_sessions(spark, sf0001).limit(20)
+    raw, out = str(tmp_path / "raw"), tmp_path / "out"
+    sessions.coalesce(1).write.parquet(raw)
+    changed = {
+        "missing": sessions.drop("campaign"),
+        "extra": sessions.withColumn("more", F.lit(1)),
+        "mistyped": sessions.withColumn("campaign", F.lit(1)),
+    }[change]
+    changed.coalesce(1).write.mode("append").parquet(raw)
+    with pytest.raises(tables.SchemaMismatch):
+        loaders.load_sessions(spark, raw, str(out))
+    assert not out.exists()
