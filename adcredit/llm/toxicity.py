@@ -103,7 +103,8 @@ def fit_tagger(texts: list[str | None], toxic: list[int], steps: int = 25) -> To
     table, row, bounds = np.concatenate(hashes, axis=1), np.concatenate(rows), np.array(bounds)
 
     features, codes = np.unique(table, return_inverse=True)
-    codes = codes.reshape(table.shape)
+    codes = codes.reshape(table.shape).astype(np.int32)
+    del table, hashes
     seen = np.unique(codes.astype(np.int64) * len(label) + row)
     feature, document = np.divmod(seen, len(label))
     in_toxic = np.bincount(feature[label[document]], minlength=len(features))
@@ -115,8 +116,8 @@ def fit_tagger(texts: list[str | None], toxic: list[int], steps: int = 25) -> To
     rate = (in_toxic + 0.1) / label.sum() / ((in_clean + 0.1) / max(1, (~label).sum()))
     marks = often & (rate >= 30) & (features != 0)
     kept = np.flatnonzero(marks)
-    number = np.full(len(features), len(kept))
-    number[kept] = np.arange(len(kept))
+    number = np.full(len(features), len(kept), np.int32)
+    number[kept] = np.arange(len(kept), dtype=np.int32)
     codes = number[codes]
     tags = (codes < len(kept)).any(0) & label[row]
 
@@ -184,7 +185,7 @@ def toxicity_column(text: Column | str, tagger: ToxicTagger) -> Column:
 _SPAN = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
 
 
-def fit_on_labels(documents: DataFrame, labels: DataFrame, most_documents: int = 2000) -> ToxicTagger:
+def fit_on_labels(documents: DataFrame, labels: DataFrame, most_documents: int = 1200) -> ToxicTagger:
     """Fit on at most `most_documents` labelled documents, picked by a hash of their id.
 
     `labels` has doc_id and toxic; rows with a null in either are left out.
