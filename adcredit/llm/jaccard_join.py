@@ -4,7 +4,8 @@ Sets of similar size whose Jaccard similarity reaches the threshold differ in at
 most k features. The feature domain is cut into groups of partitions; then in
 some group a given number of partitions is free of differences, and the
 signature of that subset of partitions is the same for both sets. So every link
-joins two sets that share a signature. Sets that share signatures are gathered
+joins two sets that share a signature. Sets with too many features that no other
+set has cannot link at all and get no signatures. Sets that share signatures are gathered
 into clusters, and the links inside a cluster are found by exact intersection
 sizes, in blocks of bounded size.
 """
@@ -26,6 +27,8 @@ from adcredit.llm.storage import saved
 
 BLOCK_SETS, BLOCK_FEATURES = 2048, 2_000_000
 """Expected most sets, and features in them, that a task holds from either side of a comparison."""
+OFTEN = 32
+"""Features of more sets of a block are counted by matrix products, the others pair by pair."""
 
 
 @dataclass(frozen=True)
@@ -43,8 +46,13 @@ class Threshold:
         """First sizes of the size bands. Linked sets lie in one band or in neighbouring ones."""
         edges = [1]
         while edges[-1] <= largest:
-            edges.append(edges[-1] * self.whole**2 // self.part**2 + 1)
-        return np.array([*edges, edges[-1] * self.whole**2 // self.part**2 + 1])
+            edges.append(edges[-1] * self.whole // self.part + 1)
+        return np.array([*edges, edges[-1] * self.whole // self.part + 1])
+
+    @property
+    def probed(self) -> int:
+        """One feature in so many is counted over all sets: clearly more than the share that may differ."""
+        return max(1, self.whole // (self.whole - self.part) * 3 // 5)
 
 
 def shingle_sets(texts, words_each: int) -> tuple[np.ndarray, np.ndarray]:
@@ -77,10 +85,10 @@ def _layout(k: int) -> tuple[int, int, int, int]:
     """Groups, partitions of each, partitions left out of a signature, and spare groups, for k differences.
 
     Few differences: one group, of which any two partitions may be the equal
-    ones. Many: groups of two partitions; more than k / 2 of them have at most
-    one difference, and two more such groups are spare.
+    ones. Many: groups of five partitions; at least one of k // 3 + 1 groups has at
+    most two differences, and two more groups are spare.
     """
-    return (1, k + 2, k, 0) if k <= 4 else (k // 2 + 3, 2, 1, 2)
+    return (1, k + 2, k, 0) if k <= 4 else (k // 3 + 3, 5, 2, 2)
 
 
 def signatures(features: np.ndarray, limits: np.ndarray, threshold: Threshold) -> tuple[np.ndarray, np.ndarray]:
@@ -130,22 +138,27 @@ def _long_lists(rows: np.ndarray, values: np.ndarray, count: int) -> pa.ListArra
     return pa.ListArray.from_arrays(limits, values[order].view(np.int64))
 
 
-def _sets_column(words_each: int):
-    @F.arrow_udf("array<bigint>")
+def _sets_column(words_each: int, threshold: Threshold):
+    """The set of each text, and its signatures."""
+
+    @F.arrow_udf("struct<shingles:array<bigint>,signatures:array<bigint>>")
     def sets(column: pa.Array) -> pa.Array:
         parts = []
         for texts in text_slices(column):
             features, limits = shingle_sets(texts, words_each)
-            parts.append(pa.ListArray.from_arrays(limits.astype(np.int32), features.view(np.int64)))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
+            own = pa.ListArray.from_arrays(limits.astype(np.int32), features.view(np.int64))
+            signed = _long_lists(*signatures(features, limits, threshold), texts.rows)
+            parts.append(pa.StructArray.from_arrays([own, signed], names=["shingles", "signatures"]))
+        kind = pa.struct([(n, pa.list_(pa.int64())) for n in ("shingles", "signatures")])
+        return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
     return sets
 
 
 def _summary_column(words_each: int, threshold: Threshold):
-    """Set size, a 128-bit digest of the set, and its signatures."""
+    """Set size, a 128-bit digest of the set, and 32 bits of every feature that is counted over all sets."""
 
-    @F.arrow_udf("struct<n_shingles:bigint,digest_a:bigint,digest_b:bigint,signatures:array<bigint>>")
+    @F.arrow_udf("struct<n_shingles:bigint,digest_a:bigint,digest_b:bigint,probes:array<int>>")
     def summary(column: pa.Array) -> pa.Array:
         parts = []
         for texts in text_slices(column):
@@ -154,16 +167,18 @@ def _summary_column(words_each: int, threshold: Threshold):
             for seed in (1, 2):
                 sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(features + np.uint64(seed)), dtype=np.uint64)])
                 totals.append(pa.array((sums[limits[1:]] - sums[limits[:-1]]).view(np.int64)))
-            lists = _long_lists(*signatures(features, limits, threshold), texts.rows)
-            names = ["n_shingles", "digest_a", "digest_b", "signatures"]
-            parts.append(pa.StructArray.from_arrays([pa.array(np.diff(limits)), *totals, lists], names=names))
+            chosen = (features >> np.uint64(32)) % np.uint64(threshold.probed) == 0
+            ends = np.concatenate([[0], np.cumsum(chosen)])[limits].astype(np.int32)
+            probes = pa.ListArray.from_arrays(ends, features[chosen].astype(np.uint32).view(np.int32))
+            names = ["n_shingles", "digest_a", "digest_b", "probes"]
+            parts.append(pa.StructArray.from_arrays([pa.array(np.diff(limits)), *totals, probes], names=names))
         return pa.concat_arrays(parts) if parts else pa.array([], _SUMMARY)
 
     return summary
 
 
 _SUMMARY = pa.struct(
-    [(n, pa.int64()) for n in ("n_shingles", "digest_a", "digest_b")] + [("signatures", pa.list_(pa.int64()))]
+    [(n, pa.int64()) for n in ("n_shingles", "digest_a", "digest_b")] + [("probes", pa.list_(pa.int32()))]
 )
 
 
@@ -171,7 +186,8 @@ def links_of_blocks(block: pd.DataFrame, same: bool, threshold: Threshold) -> pd
     """Links between the sets of two blocks (or within one): per set its root among them and its linked documents.
 
     `block` has set_id, copies, side (0 or 1) and shingles. Intersection sizes
-    come from products of set-by-feature matrices, a range of features at a time.
+    come from lists of a feature's sets, or, where those are long, from products of
+    set-by-feature matrices, a range of features at a time.
     """
     ids, side = block["set_id"].to_numpy(), block["side"].to_numpy()
     sizes = block["shingles"].map(len).to_numpy()
@@ -180,13 +196,24 @@ def links_of_blocks(block: pd.DataFrame, same: bool, threshold: Threshold) -> pd
     shared = np.bincount(codes) > 1
     codes, owner = (np.cumsum(shared) - 1)[codes[shared[codes]]], owner[shared[codes]]
     left, right = (np.arange(len(ids)),) * 2 if same else (np.flatnonzero(side == 0), np.flatnonzero(side == 1))
-    common = np.zeros((len(left), len(right)), np.float32)
     order = np.argsort(codes, kind="stable")
     codes, owner = codes[order], owner[order]
-    for first in range(0, int(shared.sum()), 4096):
-        a, b = np.searchsorted(codes, [first, first + 4096])
-        table = np.zeros((len(ids), min(4096, int(shared.sum()) - first)), np.float32)
-        table[owner[a:b], codes[a:b] - first] = 1
+    often = np.bincount(codes, minlength=int(shared.sum())) > OFTEN
+    # Features of a few sets: their owners meet at each distance within the sorted list.
+    rare = ~often[codes]
+    code, own = codes[rare], owner[rare]
+    common = np.zeros((len(ids), len(ids)), np.float32)
+    for apart in range(1, OFTEN):
+        meet = np.flatnonzero(code[apart:] == code[:-apart])
+        if not len(meet):
+            break
+        np.add.at(common, (own[meet], own[meet + apart]), 1)
+    common = (common + common.T)[np.ix_(left, right)]
+    code, own = (np.cumsum(often) - 1)[codes[~rare]], owner[~rare]
+    for first in range(0, int(often.sum()), 4096):
+        a, b = np.searchsorted(code, [first, first + 4096])
+        table = np.zeros((len(ids), min(4096, int(often.sum()) - first)), np.float32)
+        table[own[a:b], code[a:b] - first] = 1
         common += table[left] @ table[right].T
     common = common.astype(np.int64)
     union = sizes[left][:, None] + sizes[right][None, :] - common
@@ -228,19 +255,30 @@ def jaccard_join(documents: DataFrame, words_each: int = 5, part: int = 8, whole
     )
     firsts = classes.select(F.col("set_id").alias("doc_id"), "copies")
 
-    signed = summaries.join(firsts.select("doc_id"), "doc_id", "left_semi").select(
-        F.col("doc_id").alias("a"), F.explode("signatures").alias("signature")
+    # Features of one set only cannot be common ones. Too many of them, even among the counted
+    # share, rule out any link; a hash that two features share only keeps a set in the search.
+    distinct = summaries.join(firsts, "doc_id", "left_semi")
+    lonely = (
+        distinct.select("doc_id", F.explode("probes").alias("probe"))
+        .groupBy("probe")
+        .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
+        .where("doc_id = last")
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("lonely"))
     )
-    shared = signed.groupBy("signature").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b < last")
-    clusters = saved(components(signed.join(shared.drop("last"), "signature").select("a", "b")), "clusters")
-
-    sets = (
-        texts.join(clusters.withColumnRenamed("node", "doc_id"), "doc_id")
+    allowed = F.col("n_shingles") * (whole - part) >= F.coalesce("lonely", F.lit(0)) * whole
+    able = distinct.join(lonely, "doc_id", "left").where(allowed).select("doc_id")
+    signed = (
+        texts.join(able.join(firsts, "doc_id"), "doc_id")
         .dropDuplicates(["doc_id"])
-        .join(firsts, "doc_id")
-        .select(F.col("doc_id").alias("set_id"), "component", "copies", _sets_column(words_each)("text").alias("shingles"))
+        .select(F.col("doc_id").alias("set_id"), "copies", _sets_column(words_each, threshold)("text").alias("s"))
+        .select("set_id", "copies", "s.*")
     )
-    sets = saved(sets, "candidate_sets")
+    signed = saved(signed, "candidate_sets")
+    keys = signed.select(F.col("set_id").alias("a"), F.explode("signatures").alias("signature"))
+    shared = keys.groupBy("signature").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b < last")
+    clusters = components(keys.join(shared.drop("last"), "signature").select("a", "b"))
+    sets = signed.drop("signatures").join(clusters.withColumnRenamed("node", "set_id"), "set_id")
     blocks = sets.groupBy("component").agg(
         F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum(F.size("shingles")) / BLOCK_FEATURES)).alias("blocks")
     )
