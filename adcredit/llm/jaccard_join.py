@@ -297,6 +297,7 @@ def jaccard_join(documents: DataFrame, words_each: int = 5, part: int = 8, whole
 
     found = saved(
         placed.select("component", "low", "high", "side", "set_id", "copies", "shingles")
+        .repartition("component", "low", "high")  # else the join's partitioning stays, with a component's blocks in one task
         .groupBy("component", "low", "high")
         .applyInPandas(compare, "set_id long, root long, others long"),
         "set_links",

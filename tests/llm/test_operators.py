@@ -75,6 +75,33 @@ def test_jaccard_join_finds_every_link(spark, part, whole, words_each):
     assert [tuple(r) for r in found] == [(i, len(s), component[i], sum(linked[i])) for i, s in enumerate(sets)]
 
 
+def test_links_across_blocks_equal_those_within_one(spark, monkeypatch):
+    draw = np.random.default_rng(6)
+    texts = []
+    for start in range(0, 3000, 1000):
+        for _ in range(40):
+            words = np.arange(start, start + 60)
+            words[draw.integers(0, 60, draw.integers(0, 4))] += 5000
+            texts.append(" ".join(f"w{n}" for n in words))
+    documents = _documents(spark, texts)
+    whole = sorted(map(tuple, jaccard_join.jaccard_join(documents).collect()))
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 6)
+    assert sorted(map(tuple, jaccard_join.jaccard_join(documents).collect())) == whole
+    assert max(links for *_, links in whole) > 10
+
+
+def test_text_shared_by_pages_of_a_host_goes(spark, monkeypatch):
+    # Made-up pages without article markup; one notice stands on all of them.
+    notice = "this notice stands on every single page of the site"
+    pages = [(i, f"https://example.org/{i}", f"<div>{notice}</div><div>own{i} text{i}</div>") for i in range(40)]
+    pages += [(40, None, None), (41, "https://example.net/", "<div>alone</div>")]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    expected = {**{i: f"own{i} text{i}" for i in range(40)}, 40: "", 41: "alone"}
+    for shard_words in (html_text.SHARD_WORDS, 200):
+        monkeypatch.setattr(html_text, "SHARD_WORDS", shard_words)
+        assert {r["page_id"]: r["text"] for r in html_text.extract_text(table).collect()} == expected
+
+
 def test_repeated_passages_stay_once(spark):
     passage = " ".join(f"word{i}" for i in range(60))
     texts = [f"own start\n{passage}\nown end", f"{passage}\nother", None, "", "short\nshort", passage]
