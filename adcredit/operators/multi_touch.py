@@ -103,9 +103,18 @@ def _lead_key_touches(
         .withColumn("bucket", floor_div(F.col("t"), bucket))
     )
 
-    # One query row per lead and campaign key its visitor ever clicked.
-    visitor_keys = touch.select("visitor_id", *KEY).distinct()
-    queries = lead_rows.select(*LEAD, "t", "bucket").join(visitor_keys, "visitor_id", "inner")
+    def epoch_of(b: F.Column) -> F.Column:
+        return floor_div(b, span)
+
+    # One query row per lead and campaign key its visitor clicked in the lead's epoch (a lookback
+    # long) or the one before, which together hold the window. The epoch also spreads a busy visitor.
+    clicked = F.explode(F.array(epoch_of(F.col("bucket")), epoch_of(F.col("bucket")) + 1)).alias("epoch")
+    visitor_keys = touch.select("visitor_id", *KEY, clicked).distinct()
+    queries = (
+        lead_rows.select(*LEAD, "t", "bucket", epoch_of(F.col("bucket")).alias("epoch"))
+        .join(visitor_keys, ["visitor_id", "epoch"], "inner")
+        .drop("epoch")
+    )
     no_lead = [
         F.lit(None).cast("string").alias("lead_id"),
         F.col("visitor_id"),
@@ -164,10 +173,6 @@ def _lead_key_touches(
     # joined back to the leads, NULL-safely since key parts may be NULL.
     counts = edges
     if span > 1:
-
-        def epoch_of(b: F.Column) -> F.Column:
-            return F.floor(b / F.lit(span)).cast("bigint")
-
         anchor = (F.col("epoch") - F.lit(1)) * F.lit(span)
         per_bucket = (
             touch.groupBy("visitor_id", *KEY, "bucket")
