@@ -28,6 +28,7 @@ from adcredit.streaming.tables import (
     bucket_of,
     compact,
     live_rows,
+    only_touched,
     overwrite_partitions,
     read_history,
     write_batch,
@@ -120,12 +121,12 @@ def maintain_daily_visits(
         touched = batch.select("visit_date").distinct()
         counts = read_history(spark, counts_root, "visit_date date, visit_count bigint", batch_id)
         pairs = read_history(spark, pairs_root, "visitor_id string, visit_date date", batch_id)
-        totals = counts.join(touched, _null_safe_keys(counts, touched, ["visit_date"]), "left_semi").groupBy(
-            "visit_date"
-        ).agg(F.sum("visit_count").alias("visit_count"))
-        uniques = pairs.join(touched, _null_safe_keys(pairs, touched, ["visit_date"]), "left_semi").groupBy(
-            "visit_date"
-        ).agg(F.countDistinct("visitor_id").alias("unique_visitors_count"))
+        totals = only_touched(counts, "visit_date", touched).groupBy("visit_date").agg(
+            F.sum("visit_count").alias("visit_count")
+        )
+        uniques = only_touched(pairs, "visit_date", touched).groupBy("visit_date").agg(
+            F.countDistinct("visitor_id").alias("unique_visitors_count")
+        )
         rows = totals.join(uniques, totals["visit_date"].eqNullSafe(uniques["visit_date"]), "left").select(
             totals["visit_date"],
             "visit_count",
@@ -178,7 +179,7 @@ def maintain_last_paid_visit(
         write_batch(partial, partial_root, batch_id, ["bucket"])
         touched = partial.select("bucket").distinct()
         history = read_history(spark, partial_root, LAST_PAID_VISIT_DDL, batch_id)
-        rows = _latest_per_visitor(history.join(touched, "bucket", "left_semi"))
+        rows = _latest_per_visitor(only_touched(history, "bucket", touched))
         overwrite_partitions(rows, output, ["bucket"], touched)
         if _snapshot_due(batch_id, compact_every):
             compact(spark, partial_root, LAST_PAID_VISIT_DDL, batch_id, _latest_per_visitor, ["bucket"])
@@ -245,9 +246,9 @@ def maintain_daily_spend(
         write_batch(partial, partial_root, batch_id)
         touched = partial.select("campaign_date")
         history = read_history(spark, partial_root, "campaign_date date, spent bigint, n bigint", batch_id)
-        rows = _day_totals(
-            history.join(touched, _null_safe_keys(history, touched, ["campaign_date"]), "left_semi")
-        ).select("campaign_date", F.when(F.col("n") > 0, F.col("spent")).alias("spent"))
+        rows = _day_totals(only_touched(history, "campaign_date", touched)).select(
+            "campaign_date", F.when(F.col("n") > 0, F.col("spent")).alias("spent")
+        )
         overwrite_partitions(rows, output, ["campaign_date"], touched)
         if _snapshot_due(batch_id, compact_every):
             compact(spark, partial_root, "campaign_date date, spent bigint, n bigint", batch_id, _day_totals)
@@ -324,8 +325,8 @@ def maintain_leads(
         write_batch(keyed, changes_root, batch_id, ["bucket"])
         touched = keyed.select("bucket").distinct()
         history = read_history(spark, changes_root, _ddl(schemas.LEAD_UPDATES) + ", bucket int", batch_id)
-        folded = lead_changes.fold_changes(history.join(touched, "bucket", "left_semi"))
-        base = spark.read.parquet(base_path).join(touched, "bucket", "left_semi")
+        folded = lead_changes.fold_changes(only_touched(history, "bucket", touched))
+        base = only_touched(spark.read.parquet(base_path), "bucket", touched)
         merged = lead_changes.apply_folded(base, folded).withColumn("bucket", bucket_of("lead_id", buckets))
         overwrite_partitions(merged, output, ["bucket"], touched)
         if _snapshot_due(batch_id, compact_every):
@@ -442,8 +443,8 @@ def maintain_campaign_performance(
         )
         sess = read_history(spark, sessions_root, SESSION_STATE_DDL, batch_id)
         lds = read_history(spark, leads_root, LEAD_STATE_DDL, batch_id)
-        sess = sess.join(touched, "bucket", "left_semi").drop(F.col("batch_id"))
-        lds = lds.join(touched, "bucket", "left_semi").drop(F.col("batch_id"))
+        sess = only_touched(sess, "bucket", touched).drop("batch_id")
+        lds = only_touched(lds, "bucket", touched).drop("batch_id")
         rows = attribution.weighted_attribution(sess, lds).withColumn("bucket", bucket_of("visitor_id", buckets))
         overwrite_partitions(rows, attribution_path, ["bucket"], touched)
 
@@ -513,13 +514,5 @@ def _exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]):
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)

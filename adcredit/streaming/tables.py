@@ -107,6 +107,17 @@ def compact(
     )
 
 
+def only_touched(rows: DataFrame, column: str, touched: DataFrame) -> DataFrame:
+    """Rows whose `column` has one of the values in `touched` (NULL equals NULL).
+
+    The values, at most one per bucket or day, are fetched and put into the
+    filter, so that partitions without them are not read; a join would read all.
+    """
+    values = [row[0] for row in touched.select(column).distinct().collect()]
+    wanted = F.col(column).isin([value for value in values if value is not None])
+    return rows.where(wanted | F.col(column).isNull() if None in values else wanted)
+
+
 LIVE_COLUMN = "_live"
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -35,6 +37,20 @@ def test_a_replayed_batch_keeps_all_history(spark, tmp_path):
     assert _total(spark, root, 2) == 122
 
 
+def test_only_touched_partitions_are_read(spark, tmp_path):
+    path = str(tmp_path / "state")
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3), ("d", None)], "k string, bucket int")
+    rows.write.partitionBy("bucket").parquet(path)
+    for values, keys in (([1, 3, 3], "ac"), ([2, None], "bd"), ([], "")):
+        touched = spark.createDataFrame([(v,) for v in values], "bucket int")
+        found = tables.only_touched(spark.read.parquet(path), "bucket", touched)
+        assert sorted(r["k"] for r in found.collect()) == list(keys)
+        assert len({r[0] for r in found.select(F.input_file_name()).collect()}) == len(keys)
+    plan = tables.only_touched(spark.read.parquet(path), "bucket", rows.where("bucket = 1"))
+    plan = plan._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*\(bucket#\d+ = 1\)", plan) and "Join" not in plan
+
+
 def test_a_missing_snapshot_raises(spark, tmp_path):
     root = str(tmp_path / "state")
     _store(spark, root, 0, [("a", 1)])
