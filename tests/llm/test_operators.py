@@ -109,6 +109,29 @@ def test_repeated_passages_stay_once(spark):
     assert [r["text"] for r in cleaned] == [texts[0], "other", None, "", "short\nshort", ""]
 
 
+def test_repeated_passages_of_short_lines_go_whole(spark):
+    passage = [" ".join(f"word{i}x{j}" for j in range(12)) for i in range(5)]
+    texts = ["\n".join([f"own start {n}", *passage, f"own end {n}"]) for n in range(4)]
+    draw = np.random.default_rng(7)
+    for _ in range(60):
+        texts.append("\n".join(" ".join(["abcdef"[n]] * (1, 3, 8, 12, 20, 30)[n]) for n in draw.integers(0, 6, draw.integers(1, 14))))
+    texts.append("\n".join(["same"] * 70))
+    split = [t.split("\n") for t in texts]
+    first, expected = {}, []
+    for i, lines in enumerate(split):
+        gone = set()
+        for a in range(len(lines)):
+            for b in range(a + 1, len(lines) + 1):
+                if sum(len(x.split(" ")) for x in lines[a:b]) >= line_dedup.LEAST_WORDS:
+                    j, start = first.setdefault(tuple(lines[a:b]), (i, a))
+                    if j != i or start + b - a <= a:
+                        gone.update(range(a, b))
+        expected.append("\n".join(x for n, x in enumerate(lines) if n not in gone))
+    cleaned = line_dedup.remove_repeated_chunks(_documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r["text"] for r in cleaned] == expected
+    assert expected[:4] == [texts[0], *(f"own start {n}\nown end {n}" for n in range(1, 4))]
+
+
 def test_search_equals_brute_force(spark):
     draw = np.random.default_rng(1)
     rows = [(i, draw.integers(-2, 3, 4).astype(float).tolist()) for i in range(250)]
