@@ -1,15 +1,16 @@
 """Toxic spans and document scores from a linear-chain conditional random field.
 
-Labels are given per document, so the tokens of a bounded training sample are
-labelled first: a word or word beginning that marks toxic documents and
-(nearly) never a clean one makes its tokens toxic in the toxic documents. A
-two-tag chain model is then fitted to those tokens by maximum likelihood.
+Labels are given per document, so tokens are labelled first: a word or word
+beginning that marks toxic documents and (nearly) never a clean one, counted over
+all labelled documents, makes its tokens toxic in the toxic documents. A two-tag
+chain model is then fitted to the tokens of a bounded sample by maximum likelihood.
 Scoring runs the exact forward-backward recursion over every word of a text;
 the marginals give the offending spans and the document's score.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -88,43 +89,99 @@ def _forward_backward(odds: np.ndarray, first: np.ndarray, length: np.ndarray, t
     return marginal, (pairs / pairs.sum(0)).sum(1).reshape(2, 2), after
 
 
-def fit_tagger(texts: list[str | None], toxic: list[int], steps: int = 25) -> ToxicTagger:
-    """Fit the model to a bounded list of labelled documents; without toxic ones it tags nothing."""
+def _word_counts(texts: pa.Array, toxic: np.ndarray, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Toxic and clean documents of each feature hash, and the least key of the toxic ones.
+
+    One batch for each slice of the texts; its row without a word counts the documents.
+    """
+    for part in text_slices(texts):
+        label, key = (values[part.first : part.first + part.rows] for values in (toxic, keys))
+        words = Words(part, LETTERS)
+        features, codes = np.unique(np.stack(words.hashes(PREFIXES)), return_inverse=True)
+        codes = codes.reshape(1 + len(PREFIXES), -1).astype(np.int64)
+        feature, document = np.divmod(np.unique(codes * part.rows + words.row), part.rows)
+        marked = label[document]
+        example = np.full(len(features), np.iinfo(np.int64).max)
+        np.minimum.at(example, feature[marked], key[document[marked]])
+        counts = [np.bincount(feature[m], minlength=len(features)) for m in (marked, ~marked)]
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array([*features.view(np.int64).tolist(), None], pa.int64()),
+                pa.array(np.append(counts[0], label.sum()), pa.int64()),
+                pa.array(np.append(counts[1], (~label).sum()), pa.int64()),
+                pa.array(np.append(example, np.iinfo(np.int64).max), pa.int64()),
+            ],
+            names=["word", "in_toxic", "in_clean", "example"],
+        )
+
+
+def toxic_words(documents: DataFrame) -> tuple[np.ndarray, list[int]]:
+    """Sorted feature hashes that mark toxic documents, and keys of toxic documents that hold them.
+
+    `documents` has text, toxic and key. All of them are counted; only the chosen
+    words, and how many words are how common, reach the driver.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text, toxic, key = batch.columns
+            yield from _word_counts(text, toxic.to_numpy(zero_copy_only=False).astype(bool), key.to_numpy())
+
+    counts = (
+        documents.select("text", "toxic", "key")
+        .mapInArrow(count, "word long, in_toxic long, in_clean long, example long")
+        .groupBy("word")
+        .agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_clean").alias("in_clean"), F.min("example").alias("example"))
+        .persist()
+    )
+    try:
+        totals = counts.where("word is null").select("in_toxic", "in_clean").first()
+        if not totals or not totals["in_toxic"]:
+            return np.zeros(0, np.uint64), []
+        toxic, clean = totals
+        rate = (F.col("in_toxic") + 0.1) / toxic / ((F.col("in_clean") + 0.1) / max(1, clean))
+        common = counts.where("word is not null").groupBy((F.col("in_toxic") + F.col("in_clean")).alias("documents")).count()
+        common = common.orderBy(F.desc("documents")).toArrow()
+        # Among the words of as many documents, how many would fall on toxic ones alone by chance?
+        share = np.log(toxic / (toxic + clean))
+        times, words = common["documents"].to_numpy(), common["count"].to_numpy().cumsum()
+        enough = times[np.log(words + 1) + times * share < -2]
+        if not len(enough):
+            return np.zeros(0, np.uint64), []
+        # Words of copied documents defy chance, but not in so many toxic ones.
+        least = max(int(enough.min()), 0.02 * toxic)
+        chosen = counts.where((F.col("in_toxic") >= least) & (rate >= 30) & (F.col("word") != 0)).toArrow()
+    finally:
+        counts.unpersist()
+    return np.sort(chosen["word"].to_numpy().view(np.uint64)), sorted(set(chosen["example"].to_pylist()))
+
+
+def fit_tagger(texts: list[str | None], toxic: list[int], marks: np.ndarray, steps: int = 25) -> ToxicTagger:
+    """Fit the model to a bounded list of labelled documents, given the sorted hashes of `toxic_words`.
+
+    Without toxic documents or words it tags nothing.
+    """
     label = np.asarray(toxic, bool)
-    hashes, rows, bounds, base, done = [], [], [0], 0, 0
+    found, rows, bounds, base, done = [], [], [0], 0, 0
     for part in text_slices(pa.array(texts, pa.string())):
         words = Words(part, LETTERS)
-        hashes.append(np.stack(words.hashes(PREFIXES)))
+        hashes = np.stack(words.hashes(PREFIXES))
+        at = np.searchsorted(marks, hashes).astype(np.int32)
+        if len(marks):
+            at[marks[np.minimum(at, len(marks) - 1)] != hashes] = len(marks)
+        found.append(at)
         rows.append(words.row + base)
         bounds.extend(words.bounds[1:] + done)
         base, done = base + part.rows, done + len(words.start)
-    if not label.any() or not done:
+    if not label.any() or not done or not len(marks):
         return ToxicTagger(np.zeros(0, np.uint64), np.zeros(0), -12.0, np.zeros((2, 2)))
-    table, row, bounds = np.concatenate(hashes, axis=1), np.concatenate(rows), np.array(bounds)
-
-    features, codes = np.unique(table, return_inverse=True)
-    codes = codes.reshape(table.shape).astype(np.int32)
-    del table, hashes
-    seen = np.unique(codes.astype(np.int64) * len(label) + row)
-    feature, document = np.divmod(seen, len(label))
-    in_toxic = np.bincount(feature[label[document]], minlength=len(features))
-    in_clean = np.bincount(feature[~label[document]], minlength=len(features))
-    # Among the features of as many documents, how many would fall on toxic ones alone by chance?
-    as_common = np.bincount(in_toxic + in_clean)[::-1].cumsum()[::-1][in_toxic]
-    chance = np.log(as_common + 1) + in_toxic * np.log(label.mean())
-    often = (in_toxic >= 0.02 * label.sum()) & (chance < -2)
-    rate = (in_toxic + 0.1) / label.sum() / ((in_clean + 0.1) / max(1, (~label).sum()))
-    marks = often & (rate >= 30) & (features != 0)
-    kept = np.flatnonzero(marks)
-    number = np.full(len(features), len(kept), np.int32)
-    number[kept] = np.arange(len(kept), dtype=np.int32)
-    codes = number[codes]
-    tags = (codes < len(kept)).any(0) & label[row]
+    codes, row, bounds = np.concatenate(found, axis=1), np.concatenate(rows), np.array(bounds)
+    tags = (codes < len(marks)).any(0) & label[row]
 
     first, length = _chains(bounds)
-    weights, transitions = np.append(np.full(len(kept), 2.0), 0.0), np.zeros((2, 2))
+    weights, transitions = np.append(np.full(len(marks), 2.0), 0.0), np.zeros((2, 2))
     bias = -6.0
-    seen_words = np.bincount(codes.ravel(), minlength=len(kept) + 1)[:-1] + 1.0
+    seen_words = np.bincount(codes.ravel(), minlength=len(marks) + 1)[:-1] + 1.0
     truth = np.zeros((2, 2))
     for step in range(steps):
         odds = bias + weights[codes].sum(0)
@@ -132,14 +189,14 @@ def fit_tagger(texts: list[str | None], toxic: list[int], steps: int = 25) -> To
         if not step:
             np.add.at(truth, (tags[after - 1].astype(int), tags[after].astype(int)), 1)
         missing = tags - marginal
-        gain = np.zeros(len(kept) + 1)
+        gain = np.zeros(len(marks) + 1)
         for c in codes:
-            gain += np.bincount(c, missing, len(kept) + 1)
+            gain += np.bincount(c, missing, len(marks) + 1)
         weights[:-1] += 4 * (gain[:-1] - 0.02 * weights[:-1]) / seen_words
         bias += 4 * missing.sum() / (tags.sum() + marginal.sum() + 1)
         bias = float(np.clip(bias, -14, 0))
         transitions += (truth - pairs - 0.1 * transitions) / (truth + pairs + 10)
-    return ToxicTagger(features[kept], weights[:-1], bias, transitions)
+    return ToxicTagger(marks, weights[:-1], bias, transitions)
 
 
 def toxicity_column(text: Column | str, tagger: ToxicTagger) -> Column:
@@ -185,24 +242,25 @@ def toxicity_column(text: Column | str, tagger: ToxicTagger) -> Column:
 _SPAN = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
 
 
-def fit_on_labels(documents: DataFrame, labels: DataFrame, most_documents: int = 1200) -> ToxicTagger:
-    """Fit on at most `most_documents` labelled documents, picked by a hash of their id.
+def fit_on_labels(documents: DataFrame, labels: DataFrame, most_documents: int = 3000) -> ToxicTagger:
+    """Choose the toxic words by all labelled documents, then fit their weights on some of them.
 
-    `labels` has doc_id and toxic; rows with a null in either are left out.
-    Only this bounded sample reaches the driver.
+    `labels` has doc_id and toxic; rows with a null in either are left out. The
+    weights come from `most_documents` documents, picked by a hash of their id, and
+    one more for each chosen word that none of these holds. Only they reach the driver.
     """
-    picked = (
+    known = (
         labels.where("doc_id is not null and toxic is not null")
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(most_documents)
-    )
-    sample = (
-        documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id")
+        .withColumn("key", F.xxhash64("doc_id"))
     )
+    texts = documents.select("doc_id", "text")
+    marks, examples = toxic_words(texts.join(known, "doc_id").dropDuplicates(["doc_id"]))
+    picked = known.orderBy("key", "doc_id").limit(most_documents).union(known.where(F.col("key").isin(examples))).distinct()
+    sample = texts.join(F.broadcast(picked), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id")
     rows = sample.select("text", "toxic").toArrow()
-    return fit_tagger(rows["text"].to_pylist(), rows["toxic"].to_pylist())
+    return fit_tagger(rows["text"].to_pylist(), rows["toxic"].to_pylist(), marks)
 
 
 def score_toxicity(documents: DataFrame, tagger: ToxicTagger) -> DataFrame:

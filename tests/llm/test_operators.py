@@ -172,12 +172,27 @@ def test_toxic_words_are_tagged(spark):
     draw = np.random.default_rng(3)
     texts = [" ".join(f"w{chr(97 + n % 26)}{chr(97 + n // 26)}" for n in draw.integers(0, 600, 30)) for _ in range(300)]
     label = [int(i % 5 == 0) for i in range(300)]
-    tagger = toxicity.fit_tagger([t + " grobnik end" * y for t, y in zip(texts, label)], label)
+    documents = _documents(spark, [t + " grobnik end" * y for t, y in zip(texts, label)])
+    labels = spark.createDataFrame(list(enumerate(label)), "doc_id long, toxic int")
+    tagger = toxicity.fit_on_labels(documents, labels)
     rows = toxicity.score_toxicity(_documents(spark, ["so é grobnik here", "so fine here", None, ""]), tagger).collect()
     assert [r["score"] >= 0.5 for r in rows] == [True, False, False, False]
     assert [(s["start"], s["stop"]) for s in rows[0]["spans"]] == [(5, 12)]
 
 
+def test_toxic_words_rare_in_the_fitted_sample_are_tagged(spark):
+    # Made-up training texts: the invented word "grobnik" marks most toxic ones, "zulmat" a few.
+    draw = np.random.default_rng(4)
+    texts = [" ".join(f"w{chr(97 + n % 26)}{chr(97 + n // 26)}" for n in draw.integers(0, 600, 30)) for _ in range(2000)]
+    label = [int(i % 5 == 0) for i in range(2000)]
+    marks = [("zulmat" if i % 200 == 0 else "grobnik") * y for i, y in enumerate(label)]
+    documents = _documents(spark, [f"{t} {m} end" for t, m in zip(texts, marks)])
+    labels = spark.createDataFrame(list(enumerate(label)), "doc_id long, toxic int")
+    tagger = toxicity.fit_on_labels(documents, labels, most_documents=100)
+    rows = toxicity.score_toxicity(_documents(spark, ["so zulmat here", "so grobnik here", "so fine here"]), tagger).collect()
+    assert [r["score"] >= 0.5 for r in rows] == [True, True, False]
+
+
 def test_rates_meet_the_targets(spark):
     rows = [(i, 10 + i % 7, [0.9, 0.1] if i % 4 else [0.2, 0.8]) for i in range(400)]
     members = spark.createDataFrame(rows, "doc_id long, n_tokens long, posterior array<double>")
