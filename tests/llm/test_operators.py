@@ -90,16 +90,23 @@ def test_links_across_blocks_equal_those_within_one(spark, monkeypatch):
     assert max(links for *_, links in whole) > 10
 
 
-def test_text_shared_by_pages_of_a_host_goes(spark, monkeypatch):
+def test_text_shared_by_pages_of_a_host_goes(spark):
     # Made-up pages without article markup; one notice stands on all of them.
     notice = "this notice stands on every single page of the site"
     pages = [(i, f"https://example.org/{i}", f"<div>{notice}</div><div>own{i} text{i}</div>") for i in range(40)]
     pages += [(40, None, None), (41, "https://example.net/", "<div>alone</div>")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
     expected = {**{i: f"own{i} text{i}" for i in range(40)}, 40: "", 41: "alone"}
-    for shard_words in (html_text.SHARD_WORDS, 200):
-        monkeypatch.setattr(html_text, "SHARD_WORDS", shard_words)
-        assert {r["page_id"]: r["text"] for r in html_text.extract_text(table).collect()} == expected
+    assert {r["page_id"]: r["text"] for r in html_text.extract_text(table).collect()} == expected
+
+
+def test_text_shared_by_pages_of_a_large_host_goes(spark):
+    # Made-up pages without article markup, each with one very long word.
+    notice = "this notice stands on every single page of the site"
+    pages = [(i, f"https://example.net/{i}", f"<div>{notice}</div><div>{str(i) * 6_000_000}</div>") for i in range(4)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = html_text.extract_text(table).selectExpr("page_id", "left(text, 80) text").collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: str(i) * 80 for i in range(4)}
 
 
 def test_repeated_passages_stay_once(spark):
