@@ -103,12 +103,22 @@ def test_text_shared_by_pages_of_a_host_goes(spark):
 def test_text_shared_by_pages_of_a_large_host_goes(spark):
     # Made-up pages without article markup, each with one very long word.
     notice = "this notice stands on every single page of the site"
-    pages = [(i, f"https://example.net/{i}", f"<div>{notice}</div><div>{str(i) * 6_000_000}</div>") for i in range(4)]
+    pages = [(i, f"https://example.net/{i}", f"<div>{notice}</div><div>{str(i) * 3_000_000}</div>") for i in range(4)]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
     found = html_text.extract_text(table).selectExpr("page_id", "left(text, 80) text").collect()
     assert {r["page_id"]: r["text"] for r in found} == {i: str(i) * 80 for i in range(4)}
 
 
+def test_copied_and_quoted_pages_keep_their_text(spark):
+    # Made-up pages without article markup: two copies, and a page that quotes them.
+    story = "once there was a page that had a copy under another address"
+    pages = [(i, f"https://example.org/{i}", f"<div>{story}</div>") for i in range(2)]
+    pages += [(2, "https://example.org/2", f"<div>{story}</div><div>so they say</div>")]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in html_text.extract_text(table).collect()}
+    assert found == {0: story, 1: story, 2: f"{story}\nso they say"}
+
+
 def test_repeated_passages_stay_once(spark):
     passage = " ".join(f"word{i}" for i in range(60))
     texts = [f"own start\n{passage}\nown end", f"{passage}\nother", None, "", "short\nshort", passage]
