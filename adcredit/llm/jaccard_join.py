@@ -67,7 +67,7 @@ def shingle_sets(texts, words_each: int) -> tuple[np.ndarray, np.ndarray]:
     grams = np.zeros(len(hashes), np.uint64)
     for i in range(words_each):
         later = np.zeros(len(hashes), np.uint64)
-        later[: len(hashes) - i] = hashes[i:]
+        later[: max(0, len(hashes) - i)] = hashes[i:]
         at = np.arange(len(hashes)) - np.repeat(words.bounds[:-1], counts)
         inside = at + i < np.repeat(counts, counts)
         grams = np.where(inside, mix(grams + later + np.uint64(i + 1)), grams)
