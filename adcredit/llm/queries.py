@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adcredit.llm import html_text, jaccard_join, licenses, line_dedup, mixing, packing, token_counts, toxicity, vector_search
+from adcredit.llm import (
+    collocations,
+    html_text,
+    jaccard_join,
+    licenses,
+    line_dedup,
+    mixing,
+    packing,
+    sketch_dedup,
+    token_counts,
+    toxicity,
+    vector_search,
+)
 from adcredit.llm.storage import saved
 
 SEQUENCE_TOKENS = 1024
@@ -119,3 +131,13 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every page, and its length in code points."""
     texts = html_text.extract_text(read(spark, tables_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose two or three words most belong together."""
+    return collocations.collocations(read(spark, tables_dir, "documents"), longest=3, least=10, covered=50, top=2000)
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 85 hundredths of their five-word shingles, and the one of each to keep."""
+    return sketch_dedup.near_duplicates(read(spark, tables_dir, "documents"), words_each=5, part=85, whole=100)
