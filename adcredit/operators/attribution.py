@@ -202,6 +202,30 @@ def weighted_attribution(sessions: DataFrame, leads: DataFrame, with_content: bo
     return _attribution_rows(winners, leads)
 
 
+def unattributed_leads(sessions: DataFrame, leads: DataFrame) -> DataFrame:
+    """Every lead that `last_paid_attribution` credits to no session, with the first reason that holds.
+
+    'no visitor' (the lead names none), 'unknown visitor' (without a session), 'no paid visit', or
+    'before last paid visit' (created earlier than that visit, which `last_visit` then shows).
+    Repeated rows are kept. Columns: lead_id, visitor_id, created_at, amount, status_id, reason, last_visit.
+    """
+    visitors = (
+        sessions.where(F.col("visitor_id").isNotNull())
+        .groupBy("visitor_id")
+        .agg(F.max(F.when(is_paid("medium"), F.col("visit_date"))).alias("last_visit"), F.lit(True).alias("known"))
+    )
+    own = ["lead_id", "visitor_id", "created_at", "amount", "status_id"]
+    reason = (
+        F.when(F.col("known").isNull(), "unknown visitor")
+        .when(F.col("last_visit").isNull(), "no paid visit")
+        .when(F.col("created_at") < F.col("last_visit"), "before last paid visit")
+    )
+    named = leads.where(F.col("visitor_id").isNotNull()).select(*own).join(visitors, "visitor_id", "left")
+    nameless = leads.where(F.col("visitor_id").isNull()).select(*own, F.lit("no visitor").alias("reason"))
+    explained = named.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*own, "reason", "last_visit")
+    return explained.unionByName(nameless, allowMissingColumns=True)
+
+
 def last_paid_click_report(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     """Visitor-level report: winning sessions with their credited leads.
 

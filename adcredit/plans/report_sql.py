@@ -922,3 +922,108 @@ WHERE touches > 0
 GROUP BY 1, 2, 3
 ORDER BY credited_revenue DESC NULLS LAST, utm_source, utm_medium, utm_campaign
 """
+
+
+UNATTRIBUTED_LEADS_SQL = """
+WITH visitors AS (
+    SELECT visitor_id, max(CASE WHEN medium <> 'organic' THEN visit_date END) AS last_visit
+    FROM sessions WHERE visitor_id IS NOT NULL GROUP BY visitor_id
+),
+explained AS (
+    SELECT l.lead_id, l.visitor_id, l.created_at, l.amount, l.status_id, v.last_visit,
+           CASE WHEN l.visitor_id IS NULL THEN 'no visitor'
+                WHEN v.visitor_id IS NULL THEN 'unknown visitor'
+                WHEN v.last_visit IS NULL THEN 'no paid visit'
+                WHEN l.created_at < v.last_visit THEN 'before last paid visit' END AS reason
+    FROM leads l LEFT JOIN visitors v ON v.visitor_id = l.visitor_id
+)
+SELECT lead_id, visitor_id, created_at, amount, status_id, reason, last_visit FROM explained WHERE reason IS NOT NULL
+"""
+
+LEAD_HISTORY_SQL = """
+WITH base AS (SELECT * FROM (SELECT DISTINCT * FROM leads) QUALIFY count(*) OVER (PARTITION BY lead_id) = 1),
+events AS (
+    SELECT lead_id, -1 AS seq, created_at AS valid_from, false AS is_deleted, visitor_id, status_id, amount, closing_reason
+    FROM base
+    UNION ALL
+    SELECT lead_id, seq, changed_at, coalesce(lower(trim(op)) = 'delete', false), NULL, status_id, amount, closing_reason
+    FROM (SELECT DISTINCT * FROM lead_updates) WHERE lead_id IN (SELECT lead_id FROM base)
+)
+SELECT lead_id, row_number() OVER lead - 1 AS version, valid_from, lead(valid_from) OVER lead AS valid_to, is_deleted,
+       last_value(visitor_id IGNORE NULLS) OVER lead AS visitor_id, last_value(status_id IGNORE NULLS) OVER lead AS status_id,
+       last_value(amount IGNORE NULLS) OVER lead AS amount, last_value(closing_reason IGNORE NULLS) OVER lead AS closing_reason
+FROM events WINDOW lead AS (PARTITION BY lead_id ORDER BY seq)
+"""
+
+CLEAN_SESSIONS_SQL = """
+WITH visits AS (
+    SELECT DISTINCT visitor_id, visit_date, landing_page, nullif(lower(trim(source, ' ')), '') AS source,
+           nullif(lower(trim(medium, ' ')), '') AS medium, nullif(lower(trim(campaign, ' ')), '') AS campaign,
+           nullif(lower(trim(content, ' ')), '') AS content, loaded_at, CAST(visit_date AS DATE) AS visit_day
+    FROM sessions
+),
+automated AS (SELECT visitor_id FROM visits WHERE visitor_id IS NOT NULL GROUP BY visitor_id, visit_day HAVING count(*) > 50)
+SELECT * FROM visits WHERE visitor_id IS NULL OR visitor_id NOT IN (SELECT visitor_id FROM automated)
+"""
+
+CLEAN_AD_SPEND_SQL = """
+WITH delivered AS (
+    SELECT 'ya' AS feed, * FROM (SELECT DISTINCT * FROM ya_ads)
+    UNION ALL
+    SELECT 'vk' AS feed, * FROM (SELECT DISTINCT * FROM vk_ads)
+),
+entries AS (
+    SELECT feed, CAST(campaign_date AS DATE) AS campaign_date, nullif(lower(trim(utm_source, ' ')), '') AS utm_source,
+           nullif(lower(trim(utm_medium, ' ')), '') AS utm_medium, nullif(lower(trim(utm_campaign, ' ')), '') AS utm_campaign,
+           nullif(lower(trim(utm_content, ' ')), '') AS utm_content, daily_spent
+    FROM delivered
+),
+typical AS (
+    SELECT feed, utm_campaign, quantile_disc(abs(daily_spent), 0.5) AS typical
+    FROM entries WHERE daily_spent <> 0 GROUP BY feed, utm_campaign
+)
+SELECT e.feed, campaign_date, utm_source, utm_medium, e.utm_campaign, utm_content, CAST(sum(daily_spent) AS BIGINT) AS daily_spent
+FROM entries e LEFT JOIN typical t ON t.feed = e.feed AND t.utm_campaign IS NOT DISTINCT FROM e.utm_campaign
+WHERE coalesce(abs(daily_spent) <= 100 * typical, true)
+GROUP BY e.feed, campaign_date, utm_source, utm_medium, e.utm_campaign, utm_content
+"""
+
+VISITOR_COHORTS_SQL = """
+WITH firsts AS (
+    SELECT visitor_id, min(visit_date) AS first_visit, CAST(date_trunc('week', min(visit_date)) AS DATE) AS cohort_week
+    FROM sessions WHERE visitor_id IS NOT NULL GROUP BY visitor_id
+),
+active AS (
+    SELECT cohort_week, CAST(date_trunc('week', visit_date) AS DATE) AS week, count(DISTINCT visitor_id) AS active_visitors
+    FROM sessions JOIN firsts USING (visitor_id) GROUP BY ALL
+),
+counted AS (
+    SELECT cohort_week, CAST(date_trunc('week', created_at) AS DATE) AS week, count(DISTINCT lead_id) AS leads_count,
+           count(DISTINCT CASE WHEN status_id = 142 THEN lead_id END) AS purchases_count, CAST(sum(amount) AS BIGINT) AS revenue
+    FROM leads JOIN firsts USING (visitor_id) WHERE created_at >= first_visit GROUP BY ALL
+)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS BIGINT) AS week_number, cohort_size,
+       coalesce(active_visitors, 0) AS active_visitors, coalesce(leads_count, 0) AS leads_count,
+       coalesce(purchases_count, 0) AS purchases_count, revenue
+FROM active FULL JOIN counted USING (cohort_week, week)
+JOIN (SELECT cohort_week, count(*) AS cohort_size FROM firsts GROUP BY cohort_week) USING (cohort_week)
+ORDER BY cohort_week, week_number
+"""
+
+CAMPAIGN_CLOSING_REASONS_SQL = f"""WITH {_WINNERS},
+reasons AS (
+    SELECT *, nullif(nfc_normalize(lower(trim(closing_reason, ' '))), '') AS reason FROM credited WHERE lead_id IS NOT NULL
+),
+totals AS (
+    SELECT utm_source, utm_medium, utm_campaign, count(DISTINCT lead_id) AS total
+    FROM reasons GROUP BY utm_source, utm_medium, utm_campaign
+),
+counted AS (
+    SELECT utm_source, utm_medium, utm_campaign, reason, count(DISTINCT lead_id) AS leads_count,
+           count(DISTINCT CASE WHEN status_id = 142 THEN lead_id END) AS purchases_count
+    FROM reasons GROUP BY utm_source, utm_medium, utm_campaign, reason
+)
+SELECT c.*, {_pct("leads_count", "total")} AS lead_share
+FROM counted c JOIN totals t ON t.utm_source IS NOT DISTINCT FROM c.utm_source
+    AND t.utm_medium IS NOT DISTINCT FROM c.utm_medium AND t.utm_campaign IS NOT DISTINCT FROM c.utm_campaign
+"""

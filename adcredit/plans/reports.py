@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from adcredit.operators import (
     approx,
     attribution,
+    channel_chain,
+    closing_reasons,
+    cohorts,
     funnels,
     lead_changes,
     lead_timing,
@@ -54,6 +57,18 @@ def lead_asof_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attribution.lead_asof_attribution(i.sessions, i.leads)
 
 
+def unattributed_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leads missing from the last-paid-click reports, each with the reason."""
+    i = Inputs(spark, tables_dir)
+    return attribution.unattributed_leads(i.sessions, i.leads)
+
+
+def data_driven_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales credited to channels by how many would be lost without each."""
+    i = Inputs(spark, tables_dir)
+    return channel_chain.data_driven_attribution(i.sessions, i.leads)
+
+
 def first_paid_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leads credited to the session(s) at each visitor's earliest paid visit."""
     i = Inputs(spark, tables_dir)
@@ -351,6 +366,18 @@ def purchase_share_threshold_day(spark: SparkSession, tables_dir: str) -> DataFr
     return funnels.purchase_share_threshold_day(share, 90)
 
 
+def visitor_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly cohorts of new visitors: who returns, and the leads and revenue they bring."""
+    i = Inputs(spark, tables_dir)
+    return cohorts.visitor_cohorts(i.sessions, i.leads)
+
+
+def campaign_closing_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why each campaign's leads close."""
+    i = Inputs(spark, tables_dir)
+    return closing_reasons.campaign_closing_reasons(i.sessions, i.leads)
+
+
 # ---- sketches --------------------------------------------------------------
 
 

@@ -92,6 +92,13 @@ def read_table(
     return spark.read.schema(declared).parquet(path)
 
 
+def read_sessions_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sessions table as delivered, or as a job wrote it in folders by visit_day, without that column."""
+    path = table_path(tables_dir, "sessions")
+    check_schema(spark.read.parquet(path).drop("visit_day"), schemas.SESSIONS, "sessions")
+    return spark.read.schema(schemas.SESSIONS).parquet(path).select(*schemas.SESSIONS.names)
+
+
 def read_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, table_path(tables_dir, "sessions"), schemas.SESSIONS, "sessions")
 
