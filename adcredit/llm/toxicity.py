@@ -18,11 +18,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adcredit.llm.batches import LETTERS, Words, characters_before, text_slices
+from adcredit.llm.batches import LETTERS, Words, characters_before, mix, text_slices
 
 PREFIXES = (4, 5, 6)
-CHAIN = 256
-"""Words of one chain. Longer texts are tagged as consecutive chains; no word is left out."""
+PIECE = 256
+"""Words of a text that are worked through in turn; a longer text's pieces run side by side and exchange messages."""
 
 RESULT = "struct<score:double,spans:array<struct<start:bigint,stop:bigint>>>"
 
@@ -46,59 +46,82 @@ class ToxicTagger:
         return odds
 
 
-def _chains(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First word and length of every chain, given the words' text limits."""
+NOTHING_TOXIC = ToxicTagger(np.zeros(0, np.uint64), np.zeros(0), -12.0, np.zeros((2, 2)))
+
+
+def _pieces(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word and length of every piece, and whether it begins a text, given the words' text limits."""
     counts = np.diff(bounds)
-    pieces = -(-counts // CHAIN)
+    pieces = -(-counts // PIECE)
     which = np.repeat(np.arange(len(counts)), pieces)
     number = np.arange(len(which)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    return bounds[which] + number * CHAIN, np.minimum(counts[which] - number * CHAIN, CHAIN)
+    return bounds[which] + number * PIECE, np.minimum(counts[which] - number * PIECE, PIECE), number == 0
 
 
-def _forward_backward(odds: np.ndarray, first: np.ndarray, length: np.ndarray, transitions: np.ndarray):
+def _forward_backward(odds: np.ndarray, first: np.ndarray, length: np.ndarray, starts: np.ndarray, transitions: np.ndarray):
     """Toxic-tag marginal of every word, and the summed marginals of each tag pair.
 
-    The two-tag recursions run on the ratio of the toxic to the clean message,
-    for all chains at once, longest first.
+    The two-tag recursions run on the ratio of the toxic to the clean message, for all
+    pieces of texts at once, longest first. `starts` says which pieces begin a text. The others
+    take the message from the piece beside them, and the recursion is repeated until
+    these messages stay the same, so cutting a text changes nothing.
     """
     order = np.argsort(-length, kind="stable")
-    first, length = first[order], length[order]
-    steps = int(length[0]) if len(length) else 0
-    alive = np.searchsorted(-length, -np.arange(steps), side="left")
+    steps = int(length.max(initial=0))
+    alive = np.searchsorted(-length[order], -np.arange(steps), side="left")
     e = np.exp(np.clip(odds, -30, 30))
     t00, t01, t10, t11 = np.exp(transitions).ravel()
     ahead, behind = np.empty(len(odds)), np.ones(len(odds))
-    for t in range(steps):
-        at = first[: alive[t]] + t
-        if t:
-            r = ahead[at - 1]
-            ahead[at] = np.clip(e[at] * (t01 + r * t11) / (t00 + r * t10), 1e-30, 1e30)
-        else:
-            ahead[at] = e[at]
-    for t in range(steps - 2, -1, -1):
-        at = first[: alive[t + 1]] + t
-        s = e[at + 1] * behind[at + 1]
-        behind[at] = (t10 + t11 * s) / (t00 + t01 * s)
+    onwards = lambda e, r: np.clip(e * (t01 + r * t11) / (t00 + r * t10), 1e-30, 1e30)
+    backwards = lambda s: (t10 + t11 * s) / (t00 + t01 * s)
+    inner = np.flatnonzero(~starts)
+    cuts = first[inner]
+    ahead[first] = e[first]
+    known = np.zeros(len(cuts))
+    while True:
+        for t in range(1, steps):
+            at = first[order[: alive[t]]] + t
+            ahead[at] = onwards(e[at], ahead[at - 1])
+        message = onwards(e[cuts], ahead[cuts - 1])
+        if np.allclose(message, known, rtol=1e-12, atol=0):
+            break
+        ahead[cuts] = known = message
+    known = np.zeros(len(cuts))
+    while True:
+        for t in range(steps - 2, -1, -1):
+            at = first[order[: alive[t + 1]]] + t
+            behind[at] = backwards(e[at + 1] * behind[at + 1])
+        message = backwards(e[cuts] * behind[cuts])
+        if np.allclose(message, known, rtol=1e-12, atol=0):
+            break
+        behind[cuts - 1] = known = message
     both = ahead * behind
     marginal = both / (1 + both)
-    inner = np.ones(len(odds), bool)
-    inner[first] = False
-    after = np.flatnonzero(inner)
+    follows = np.ones(len(odds), bool)
+    follows[first[starts]] = False
+    after = np.flatnonzero(follows)
     r, s = ahead[after - 1], e[after] * behind[after]
     pairs = np.stack([np.full(len(r), t00), t01 * s, t10 * r, t11 * r * s])
     return marginal, (pairs / pairs.sum(0)).sum(1).reshape(2, 2), after
 
 
 def _word_counts(texts: pa.Array, toxic: np.ndarray, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Toxic and clean documents of each feature hash, and the least key of the toxic ones.
+    """Toxic and clean documents of each feature hash, the least key of the toxic ones, and a 64-bit set of its neighbours there.
 
     One batch for each slice of the texts; its row without a word counts the documents.
     """
     for part in text_slices(texts):
         label, key = (values[part.first : part.first + part.rows] for values in (toxic, keys))
         words = Words(part, LETTERS)
-        features, codes = np.unique(np.stack(words.hashes(PREFIXES)), return_inverse=True)
+        hashes = np.stack(words.hashes(PREFIXES))
+        features, codes = np.unique(hashes, return_inverse=True)
         codes = codes.reshape(1 + len(PREFIXES), -1).astype(np.int64)
+        beside = np.zeros(len(words.start) + 2, np.uint64)
+        beside[1:-1] = hashes[0]
+        neighbours = np.uint64(1) << (mix(beside[:-2] + mix(beside[2:])) & np.uint64(63))
+        within = label[words.row]
+        sets = np.zeros(len(features), np.uint64)
+        np.bitwise_or.at(sets, codes[:, within], neighbours[within])
         feature, document = np.divmod(np.unique(codes * part.rows + words.row), part.rows)
         marked = label[document]
         example = np.full(len(features), np.iinfo(np.int64).max)
@@ -110,8 +133,9 @@ def _word_counts(texts: pa.Array, toxic: np.ndarray, keys: np.ndarray) -> Iterat
                 pa.array(np.append(counts[0], label.sum()), pa.int64()),
                 pa.array(np.append(counts[1], (~label).sum()), pa.int64()),
                 pa.array(np.append(example, np.iinfo(np.int64).max), pa.int64()),
+                pa.array(np.append(sets, np.uint64(0)).view(np.int64)),
             ],
-            names=["word", "in_toxic", "in_clean", "example"],
+            names=["word", "in_toxic", "in_clean", "example", "neighbours"],
         )
 
 
@@ -129,9 +153,14 @@ def toxic_words(documents: DataFrame) -> tuple[np.ndarray, list[int]]:
 
     counts = (
         documents.select("text", "toxic", "key")
-        .mapInArrow(count, "word long, in_toxic long, in_clean long, example long")
+        .mapInArrow(count, "word long, in_toxic long, in_clean long, example long, neighbours long")
         .groupBy("word")
-        .agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_clean").alias("in_clean"), F.min("example").alias("example"))
+        .agg(
+            F.sum("in_toxic").alias("in_toxic"),
+            F.sum("in_clean").alias("in_clean"),
+            F.min("example").alias("example"),
+            F.bit_count(F.bit_or("neighbours")).alias("neighbours"),
+        )
         .persist()
     )
     try:
@@ -148,9 +177,10 @@ def toxic_words(documents: DataFrame) -> tuple[np.ndarray, list[int]]:
         enough = times[np.log(words + 1) + times * share < -2]
         if not len(enough):
             return np.zeros(0, np.uint64), []
-        # Words of copied documents defy chance, but not in so many toxic ones.
-        least = max(int(enough.min()), 0.02 * toxic)
-        chosen = counts.where((F.col("in_toxic") >= least) & (rate >= 30) & (F.col("word") != 0)).toArrow()
+        # Words of copied documents defy chance, but always have the same neighbours there.
+        least = int(enough.min())
+        chosen = counts.where((F.col("in_toxic") >= least) & (F.col("neighbours") >= min(least, 16) * 0.75) & (rate >= 30) & (F.col("word") != 0))
+        chosen = chosen.select("word", "example").toArrow()
     finally:
         counts.unpersist()
     return np.sort(chosen["word"].to_numpy().view(np.uint64)), sorted(set(chosen["example"].to_pylist()))
@@ -174,18 +204,18 @@ def fit_tagger(texts: list[str | None], toxic: list[int], marks: np.ndarray, ste
         bounds.extend(words.bounds[1:] + done)
         base, done = base + part.rows, done + len(words.start)
     if not label.any() or not done or not len(marks):
-        return ToxicTagger(np.zeros(0, np.uint64), np.zeros(0), -12.0, np.zeros((2, 2)))
+        return NOTHING_TOXIC
     codes, row, bounds = np.concatenate(found, axis=1), np.concatenate(rows), np.array(bounds)
     tags = (codes < len(marks)).any(0) & label[row]
 
-    first, length = _chains(bounds)
+    pieces = _pieces(bounds)
     weights, transitions = np.append(np.full(len(marks), 2.0), 0.0), np.zeros((2, 2))
     bias = -6.0
     seen_words = np.bincount(codes.ravel(), minlength=len(marks) + 1)[:-1] + 1.0
     truth = np.zeros((2, 2))
     for step in range(steps):
         odds = bias + weights[codes].sum(0)
-        marginal, pairs, after = _forward_backward(odds, first, length, transitions)
+        marginal, pairs, after = _forward_backward(odds, *pieces, transitions)
         if not step:
             np.add.at(truth, (tags[after - 1].astype(int), tags[after].astype(int)), 1)
         missing = tags - marginal
@@ -213,7 +243,7 @@ def toxicity_column(text: Column | str, tagger: ToxicTagger) -> Column:
         for part in text_slices(column):
             words = Words(part, LETTERS)
             odds = tagger.emissions(words.hashes(PREFIXES))
-            marginal, _, _ = _forward_backward(odds, *_chains(words.bounds), tagger.transitions)
+            marginal, _, _ = _forward_backward(odds, *_pieces(words.bounds), tagger.transitions)
             score = np.zeros(part.rows)
             np.maximum.at(score, words.row, marginal)
             scores.append(score)
@@ -247,7 +277,8 @@ def fit_on_labels(documents: DataFrame, labels: DataFrame, most_documents: int =
 
     `labels` has doc_id and toxic; rows with a null in either are left out. The
     weights come from `most_documents` documents, picked by a hash of their id, and
-    one more for each chosen word that none of these holds. Only they reach the driver.
+    one more for each chosen word that none of these holds. One task reads them and fits the
+    weights; no text reaches the driver.
     """
     known = (
         labels.where("doc_id is not null and toxic is not null")
@@ -258,9 +289,18 @@ def fit_on_labels(documents: DataFrame, labels: DataFrame, most_documents: int =
     texts = documents.select("doc_id", "text")
     marks, examples = toxic_words(texts.join(known, "doc_id").dropDuplicates(["doc_id"]))
     picked = known.orderBy("key", "doc_id").limit(most_documents).union(known.where(F.col("key").isin(examples))).distinct()
-    sample = texts.join(F.broadcast(picked), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id")
-    rows = sample.select("text", "toxic").toArrow()
-    return fit_tagger(rows["text"].to_pylist(), rows["toxic"].to_pylist(), marks)
+    sample = texts.join(F.broadcast(picked), "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text", "toxic")
+
+    def fit(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("doc_id")
+        tagger = fit_tagger(rows["text"].to_pylist(), rows["toxic"].to_pylist(), marks)
+        return pa.table({"values": [tagger.weights.tolist(), [tagger.bias, *tagger.transitions.ravel().tolist()]], "part": [0, 1]})
+
+    fitted = sample.groupBy().applyInArrow(fit, "values array<double>, part long").orderBy("part").collect()
+    if not fitted or not fitted[0]["values"]:
+        return NOTHING_TOXIC
+    bias, *transitions = fitted[1]["values"]
+    return ToxicTagger(marks, np.array(fitted[0]["values"]), bias, np.array(transitions).reshape(2, 2))
 
 
 def score_toxicity(documents: DataFrame, tagger: ToxicTagger) -> DataFrame:
