@@ -1,9 +1,7 @@
 """SimHash fingerprints of texts, and search for fingerprints within a Hamming radius.
 
-Everything here is built from DataFrame functions. A text's terms (its
-space-separated words of four characters or more, or all words where none is
-so long) are hashed to 64 bits; every
-term adds its weight to the votes of the bits set in its hash, and the
+Everything here is built from DataFrame functions. A text's terms, its
+space-separated words, are hashed to 64 bits; every term adds its weight to the votes of the bits set in its hash, and the
 fingerprint has a 1 where the votes exceed half the total weight. Texts that
 share most terms differ in few bits.
 """
@@ -20,23 +18,21 @@ from adcredit.llm.storage import saved
 BITS = 64
 LANES = 0x0000000100000001
 """Two 32-bit vote counters in one long, so that 32 sums count the votes of 64 bits."""
-SHORT_WORD, HEAVIEST = 3, 7
+MOST_VOTES = 12
 
 
 def fingerprints(texts: DataFrame) -> DataFrame:
     """The columns of `texts` but `text`, and its `fingerprint` (64 bits).
 
-    Longer words are rarer and tell texts apart, so a word weighs as many votes as
-    it has characters beyond three, one at least and seven at most. Null texts and texts
+    Longer words are rarer and tell texts apart, so a word has as many votes as characters,
+    twelve at most. The whole text counts as one more word, so that short texts which
+    share a long word differ all the same. Null texts and texts
     without words get the fingerprint 0. Repeated rows count as one.
     """
     keys = [*(c for c in texts.columns if c != "text"), "_text"]
     text = F.lower(F.coalesce("text", F.lit("")))
-    texts = texts.withColumns({"_text": F.xxhash64("text"), "_long": text.rlike("[^ ]{4}")})
-    words = texts.select(*keys, "_long", F.explode(F.split(text, " ")).alias("_word")).where(
-        (F.length("_word") > SHORT_WORD) | ~F.col("_long")
-    )
-    weight = F.greatest(F.lit(1), F.least(F.length("_word") - SHORT_WORD, F.lit(HEAVIEST)))
+    words = texts.withColumn("_text", F.xxhash64("text")).select(*keys, F.explode(F.array_append(F.split(text, " "), text)).alias("_word"))
+    weight = F.least(F.length("_word"), F.lit(MOST_VOTES))
     terms = words.select(
         *keys,
         F.xxhash64("_word").alias("_hash"),
@@ -109,12 +105,12 @@ def compare_versions(documents: DataFrame) -> DataFrame:
     """Fingerprints of each document and of its edited text, and what they tell about likeness.
 
     `documents` has doc_id, text, edited_text and next_id, another document's id;
-    further columns are kept. Besides the two fingerprints, the result has their
+    further columns are kept. Of rows that repeat a doc_id only one counts, so the ids should be unique. Besides the two fingerprints, the result has their
     likeness, the likeness to the document next_id, and, for ids divisible by 50, the
     number of other documents within the search radius (`n_near`).
     """
     others_kept = [c for c in documents.columns if c not in _COMPARED]
-    versions = documents.select(
+    versions = documents.dropDuplicates(["doc_id"]).select(
         "doc_id",
         "next_id",
         *others_kept,

@@ -27,6 +27,7 @@ from adcredit.llm.storage import saved
 
 BLOCK_SETS, BLOCK_FEATURES = 2048, 2_000_000
 """Expected most sets, and features in them, that a task holds from either side of a comparison."""
+DIGEST = ["n_shingles", "digest_a", "digest_b"]
 OFTEN = 32
 """Features of more sets of a block are counted by matrix products, the others pair by pair."""
 
@@ -81,6 +82,15 @@ def shingle_sets(texts, words_each: int) -> tuple[np.ndarray, np.ndarray]:
     return grams[fresh], np.concatenate([[0], np.cumsum(np.bincount(row[fresh], minlength=len(counts)))])
 
 
+def set_digests(features: np.ndarray, limits: np.ndarray) -> list[pa.Array]:
+    """Size of each set and two 64-bit sums over its hashed features; equal sets have equal ones."""
+    found = [pa.array(np.diff(limits))]
+    for seed in (1, 2):
+        sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(features + np.uint64(seed)), dtype=np.uint64)])
+        found.append(pa.array((sums[limits[1:]] - sums[limits[:-1]]).view(np.int64)))
+    return found
+
+
 def _layout(k: int) -> tuple[int, int, int, int]:
     """Groups, partitions of each, partitions left out of a signature, and spare groups, for k differences.
 
@@ -139,17 +149,18 @@ def _long_lists(rows: np.ndarray, values: np.ndarray, count: int) -> pa.ListArra
 
 
 def _sets_column(words_each: int, threshold: Threshold):
-    """The set of each text, and its signatures."""
+    """Digest and features of each text's set, and its signatures."""
+    lists = pa.struct([(n, pa.list_(pa.int64())) for n in ("shingles", "signatures")])
+    kind = pa.struct([*((n, pa.int64()) for n in DIGEST), *lists])
 
-    @F.arrow_udf("struct<shingles:array<bigint>,signatures:array<bigint>>")
+    @F.arrow_udf("struct<n_shingles:bigint,digest_a:bigint,digest_b:bigint,shingles:array<bigint>,signatures:array<bigint>>")
     def sets(column: pa.Array) -> pa.Array:
         parts = []
         for texts in text_slices(column):
             features, limits = shingle_sets(texts, words_each)
             own = pa.ListArray.from_arrays(limits.astype(np.int32), features.view(np.int64))
             signed = _long_lists(*signatures(features, limits, threshold), texts.rows)
-            parts.append(pa.StructArray.from_arrays([own, signed], names=["shingles", "signatures"]))
-        kind = pa.struct([(n, pa.list_(pa.int64())) for n in ("shingles", "signatures")])
+            parts.append(pa.StructArray.from_arrays([*set_digests(features, limits), own, signed], fields=list(kind)))
         return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
     return sets
@@ -163,15 +174,10 @@ def _summary_column(words_each: int, threshold: Threshold):
         parts = []
         for texts in text_slices(column):
             features, limits = shingle_sets(texts, words_each)
-            totals = []
-            for seed in (1, 2):
-                sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(features + np.uint64(seed)), dtype=np.uint64)])
-                totals.append(pa.array((sums[limits[1:]] - sums[limits[:-1]]).view(np.int64)))
             chosen = (features >> np.uint64(32)) % np.uint64(threshold.probed) == 0
             ends = np.concatenate([[0], np.cumsum(chosen)])[limits].astype(np.int32)
             probes = pa.ListArray.from_arrays(ends, features[chosen].astype(np.uint32).view(np.int32))
-            names = ["n_shingles", "digest_a", "digest_b", "probes"]
-            parts.append(pa.StructArray.from_arrays([pa.array(np.diff(limits)), *totals, probes], names=names))
+            parts.append(pa.StructArray.from_arrays([*set_digests(features, limits), probes], names=[*DIGEST, "probes"]))
         return pa.concat_arrays(parts) if parts else pa.array([], _SUMMARY)
 
     return summary
@@ -185,7 +191,7 @@ _SUMMARY = pa.struct(
 def links_of_blocks(block: pd.DataFrame, same: bool, threshold: Threshold) -> pd.DataFrame:
     """Links between the sets of two blocks (or within one): per set its root among them and its linked documents.
 
-    `block` has set_id, copies, side (0 or 1) and shingles. Intersection sizes
+    `block` has name, set_id, copies, side (0 or 1) and shingles. Intersection sizes
     come from lists of a feature's sets, or, where those are long, from products of
     set-by-feature matrices, a range of features at a time.
     """
@@ -232,7 +238,7 @@ def links_of_blocks(block: pd.DataFrame, same: bool, threshold: Threshold) -> pd
                 root[a[i]] = min(root[a[i]], root[b[table[i]]].min())
         if (root == before).all():
             break
-    return pd.DataFrame({"set_id": ids, "root": root, "others": others})[others > 0]
+    return pd.DataFrame({"name": block["name"], "set_id": ids, "root": root, "others": others})[others > 0]
 
 
 def jaccard_join(documents: DataFrame, words_each: int = 5, part: int = 8, whole: int = 10) -> DataFrame:
@@ -242,48 +248,49 @@ def jaccard_join(documents: DataFrame, words_each: int = 5, part: int = 8, whole
     common; the component is named by the smallest doc_id that links reach. Equal
     sets are folded into one first, so copies are never compared or listed in
     pairs. Null texts and texts without words have an empty set and no links.
-    Rows without an id are left out; rows that repeat an id each give a row.
+    Rows without an id are left out; rows that repeat an id each give a row, by their own text.
     """
     threshold = Threshold(part, whole)
     texts = documents.where("doc_id is not null").select("doc_id", "text")
     summaries = texts.select("doc_id", _summary_column(words_each, threshold)("text").alias("s")).select("doc_id", "s.*")
     summaries = saved(summaries, "set_summaries")
-    digest = ["n_shingles", "digest_a", "digest_b"]
     classes = saved(
-        summaries.where("n_shingles > 0").groupBy(*digest).agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies")),
+        summaries.where("n_shingles > 0").groupBy(*DIGEST).agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies")),
         "set_classes",
     )
-    firsts = classes.select(F.col("set_id").alias("doc_id"), "copies")
 
     # Features of one set only cannot be common ones. Too many of them, even among the counted
     # share, rule out any link; a hash that two features share only keeps a set in the search.
-    distinct = summaries.join(firsts, "doc_id", "left_semi")
+    # An id can have several texts, so a set goes by its digest and not by its smallest doc_id.
+    distinct = summaries.join(classes.withColumnRenamed("set_id", "doc_id"), [*DIGEST, "doc_id"]).dropDuplicates(DIGEST)
     lonely = (
-        distinct.select("doc_id", F.explode("probes").alias("probe"))
+        distinct.select("digest_a", F.explode("probes").alias("probe"))
         .groupBy("probe")
-        .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
-        .where("doc_id = last")
-        .groupBy("doc_id")
+        .agg(F.min("digest_a").alias("digest_a"), F.max("digest_a").alias("last"))
+        .where("digest_a = last")
+        .groupBy("digest_a")
         .agg(F.count("*").alias("lonely"))
     )
     allowed = F.col("n_shingles") * (whole - part) >= F.coalesce("lonely", F.lit(0)) * whole
-    able = distinct.join(lonely, "doc_id", "left").where(allowed).select("doc_id")
+    able = saved(distinct.join(lonely, "digest_a", "left").where(allowed).select(*DIGEST, "doc_id", "copies"), "able_sets")
     signed = (
-        texts.join(able.join(firsts, "doc_id"), "doc_id")
-        .dropDuplicates(["doc_id"])
-        .select(F.col("doc_id").alias("set_id"), "copies", _sets_column(words_each, threshold)("text").alias("s"))
-        .select("set_id", "copies", "s.*")
+        texts.join(able.select("doc_id").distinct(), "doc_id")
+        .select(F.col("doc_id").alias("set_id"), _sets_column(words_each, threshold)("text").alias("s"))
+        .select("set_id", "s.*")
+        .join(able.withColumnRenamed("doc_id", "set_id"), [*DIGEST, "set_id"])
+        .dropDuplicates(DIGEST)
+        .select(F.col("digest_a").alias("name"), "set_id", "copies", "shingles", "signatures")
     )
     signed = saved(signed, "candidate_sets")
-    keys = signed.select(F.col("set_id").alias("a"), F.explode("signatures").alias("signature"))
+    keys = signed.select(F.col("name").alias("a"), F.explode("signatures").alias("signature"))
     shared = keys.groupBy("signature").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b < last")
     clusters = components(keys.join(shared.drop("last"), "signature").select("a", "b"))
-    sets = signed.drop("signatures").join(clusters.withColumnRenamed("node", "set_id"), "set_id")
+    sets = signed.drop("signatures").join(clusters.withColumnRenamed("node", "name"), "name")
     blocks = sets.groupBy("component").agg(
         F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum(F.size("shingles")) / BLOCK_FEATURES)).alias("blocks")
     )
     # A set of block x takes part in the comparisons (x, y) and (y, x) with x <= y: one for each block.
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
+    own = F.pmod(F.xxhash64("name"), F.col("blocks"))
     placed = (
         sets.join(blocks, "component")
         .withColumn("own", own)
@@ -296,26 +303,26 @@ def jaccard_join(documents: DataFrame, words_each: int = 5, part: int = 8, whole
         return links_of_blocks(block, key[1] == key[2], threshold)
 
     found = saved(
-        placed.select("component", "low", "high", "side", "set_id", "copies", "shingles")
+        placed.select("component", "low", "high", "side", "name", "set_id", "copies", "shingles")
         .repartition("component", "low", "high")  # else the join's partitioning stays, with a component's blocks in one task
         .groupBy("component", "low", "high")
-        .applyInPandas(compare, "set_id long, root long, others long"),
+        .applyInPandas(compare, "name long, set_id long, root long, others long"),
         "set_links",
     )
     roots = components(found.select(F.col("set_id").alias("a"), F.col("root").alias("b")))
-    others = found.groupBy("set_id").agg(F.sum("others").alias("others"))
+    others = found.groupBy(F.col("name").alias("digest_a")).agg(F.sum("others").alias("others"))
     classes = (
         classes.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-        .join(others, "set_id", "left")
+        .join(others, "digest_a", "left")
         .select(
-            *digest,
+            *DIGEST,
             F.coalesce("component", "set_id").alias("component_id"),
             (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
         )
     )
     return (
-        summaries.select("doc_id", *digest)
-        .join(classes, digest, "left")
+        summaries.select("doc_id", *DIGEST)
+        .join(classes, DIGEST, "left")
         .select(
             "doc_id",
             "n_shingles",

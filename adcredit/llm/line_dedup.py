@@ -86,19 +86,13 @@ def remove_repeated_chunks(documents: DataFrame) -> DataFrame:
         .groupBy("place.doc_id")
         .agg(F.collect_set(F.struct("place", "source")).alias("lines"))
     )
-    fetched = (
-        texts.join(wanted, "doc_id")
-        .select(F.split("text", "\n").alias("all"), F.inline("lines"))
-        .select("place", "source", F.expr("get(all, place.line - 1)").alias("bytes"))
-    )
+    fetch = lambda lines: F.transform("lines", lambda x: F.struct(x["place"], x["source"], F.get(lines, x["place"]["line"] - 1).alias("bytes")))
+    fetched = texts.join(wanted, "doc_id").select(F.inline(_once(F.split("text", "\n"), fetch)))
     originals = fetched.where("place = source").select("source", F.col("bytes").alias("original")).distinct()
     copies = fetched.where("place != source").join(originals, "source").where("bytes = original")
     removed = copies.groupBy("place.doc_id").agg(F.collect_set("place.line").alias("_removed"))
-    kept = F.transform(
-        F.filter(F.arrays_zip(F.split("text", "\n").alias("line"), F.sequence(F.lit(1), F.size(F.split("text", "\n"))).alias("at")),
-                 lambda x: ~F.array_contains(F.col("_removed"), x["at"])),
-        lambda x: x["line"],
-    )
+    left = lambda lines: F.transform(F.array_except(F.sequence(F.lit(1), F.size(lines)), "_removed"), lambda at: F.get(lines, at - 1))
+    kept = _once(F.split("text", "\n"), left)
     cleaned = documents.drop("_removed").join(removed, "doc_id", "left")
     text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     return cleaned.withColumn("text", text).select(*[c for c in documents.columns if c != "_removed"])

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from adcredit.llm.batches import mix, text_slices
 from adcredit.llm.components import components
-from adcredit.llm.jaccard_join import shingle_sets
+from adcredit.llm.jaccard_join import DIGEST, set_digests, shingle_sets
 from adcredit.llm.storage import saved
 
 REGISTERS, BAND = 120, 5
@@ -33,7 +33,6 @@ BLOCK_SETS, BLOCK_FEATURES = 1024, 1_000_000
 """Expected most sets, and features in them, of one block."""
 DEVIATIONS = 6
 """A pair is confirmed unless its estimate is so many standard deviations below the threshold."""
-DIGEST = ["n_shingles", "digest_a", "digest_b"]
 
 _SEEDS = mix(np.arange(1, 2 * REGISTERS + 1, dtype=np.uint64)).reshape(2, REGISTERS)
 
@@ -144,21 +143,13 @@ def _summary_column(words_each: int):
         for texts in text_slices(column):
             features, limits = shingle_sets(texts, words_each)
             registers = [r.tobytes() for r in sketches(features, limits)]
-            columns = [pa.array(np.diff(limits)), *_digests(features, limits), pa.array(registers, pa.binary())]
+            columns = [*set_digests(features, limits), pa.array(registers, pa.binary())]
             parts.append(pa.StructArray.from_arrays(columns, fields=list(kind)))
         return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
     return summary
 
 
-def _digests(features: np.ndarray, limits: np.ndarray) -> list[pa.Array]:
-    found = []
-    for seed in (1, 2):
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(features + np.uint64(seed)), dtype=np.uint64)])
-        found.append(pa.array((sums[limits[1:]] - sums[limits[:-1]]).view(np.int64)))
-    return found
-
-
 def _sets_column(words_each: int):
     """The digest and the features of each text's set."""
     kind = pa.struct([*((n, pa.int64()) for n in DIGEST), ("shingles", pa.list_(pa.int64()))])
@@ -169,7 +160,7 @@ def _sets_column(words_each: int):
         for texts in text_slices(column):
             features, limits = shingle_sets(texts, words_each)
             own = pa.ListArray.from_arrays(limits.astype(np.int32), features.view(np.int64))
-            parts.append(pa.StructArray.from_arrays([pa.array(np.diff(limits)), *_digests(features, limits), own], fields=list(kind)))
+            parts.append(pa.StructArray.from_arrays([*set_digests(features, limits), own], fields=list(kind)))
         return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
     return sets

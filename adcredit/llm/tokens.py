@@ -10,6 +10,7 @@ import numpy as np
 import tiktoken
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
+SPECIAL = {"<|endoftext|>": 50256}
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -23,7 +24,7 @@ def encoding(path: str | None = None) -> tiktoken.Encoding:
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
 @lru_cache(maxsize=2)
@@ -34,5 +35,5 @@ def token_bytes(path: str | None = None) -> np.ndarray:
 
 
 def encode(text: str | None, path: str | None = None) -> np.ndarray:
-    """Token ids of a whole text (null: none); strings of special tokens count as ordinary text."""
-    return np.array(encoding(path).encode_ordinary(text) if text else [], np.uint32)
+    """Token ids of a whole text (null: none); the string of a special token gives that one token."""
+    return np.array(encoding(path).encode(text, allowed_special="all") if text else [], np.uint32)

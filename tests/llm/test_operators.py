@@ -22,7 +22,6 @@ def _documents(spark, texts):
 
 def test_tokens_equal_those_of_the_tokenizer_file(spark):
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
     for text in filter(None, [*ODD_TEXTS, "Größe 12,5 <|endoftext|> 日本語 isn't"]):
         assert tokens.encode(text).tolist() == reference.encode(text, add_special_tokens=False).ids
 
@@ -217,3 +216,39 @@ def test_rates_meet_the_targets(spark):
     posterior, size = np.array([r[2] for r in rows]), np.array([r[1] for r in rows])
     totals = posterior.T @ (size * mixing._rates(posterior, steps))
     assert abs(totals[0] / totals.sum() - 0.5) < 2e-3
+
+
+def test_links_of_repeated_ids(spark):
+    """Made-up texts: id 1 has two, and documents 2 and 3 nearly equal one of them each."""
+    first, second = (" ".join(f"{name}{i}" for i in range(60)) for name in "ab")
+    rows = [(1, first), (1, second), (2, second + " end"), (3, first + " end"), (4, "something else")]
+    found = jaccard_join.jaccard_join(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["component_id"], r["n_links"]) for r in found) == [(1, 1, 1), (1, 1, 1), (2, 1, 1), (3, 1, 1), (4, 4, 0)]
+
+
+def test_fingerprints_tell_texts_with_one_long_word_apart(spark):
+    texts = _documents(spark, ["a b extraordinary", "c d e f extraordinary", "g h i k l m n o p extraordinary"])
+    assert fingerprints.fingerprints(texts).select("fingerprint").distinct().count() == 3
+
+
+def test_versions_of_repeated_ids_count_once(spark):
+    rows = [(i % 4, "one two three", "one two four", (i + 1) % 4) for i in range(12)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, edited_text string, next_id long")
+    assert fingerprints.compare_versions(documents).count() == 4
+
+
+def test_many_repeated_lines_in_one_text(spark):
+    line = " ".join(f"w{i}" for i in range(30))
+    rows = _documents(spark, ["\n".join([line] * 100_000), "\n".join([line] * 100_000)])
+    assert [r["text"] for r in line_dedup.remove_repeated_chunks(rows).orderBy("doc_id").collect()] == [line, ""]
+
+
+def test_toxic_messages_cross_the_pieces_of_a_text(monkeypatch):
+    draw = np.random.default_rng(8)
+    odds, bounds, transitions = draw.normal(-1, 3, 400), np.array([0, 90, 90, 91, 400]), np.array([[1.0, -1.0], [-0.5, 1.5]])
+    whole = []
+    for size in (7, 10_000):
+        monkeypatch.setattr(toxicity, "PIECE", size)
+        whole.append(toxicity._forward_backward(odds, *toxicity._pieces(bounds), transitions))
+    for cut, uncut in zip(*whole, strict=True):
+        assert np.allclose(cut, uncut, atol=1e-9)
