@@ -26,7 +26,7 @@ from adcredit.llm.storage import saved
 
 SLOT_BITS = 26
 """The table of upper bounds has 2**26 numbers. Texts too large for it only give more phrases to count."""
-TRIE_PHRASES = 2_000_000
+TRIE_PHRASES = 1_000_000
 """Expected most phrases in one trie. Each trie takes one pass over the texts."""
 DIGIT = 11
 """A word's number is followed in two steps of so many bits."""
@@ -119,22 +119,20 @@ def _filter(texts: DataFrame, shorter: list[np.ndarray], least: int) -> np.ndarr
     return table
 
 
-def _phrase_texts(words: LanguageWords, at: np.ndarray, length: int) -> pa.Array:
-    """The lower-cased words of phrases, joined by one space."""
-    first = (at[:, None] + np.arange(length)).reshape(-1)
-    sizes = words.stop[first] - words.start[first] + 1
+def _word_texts(words: LanguageWords, at: np.ndarray) -> pa.Array:
+    """The lower-cased bytes of some words."""
+    sizes = words.stop[at] - words.start[at]
     ends = np.cumsum(sizes)
-    source = np.repeat(words.start[first] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
-    data = LOWER[words.texts.data[np.minimum(source, len(words.texts.data) - 1)]]
-    data[ends - 1] = 0x20
-    spaced = np.ones(len(data), bool)
-    spaced[ends[length - 1 :: length] - 1] = False
-    limits = np.concatenate([[0], ends[length - 1 :: length] - np.arange(1, len(at) + 1)])
-    return pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(limits.astype(np.int64)), pa.py_buffer(data[spaced])).cast(pa.string())
+    source = np.repeat(words.start[at] - (ends - sizes), sizes) + np.arange(sizes.sum())
+    limits = np.concatenate([[0], ends]).astype(np.int32)
+    return pa.StringArray.from_buffers(len(at), pa.py_buffer(limits), pa.py_buffer(LOWER[words.texts.data[source]]))
 
 
 def _possible_phrases(texts: DataFrame, filters: list[np.ndarray]) -> DataFrame:
-    """All phrases that may be frequent: key, the key of all words but the last, that word's key, the first's, lang and phrase."""
+    """All phrases that may be frequent: words (how many), key, parent (the key of all but the last), word (the last's) and first.
+
+    Only single words carry their lang and text.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(filters)
 
     def find(batches):
@@ -149,18 +147,18 @@ def _possible_phrases(texts: DataFrame, filters: list[np.ndarray]) -> DataFrame:
                 at = at[first[fresh]]
                 seen = np.concatenate([seen, own[fresh]])
                 columns = {
+                    "words": np.full(len(at), length),
                     "key": keys[at].view(np.int64),
                     "parent": before[at].view(np.int64) if length > 1 else np.zeros(len(at), np.int64),
                     "word": words.keys[at + length - 1].view(np.int64),
                     "first": words.keys[at].view(np.int64),
-                    "lang": lang.take(pa.array(words.row[at])),
-                    "phrase": _phrase_texts(words, at, length),
+                    "lang": lang.take(pa.array(words.row[at])) if length == 1 else pa.nulls(len(at), pa.string()),
+                    "text": _word_texts(words, at) if length == 1 else pa.nulls(len(at), pa.string()),
                 }
                 before = keys
                 yield pa.RecordBatch.from_pydict(columns)
 
-    found = texts.mapInArrow(find, "key long, parent long, word long, first long, lang string, phrase string")
-    return found.groupBy("key").agg(*[F.min(c).alias(c) for c in found.columns[1:]])
+    return texts.mapInArrow(find, "words long, key long, parent long, word long, first long, lang string, text string").distinct()
 
 
 @dataclass
@@ -174,6 +172,8 @@ class Trie:
     base: np.ndarray
     owner: np.ndarray
     keys: np.ndarray
+    states: np.ndarray
+    """The state of each phrase in `keys`."""
 
     def numbers(self, words: np.ndarray) -> np.ndarray:
         """Each word's number; one more than the last number for others."""
@@ -198,17 +198,16 @@ def build_trie(keys: np.ndarray, parents: np.ndarray, words: np.ndarray) -> Trie
     order = np.argsort(keys)
     place = np.searchsorted(keys, parents, sorter=order)
     parent = np.where(parents == 0, 0, order[np.minimum(place, len(keys) - 1)] + 1)
+    del order, place
     # Node 0 is the root, then come the phrases, then the first digits of their last words.
     halves, half = np.unique(parent * (1 << 32) + (number >> DIGIT), return_inverse=True)
     above = np.concatenate([[-1], half + len(keys) + 1, halves >> 32])
     digit = np.concatenate([[0], number & ((1 << DIGIT) - 1), halves & 0xFFFFFFFF])
     states, base, size = _arrange(above, digit)
-    owner, found = np.full(size, -1, np.int32), np.zeros(size, np.int64)
+    owner, shifts = np.full(size, -1, np.int32), np.zeros(size, np.int32)
     owner[states[1:]] = states[above[1:]]
-    shifts = np.zeros(size, np.int32)
     shifts[states] = base
-    found[states[1 : len(keys) + 1]] = keys
-    return Trie(vocabulary, shifts, owner, found)
+    return Trie(vocabulary, shifts, owner, keys, states[1 : len(keys) + 1].astype(np.int32))
 
 
 def _arrange(above: np.ndarray, digit: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
@@ -228,10 +227,12 @@ def _arrange(above: np.ndarray, digit: np.ndarray) -> tuple[np.ndarray, np.ndarr
     size = int(ends[-1] if len(ends) else width)
     placed = np.isin(above[order], wide)
     states[order[placed]] = base[above[order[placed]]] + digit[order[placed]]
-    taken = np.zeros(size + 2 * count + 2 * width, bool)
+    few = (children > 1) & (children < 8)
+    single = np.flatnonzero(children == 1)
+    taken = np.zeros(size + max(2 * int(children[few].sum()), len(single)) + 2 * width, bool)
     taken[:width] = True
     taken[states[order[placed]]] = True
-    random, left = np.random.default_rng(0), np.flatnonzero((children > 1) & (children < 8))
+    random, left = np.random.default_rng(0), np.flatnonzero(few)
     while len(left):
         tried = np.repeat(left, children[left])
         own = order[np.repeat(limits[left], children[left]) + np.arange(len(tried)) - np.repeat(np.cumsum(children[left]) - children[left], children[left])]
@@ -242,7 +243,6 @@ def _arrange(above: np.ndarray, digit: np.ndarray) -> tuple[np.ndarray, np.ndarr
         fits = ~np.isin(tried, failed)
         states[own[fits]], taken[spots[fits]] = spots[fits], True
         left = failed
-    single = np.flatnonzero(children == 1)
     own, gaps = order[limits[single]], np.flatnonzero(~taken)[: len(single)]
     states[own], base[single] = gaps, gaps - digit[own]
     return states, base, len(taken) + width
@@ -273,8 +273,8 @@ def _occurrences(texts: DataFrame, phrases: DataFrame, longest: int) -> DataFram
                     more = at + length + 1 < len(numbers)
                     more[more] = words.joined[at[more] + length]
                     at, states = at[more], states[more]
-            reached = np.flatnonzero(totals)
-            yield pa.RecordBatch.from_pydict({"key": trie.keys[reached], "places": totals[reached]})
+            places = totals[trie.states]
+            yield pa.RecordBatch.from_pydict({"key": trie.keys[places > 0], "places": places[places > 0]})
 
         found.append(saved(texts.mapInArrow(count, "key long, places long").groupBy("key").agg(F.sum("places").alias("places")), "phrase_counts"))
     if not found:
@@ -315,8 +315,18 @@ def collocations(documents: DataFrame, longest: int = 3, least: int = 10, covere
         filters.append(_filter(texts, list(filters), least))
     phrases = saved(_possible_phrases(texts, filters), "possible_phrases")
     places = _occurrences(texts, phrases, longest).where(F.col("places") >= least)
+    known = saved(places.join(phrases, "key"), "phrase_places")
+    single = known.where("words = 1").select(F.col("key").alias("word"), "lang", F.col("text").alias("last"))
+    parts = [known.where("words = 1").select("key", "lang", F.col("text").alias("phrase"), F.col("places").alias("a"), "words")]
+    for length in range(2, longest + 1):
+        before = parts[-1].select(F.col("key").alias("parent"), F.col("phrase").alias("before"))
+        longer = known.where(F.col("words") == length).drop("lang").join(before, "parent").join(single, "word")
+        parts.append(longer.select("key", "lang", F.concat_ws(" ", "before", "last").alias("phrase"), F.col("places").alias("a"), "words"))
+    frequent = parts[0]
+    for part in parts[1:]:
+        frequent = frequent.unionByName(part)
+    frequent = saved(frequent.drop("key"), "frequent_phrases")
     words = F.split("phrase", " ")
-    frequent = saved(places.join(phrases, "key").select("lang", "phrase", F.col("places").alias("a"), F.size(words).alias("words")), "frequent_phrases")
 
     joined = lambda first, number: F.array_join(F.slice(words, first, number), " ")
     several = frequent.where("words > 1")

@@ -80,5 +80,6 @@ def test_trie_finds_its_phrases_and_no_others():
     states = trie.step(trie.step(np.zeros(len(tried), int), trie.numbers(first[tried[:, 0]])), trie.numbers(first[tried[:, 1]]))
     known = {tuple(p) for p in pairs}
     assert [tuple(p) in known for p in tried] == (states >= 0).tolist()
-    assert (trie.keys[states[states >= 0]] == key(*tried[states >= 0].T)).all()
+    at = dict(zip(trie.states.tolist(), trie.keys.tolist(), strict=True))
+    assert [at[s] for s in states[states >= 0].tolist()] == key(*tried[states >= 0].T).tolist()
     assert (trie.step(np.zeros(1, int), trie.numbers(np.array([-5]))) == -1).all()
