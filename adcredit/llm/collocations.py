@@ -15,6 +15,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,8 @@ SLOT_BITS = 26
 """The table of upper bounds has 2**26 numbers. Texts too large for it only give more phrases to count."""
 TRIE_PHRASES = 1_000_000
 """Expected most phrases in one trie. Each trie takes one pass over the texts."""
+PART = 1 << 16
+"""Phrases whose counts are passed on together."""
 DIGIT = 11
 """A word's number is followed in two steps of so many bits."""
 NO_LANGUAGE = "und"
@@ -37,6 +41,11 @@ WORD_BYTES = byte_table({0x20, 0x09, *_ENDS}, inside=False)
 PIECE_ENDS = byte_table(_ENDS)
 
 
+def longer_key(phrase: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The key of a phrase with one more word."""
+    return mix(phrase * np.uint64(3) + word)
+
+
 class LanguageWords(Words):
     """Words of texts with a hash that also depends on the text's language, and whether the next word is in the same piece."""
 
@@ -61,7 +70,7 @@ class LanguageWords(Words):
             longer, after = np.zeros_like(able), self.keys[len(found) :]
             longer[:-1] = able[:-1] & able[1:] & (self.joined[:-1] if len(found) == 1 else True)
             following = np.zeros_like(keys)
-            following[: len(after)] = mix(keys[: len(after)] * np.uint64(3) + after)
+            following[: len(after)] = longer_key(keys[: len(after)], after)
             keys, able = following, longer
         return [*found, (keys, able)]
 
@@ -148,17 +157,24 @@ def _possible_phrases(texts: DataFrame, filters: list[np.ndarray]) -> DataFrame:
                 seen = np.concatenate([seen, own[fresh]])
                 columns = {
                     "words": np.full(len(at), length),
-                    "key": keys[at].view(np.int64),
                     "parent": before[at].view(np.int64) if length > 1 else np.zeros(len(at), np.int64),
                     "word": words.keys[at + length - 1].view(np.int64),
-                    "first": words.keys[at].view(np.int64),
+                    "first": words.keys[at].view(np.int64) if length > 2 else np.zeros(len(at), np.int64),
                     "lang": lang.take(pa.array(words.row[at])) if length == 1 else pa.nulls(len(at), pa.string()),
                     "text": _word_texts(words, at) if length == 1 else pa.nulls(len(at), pa.string()),
                 }
                 before = keys
                 yield pa.RecordBatch.from_pydict(columns)
 
-    return texts.mapInArrow(find, "words long, key long, parent long, word long, first long, lang string, text string").distinct()
+    @F.arrow_udf("bigint")
+    def key(parent: pa.Array, word: pa.Array) -> pa.Array:
+        parents, words = (column.to_numpy().view(np.uint64) for column in (parent, word))
+        return pa.array(np.where(parents == 0, words, longer_key(parents, words)).view(np.int64))
+
+    # What follows from other columns is filled in once the copies are gone.
+    found = texts.mapInArrow(find, "words long, parent long, word long, first long, lang string, text string").distinct()
+    first = F.when(F.col("words") == 1, F.col("word")).when(F.col("words") == 2, F.col("parent")).otherwise(F.col("first"))
+    return found.withColumns({"key": key("parent", "word"), "first": first})
 
 
 @dataclass
@@ -274,9 +290,21 @@ def _occurrences(texts: DataFrame, phrases: DataFrame, longest: int) -> DataFram
                     more[more] = words.joined[at[more] + length]
                     at, states = at[more], states[more]
             places = totals[trie.states]
-            yield pa.RecordBatch.from_pydict({"key": trie.keys[places > 0], "places": places[places > 0]})
-
-        found.append(saved(texts.mapInArrow(count, "key long, places long").groupBy("key").agg(F.sum("places").alias("places")), "phrase_counts"))
+            parts = range(0, len(places), PART)
+            packed = [pa.compress(places[a : a + PART].tobytes(), "zstd", asbytes=True) for a in parts]
+            yield pa.RecordBatch.from_pydict({"part": pa.array(parts, pa.int64()), "places": packed})
+
+        def add_up(batches, shared=shared):
+            keys = shared.value.keys
+            rows = ((a, p) for batch in batches for a, p in zip(batch["part"].to_pylist(), batch["places"].to_pylist(), strict=True))
+            for part, own in groupby(rows, itemgetter(0)):
+                names = keys[part : part + PART]
+                places = sum(np.frombuffer(pa.decompress(p, 8 * len(names), "zstd"), np.int64) for _, p in own)
+                yield pa.RecordBatch.from_pydict({"key": names[places > 0], "places": places[places > 0]})
+
+        # All tasks count the same phrases, so they pass on packed stretches of counts and not a row for each phrase.
+        counts = texts.mapInArrow(count, "part long, places binary").repartition("part").sortWithinPartitions("part")
+        found.append(saved(counts.mapInArrow(add_up, "key long, places long"), "phrase_counts"))
     if not found:
         return phrases.select("key", F.lit(0).cast("long").alias("places"))
     counts = found[0]
