@@ -32,6 +32,8 @@ TRIE_PHRASES = 1_000_000
 """Expected most phrases in one trie. Each trie takes one pass over the texts."""
 PART = 1 << 16
 """Phrases whose counts are passed on together."""
+SHARES = 256
+"""Shares of a language's phrases that are ranked apart first."""
 DIGIT = 11
 """A word's number is followed in two steps of so many bits."""
 NO_LANGUAGE = "und"
@@ -375,6 +377,9 @@ def collocations(documents: DataFrame, longest: int = 3, least: int = 10, covere
     product, square = f"{exact.format('l')} * {exact.format('r')}", f"{exact.format('a')} * {exact.format('a')} * 1000000"
     scored = cuts.join(part("first", "l"), ["lang", "first"]).join(part("rest", "r"), ["lang", "rest"]).withColumn("score", F.expr(f"({square}) div ({product})"))
     worst = scored.groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut")).select("lang", "phrase", "a", "cut.*")
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = worst.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    # The best of each share of a language's phrases come first, so that no task ranks all of them.
+    best = lambda *group: F.row_number().over(Window.partitionBy("lang", *group).orderBy(F.desc("score"), F.desc("a"), "phrase"))
+    shared = worst.withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(SHARES)))
+    leading = shared.withColumn("rank", best("share")).where(F.col("rank") <= top)
+    ranked = leading.withColumn("rank", best()).where(F.col("rank") <= top)
     return ranked.join(_word_totals(texts), "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

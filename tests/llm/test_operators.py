@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -252,3 +253,28 @@ def test_toxic_messages_cross_the_pieces_of_a_text(monkeypatch):
         whole.append(toxicity._forward_backward(odds, *toxicity._pieces(bounds), transitions))
     for cut, uncut in zip(*whole, strict=True):
         assert np.allclose(cut, uncut, atol=1e-9)
+
+
+@pytest.mark.parametrize(
+    "page,blocks",
+    [
+        ('<article><p>a <span class="comment">b</span></p><section class="related-work">c</section></article>', ["a b", "c"]),
+        ('<article><p data-class="ad">a</p><p title="x class=ad">b</p><p class="ad">c</p><div id="site-footer">d</div></article>', ["a", "b"]),
+        ('<article><ul><li class="share">x<li>y</ul><p>rest</article>', ["y", "rest"]),
+        ('<article><ul><li>y<li class="share">x<ul><li>z</li></ul></ul><p>rest</article>', ["y", "rest"]),
+        ('<body><form action="x"><label>a</label><p>b<button>Send</button></form></body>', ["a", "b"]),
+        ('<p>text</p><form><p>b</form>', ["text"]),
+        ('<form><nav>n</nav><article>a<form>f</form>b</article></form>', ["a", "b"]),
+        ('<article><p class="ad">x<p>y <b>z</b><div class="cookie-notice"><p>c</p></div>end</article>', ["y z", "end"]),
+    ],
+)
+def test_only_other_parts_of_a_page_go(page, blocks):
+    """Pages made up for the test."""
+    assert html_text.page_blocks(page)[1] == blocks
+
+
+@pytest.mark.parametrize("part", ['<a "', "<a '", "<script ", "<!", "</", "<!-- ", "<a b=", "<style>"])
+def test_broken_pages_take_linear_time(part):
+    start = time.perf_counter()
+    html_text.page_blocks(part * 100_000)
+    assert time.perf_counter() - start < 5
