@@ -149,18 +149,17 @@ def _long_lists(rows: np.ndarray, values: np.ndarray, count: int) -> pa.ListArra
 
 
 def _sets_column(words_each: int, threshold: Threshold):
-    """Digest and features of each text's set, and its signatures."""
-    lists = pa.struct([(n, pa.list_(pa.int64())) for n in ("shingles", "signatures")])
-    kind = pa.struct([*((n, pa.int64()) for n in DIGEST), *lists])
+    """The set of each text, and its signatures."""
+    kind = pa.struct([(n, pa.list_(pa.int64())) for n in ("shingles", "signatures")])
 
-    @F.arrow_udf("struct<n_shingles:bigint,digest_a:bigint,digest_b:bigint,shingles:array<bigint>,signatures:array<bigint>>")
+    @F.arrow_udf("struct<shingles:array<bigint>,signatures:array<bigint>>")
     def sets(column: pa.Array) -> pa.Array:
         parts = []
         for texts in text_slices(column):
             features, limits = shingle_sets(texts, words_each)
             own = pa.ListArray.from_arrays(limits.astype(np.int32), features.view(np.int64))
             signed = _long_lists(*signatures(features, limits, threshold), texts.rows)
-            parts.append(pa.StructArray.from_arrays([*set_digests(features, limits), own, signed], fields=list(kind)))
+            parts.append(pa.StructArray.from_arrays([own, signed], fields=list(kind)))
         return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
     return sets
@@ -251,35 +250,34 @@ def jaccard_join(documents: DataFrame, words_each: int = 5, part: int = 8, whole
     Rows without an id are left out; rows that repeat an id each give a row, by their own text.
     """
     threshold = Threshold(part, whole)
-    texts = documents.where("doc_id is not null").select("doc_id", "text")
-    summaries = texts.select("doc_id", _summary_column(words_each, threshold)("text").alias("s")).select("doc_id", "s.*")
+    texts = documents.where("doc_id is not null").select("doc_id", "text", F.xxhash64("text").alias("mark"))
+    summaries = texts.select("doc_id", "mark", _summary_column(words_each, threshold)("text").alias("s")).select("doc_id", "mark", "s.*")
     summaries = saved(summaries, "set_summaries")
     classes = saved(
-        summaries.where("n_shingles > 0").groupBy(*DIGEST).agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies")),
+        summaries.where("n_shingles > 0").groupBy(*DIGEST).agg(F.min(F.struct("doc_id", "mark")).alias("first"), F.count("*").alias("copies")),
         "set_classes",
     )
 
     # Features of one set only cannot be common ones. Too many of them, even among the counted
     # share, rule out any link; a hash that two features share only keeps a set in the search.
-    # An id can have several texts, so a set goes by its digest and not by its smallest doc_id.
-    distinct = summaries.join(classes.withColumnRenamed("set_id", "doc_id"), [*DIGEST, "doc_id"]).dropDuplicates(DIGEST)
+    # An id can have several texts, so a set goes by its digest, and its text by id and hash.
+    firsts = classes.select("first.*", F.col("digest_a").alias("name"), "copies")
+    distinct = summaries.join(firsts, ["doc_id", "mark"]).dropDuplicates(["doc_id", "mark"])
     lonely = (
-        distinct.select("digest_a", F.explode("probes").alias("probe"))
+        distinct.select("name", F.explode("probes").alias("probe"))
         .groupBy("probe")
-        .agg(F.min("digest_a").alias("digest_a"), F.max("digest_a").alias("last"))
-        .where("digest_a = last")
-        .groupBy("digest_a")
+        .agg(F.min("name").alias("name"), F.max("name").alias("last"))
+        .where("name = last")
+        .groupBy("name")
         .agg(F.count("*").alias("lonely"))
     )
     allowed = F.col("n_shingles") * (whole - part) >= F.coalesce("lonely", F.lit(0)) * whole
-    able = saved(distinct.join(lonely, "digest_a", "left").where(allowed).select(*DIGEST, "doc_id", "copies"), "able_sets")
+    able = distinct.join(lonely, "name", "left").where(allowed).select("doc_id", "mark", "name", "copies")
     signed = (
-        texts.join(able.select("doc_id").distinct(), "doc_id")
-        .select(F.col("doc_id").alias("set_id"), _sets_column(words_each, threshold)("text").alias("s"))
-        .select("set_id", "s.*")
-        .join(able.withColumnRenamed("doc_id", "set_id"), [*DIGEST, "set_id"])
-        .dropDuplicates(DIGEST)
-        .select(F.col("digest_a").alias("name"), "set_id", "copies", "shingles", "signatures")
+        texts.join(able, ["doc_id", "mark"])
+        .dropDuplicates(["doc_id", "mark"])
+        .select("name", F.col("doc_id").alias("set_id"), "copies", _sets_column(words_each, threshold)("text").alias("s"))
+        .select("name", "set_id", "copies", "s.*")
     )
     signed = saved(signed, "candidate_sets")
     keys = signed.select(F.col("name").alias("a"), F.explode("signatures").alias("signature"))
@@ -312,7 +310,8 @@ def jaccard_join(documents: DataFrame, words_each: int = 5, part: int = 8, whole
     roots = components(found.select(F.col("set_id").alias("a"), F.col("root").alias("b")))
     others = found.groupBy(F.col("name").alias("digest_a")).agg(F.sum("others").alias("others"))
     classes = (
-        classes.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+        classes.withColumn("set_id", F.col("first.doc_id"))
+        .join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
         .join(others, "digest_a", "left")
         .select(
             *DIGEST,

@@ -214,7 +214,9 @@ def fit_tagger(texts: list[str | None], toxic: list[int], marks: np.ndarray, ste
     seen_words = np.bincount(codes.ravel(), minlength=len(marks) + 1)[:-1] + 1.0
     truth = np.zeros((2, 2))
     for step in range(steps):
-        odds = bias + weights[codes].sum(0)
+        odds = np.full(codes.shape[1], bias)
+        for c in codes:
+            odds += weights[c]
         marginal, pairs, after = _forward_backward(odds, *pieces, transitions)
         if not step:
             np.add.at(truth, (tags[after - 1].astype(int), tags[after].astype(int)), 1)
