@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adcredit.llm.batches import LOWER, Words, byte_table, mix, text_slices
+from adcredit.llm.bitmaps import bitmap, holds
 from adcredit.llm.storage import saved
 
 SLOT_BITS = 26
@@ -67,7 +68,7 @@ class LanguageWords(Words):
         """
         keys, able, found = self.keys, np.ones(len(self.keys), bool), []
         for known in filters:
-            able = able & ((known[(keys & _SLOTS) >> np.uint64(3)] >> (keys & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
+            able = able & holds(known, (keys & _SLOTS).view(np.int64))
             found.append((keys, able))
             longer, after = np.zeros_like(able), self.keys[len(found) :]
             longer[:-1] = able[:-1] & able[1:] & (self.joined[:-1] if len(found) == 1 else True)
@@ -120,14 +121,7 @@ def _filter(texts: DataFrame, shorter: list[np.ndarray], least: int) -> np.ndarr
         yield pa.RecordBatch.from_pydict({"slot": slots, "places": numbers})
 
     frequent = texts.mapInArrow(count, "slot long, places long").groupBy("slot").agg(F.sum("places").alias("places")).where(F.col("places") >= least)
-    number = F.col("slot") + 1
-    parts = frequent.groupBy(F.bitmap_bucket_number(number).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits")
-    )
-    table = np.zeros(1 << (SLOT_BITS - 3), np.uint8)
-    for part, bits in parts.collect():  # at most 2048 rows of 4 KB
-        table[(part - 1) * 4096 : part * 4096] = np.frombuffer(bits, np.uint8)
-    return table
+    return bitmap(frequent, "slot", SLOT_BITS)
 
 
 def _word_texts(words: LanguageWords, at: np.ndarray) -> pa.Array:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adcredit.llm.batches import mix, text_slices
+from adcredit.llm.bitmaps import bitmap, holds
 from adcredit.llm.components import components
 from adcredit.llm.jaccard_join import DIGEST, set_digests, shingle_sets
 from adcredit.llm.storage import saved
@@ -31,6 +32,8 @@ BASE, RATE, TOP_LEVEL = 1.001, 20.0, (1 << 16) - 1
 """Levels grow by a factor of `BASE`; with this rate 16 bits hold sets of any size."""
 BLOCK_SETS, BLOCK_FEATURES = 1024, 1_000_000
 """Expected most sets, and features in them, of one block."""
+ID_BITS = 26
+"""Size of the bitmap of document ids, as a power of two."""
 DEVIATIONS = 6
 """A pair is confirmed unless its estimate is so many standard deviations below the threshold."""
 
@@ -245,9 +248,12 @@ def near_duplicates(documents: DataFrame, words_each: int = 5, part: int = 85, w
     )
     buckets = saved(buckets, "sketch_buckets")
     members = saved(keys.join(buckets.select("bucket", "leader", "parts"), "bucket").join(classes.drop("node"), DIGEST), "bucket_members")
-    found = members.select("node").distinct().withColumnRenamed("node", "doc_id")
+    # A bitmap of their ids finds the texts of these sets (and a few others) without a shuffle of all texts.
+    slot = lambda name: F.pmod(F.xxhash64(name), F.lit(1 << ID_BITS))
+    shared = texts.sparkSession.sparkContext.broadcast(bitmap(members.select(slot("node").alias("slot")), "slot", ID_BITS))
+    wanted = F.arrow_udf(lambda slots: pa.array(holds(shared.value, slots.to_numpy())), "boolean")
     sets = saved(
-        texts.join(found, "doc_id", "left_semi").select(_sets_column(words_each)("text").alias("s")).select("s.*").dropDuplicates(DIGEST),
+        texts.where(wanted(slot("doc_id"))).select(_sets_column(words_each)("text").alias("s")).select("s.*").dropDuplicates(DIGEST),
         "candidate_sets",
     )
 
