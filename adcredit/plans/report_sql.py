@@ -1027,3 +1027,55 @@ SELECT c.*, {_pct("leads_count", "total")} AS lead_share
 FROM counted c JOIN totals t ON t.utm_source IS NOT DISTINCT FROM c.utm_source
     AND t.utm_medium IS NOT DISTINCT FROM c.utm_medium AND t.utm_campaign IS NOT DISTINCT FROM c.utm_campaign
 """
+
+CONVERSION_PATHS_SQL = """
+WITH buyers AS (
+    SELECT visitor_id, min(created_at) AS first_sale, sum(amount) AS revenue
+    FROM (SELECT DISTINCT * FROM leads) WHERE status_id = 142 AND visitor_id IS NOT NULL GROUP BY visitor_id
+),
+visits AS (
+    SELECT visitor_id, first_sale, revenue, visit_date, source, medium, coalesce(source, '(none)') || '/' || medium AS step,
+           lag(step) OVER (PARTITION BY visitor_id ORDER BY visit_date, source NULLS LAST, medium) AS before
+    FROM sessions JOIN buyers USING (visitor_id) WHERE medium <> 'organic' AND visit_date <= first_sale
+),
+paths AS (
+    SELECT visitor_id, revenue, date_diff('microsecond', min(visit_date), first_sale) / 86400000000 AS days,
+           string_agg(step, ' > ' ORDER BY visit_date, source NULLS LAST, medium) FILTER (WHERE before IS DISTINCT FROM step) AS path
+    FROM visits GROUP BY visitor_id, revenue, first_sale
+)
+SELECT path, count(*) AS buyers, CAST(sum(revenue) AS BIGINT) AS revenue, avg(days) AS mean_days FROM paths GROUP BY path ORDER BY buyers DESC
+"""
+
+LANDING_PAGE_PERFORMANCE_SQL = f"""
+WITH visits AS (SELECT visitor_id, visit_date, regexp_extract(landing_page, '^[^?&#]*') AS page FROM sessions),
+landed AS (SELECT visitor_id, visit_date, min(page) AS page FROM visits WHERE visitor_id IS NOT NULL GROUP BY visitor_id, visit_date),
+credited AS (
+    SELECT v.page, count(DISTINCT lead_id) AS leads, count(DISTINCT CASE WHEN status_id = 142 THEN lead_id END) AS purchases,
+           CAST(sum(amount) AS BIGINT) AS revenue
+    FROM leads l ASOF JOIN landed v ON l.visitor_id = v.visitor_id AND l.created_at >= v.visit_date GROUP BY v.page
+),
+visited AS (SELECT page, count(visitor_id) AS visits, count(DISTINCT visitor_id) AS visitors_count FROM visits GROUP BY page)
+SELECT page, visits, visitors_count, coalesce(leads, 0) AS leads_count, coalesce(purchases, 0) AS purchases_count, revenue,
+       {_pct("coalesce(leads, 0)", "visitors_count")} AS cr_visitor_to_lead
+FROM visited LEFT JOIN credited USING (page)
+"""
+
+CONVERSION_UPLOAD_SQL = f"""
+WITH history AS ({LEAD_HISTORY_SQL}),
+versions AS (SELECT *, coalesce(status_id = 142, false) AND NOT is_deleted AS is_sale FROM history),
+sales AS (
+    SELECT lead_id, any_value(visitor_id) AS visitor_id, min(valid_from) FILTER (WHERE version = 0) AS created_at,
+           arg_min(valid_from, version) FILTER (WHERE is_sale) AS sold_at, max(version) FILTER (WHERE is_sale) AS last_sale,
+           max(version) > last_sale AS is_withdrawn
+    FROM versions GROUP BY lead_id HAVING bool_or(is_sale)
+),
+clicks AS (
+    SELECT s.lead_id, s.visitor_id, s.created_at, v.visit_date AS click_time, v.source AS utm_source, v.medium AS utm_medium,
+           v.campaign AS utm_campaign, v.content AS utm_content, s.sold_at, s.last_sale, s.is_withdrawn
+    FROM sales s JOIN sessions v ON v.visitor_id = s.visitor_id AND v.medium <> 'organic'
+        AND v.visit_date BETWEEN s.created_at - INTERVAL 30 DAY AND s.created_at
+    QUALIFY row_number() OVER (PARTITION BY s.lead_id ORDER BY v.visit_date DESC, v.source NULLS LAST, v.medium, v.campaign NULLS LAST, v.content NULLS LAST) = 1
+)
+SELECT c.lead_id, c.visitor_id, created_at, click_time, utm_source, utm_medium, utm_campaign, utm_content, sold_at, amount, is_withdrawn
+FROM clicks c JOIN history h ON h.lead_id = c.lead_id AND h.version = c.last_sale
+"""

@@ -14,7 +14,9 @@ from adcredit.operators import (
     channel_chain,
     closing_reasons,
     cohorts,
+    conversion_paths as paths,
     funnels,
+    landing_pages,
     lead_changes,
     lead_timing,
     multi_touch,
@@ -378,6 +380,18 @@ def campaign_closing_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return closing_reasons.campaign_closing_reasons(i.sessions, i.leads)
 
 
+def conversion_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sequences of paid channels that lead to a first purchase, and what they bring."""
+    i = Inputs(spark, tables_dir)
+    return paths.conversion_paths(i.sessions, i.leads)
+
+
+def landing_page_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits, leads and sales per landing page."""
+    i = Inputs(spark, tables_dir)
+    return landing_pages.landing_page_performance(i.sessions, i.leads)
+
+
 # ---- sketches --------------------------------------------------------------
 
 
