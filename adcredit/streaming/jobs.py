@@ -32,6 +32,7 @@ from adcredit.streaming.tables import (
     overwrite_partitions,
     read_history,
     write_batch,
+    write_batch_once,
 )
 
 # Batches between snapshots of a job's stored history.
@@ -368,6 +369,11 @@ LEAD_STATE_DDL = (
     "closing_reason string, status_id bigint, bucket int"
 )
 
+CAMPAIGN_PERFORMANCE_DDL = (
+    "visit_date date, utm_source string, utm_medium string, utm_campaign string, visitors_count bigint, "
+    "total_cost string, leads_count bigint, purchases_count bigint, revenue bigint"
+)
+
 SPEND_STATE_DDL = "feed string, " + ", ".join(
     f"{f.name} {f.dataType.simpleString()}" for f in schemas.AD_SPEND.fields
 )
@@ -393,8 +399,10 @@ def maintain_campaign_performance(
     Attribution is a per-visitor result, so it is kept by visitor bucket: a
     batch rebuilds the attribution rows of the buckets its visitors fall in,
     from the stored sessions and leads of those buckets only. A later paid
-    visit thereby moves the visitor's credit. The report, a small aggregate,
-    is then rebuilt from the attribution state and the stored spend.
+    visit thereby moves the visitor's credit. Days on which attribution rows
+    came, went or changed, or for which spend landed, then get new report
+    rows from the attribution state and the stored spend of those days; the
+    report's other days are left as they are.
 
     Snapshots keep only sessions and leads that can still be credited: a
     visitor's latest paid time never moves back, so sessions and leads
@@ -403,6 +411,7 @@ def maintain_campaign_performance(
     sessions_root = os.path.join(state_dir, "sessions")
     leads_root = os.path.join(state_dir, "leads")
     spend_root = os.path.join(state_dir, "spend")
+    days_root = os.path.join(state_dir, "changed_days")
     attribution_path = os.path.join(state_dir, "attribution")
     report_path = os.path.join(state_dir, "campaign_performance")
 
@@ -445,17 +454,21 @@ def maintain_campaign_performance(
         lds = read_history(spark, leads_root, LEAD_STATE_DDL, batch_id)
         sess = only_touched(sess, "bucket", touched).drop("batch_id")
         lds = only_touched(lds, "bucket", touched).drop("batch_id")
-        rows = attribution.weighted_attribution(sess, lds).withColumn("bucket", bucket_of("visitor_id", buckets))
-        overwrite_partitions(rows, attribution_path, ["bucket"], touched)
-
-        state = live_rows(spark, attribution_path, ATTRIBUTION_STATE_DDL).drop("bucket")
-        ads = read_history(spark, spend_root, SPEND_STATE_DDL, batch_id)
-        feeds = {label: ads.where(F.col("feed") == label).drop("feed", "batch_id") for label in schemas.AD_FEEDS}
+        rows = attribution.weighted_attribution(sess, lds).withColumn("bucket", bucket_of("visitor_id", buckets)).persist()
+        before = only_touched(live_rows(spark, attribution_path, ATTRIBUTION_STATE_DDL), "bucket", touched)
+        spend_days = new_spend.select(day("campaign_date").alias("visit_date"))
+        days = write_batch_once(_changed_days(before, rows).unionByName(spend_days).distinct(), days_root, batch_id)
+        overwrite_partitions(rows, attribution_path, ["bucket"], touched, ["visit_date"])
+
+        state = only_touched(live_rows(spark, attribution_path, ATTRIBUTION_STATE_DDL), "visit_date", days).drop("bucket")
+        ads = read_history(spark, spend_root, SPEND_STATE_DDL, batch_id).withColumn("visit_date", day("campaign_date"))
+        ads = only_touched(ads, "visit_date", days).drop("visit_date", "batch_id")
+        feeds = {label: ads.where(F.col("feed") == label).drop("feed") for label in schemas.AD_FEEDS}
         report = performance.as_report(
             performance.numeric_campaign_performance(state, spend.campaign_day_spend(feeds))
         )
-        # Each batch writes a complete new version; readers take the latest.
-        report.write.mode("overwrite").parquet(os.path.join(report_path, f"batch_id={int(batch_id)}"))
+        overwrite_partitions(report, report_path, ["visit_date"], days)
+        rows.unpersist()
         if _snapshot_due(batch_id, compact_every):
             last = attribution.last_paid_visit(
                 read_history(spark, sessions_root, SESSION_STATE_DDL, batch_id).drop("batch_id")
@@ -471,6 +484,13 @@ def maintain_campaign_performance(
     return report_path
 
 
+def _changed_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Days on which the two tables differ in any row, or in how often they have it."""
+    columns = after.columns
+    either = before.select(*columns, F.lit(-1).alias("n")).unionByName(after.select(*columns, F.lit(1).alias("n")))
+    return either.groupBy(*columns).agg(F.sum("n").alias("n")).where("n != 0").select("visit_date").distinct()
+
+
 def _spend_per_day(rows: DataFrame) -> DataFrame:
     """Spend rows summed per feed, day (as midnight), campaign key and creative; same columns."""
     return (
@@ -496,11 +516,9 @@ def _still_creditable(rows: DataFrame, last_visits: DataFrame, time_col: str) ->
 
 
 def read_campaign_performance(spark: SparkSession, report_path: str) -> DataFrame:
-    """The latest complete version of the report, sorted."""
-    versions = spark.read.parquet(report_path)
-    latest = versions.agg(F.max("batch_id").alias("batch_id"))
-    current = versions.join(latest, "batch_id", "left_semi").drop("batch_id")
-    return current.orderBy(*performance.performance_order())
+    """The current report, sorted."""
+    report = live_rows(spark, report_path, CAMPAIGN_PERFORMANCE_DDL).select(*[c.split()[0] for c in CAMPAIGN_PERFORMANCE_DDL.split(", ")])
+    return report.orderBy(*performance.performance_order())
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -27,6 +27,17 @@ from pyspark.sql.utils import AnalysisException
 BATCH_COLUMN = "batch_id"
 
 
+def read_or_empty(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
+    """The table at `path`, or no rows where nothing has been written yet; any other error is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        # A table of which only empty results were written has a folder, but no files.
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return spark.createDataFrame([], schema_ddl)
+        raise
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one batch's rows to `root/batch_id=<id>`, replacing an earlier attempt."""
     writer = df.write.mode("overwrite")
@@ -37,15 +48,25 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
 
 def read_batches(spark: SparkSession, root: str, schema_ddl: str, upto: int | None = None) -> DataFrame:
     """All rows written by `write_batch` under `root` (empty if none), optionally up to a batch id."""
-    try:
-        df = spark.read.parquet(root)
-    except AnalysisException:
-        return spark.createDataFrame([], schema_ddl + f", {BATCH_COLUMN} bigint")
+    df = read_or_empty(spark, root, schema_ddl + f", {BATCH_COLUMN} bigint")
     if upto is not None:
         df = df.where(F.col(BATCH_COLUMN) <= F.lit(int(upto)))
     return df
 
 
+def write_batch_once(df: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Write one batch's rows unless an earlier attempt has finished doing so; return what is stored.
+
+    For rows that compare a derived table with its next state: once the table has been
+    rewritten, a batch that runs again would find no difference.
+    """
+    path, done = (os.path.join(folder, f"{BATCH_COLUMN}={int(batch_id)}") for folder in (root, root + "_done"))
+    if read_or_empty(df.sparkSession, done, "done boolean").isEmpty():
+        df.write.mode("overwrite").parquet(path)
+        df.sparkSession.range(1).select(F.lit(True).alias("done")).write.mode("overwrite").parquet(done)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Snapshots of folded history live beside the per-batch folders; names that
 # start with "_" are skipped when Spark lists the batch folders.
 SNAPSHOTS = "_snapshots"
@@ -58,7 +79,7 @@ def _snapshot_path(root: str, batch_id: int) -> str:
 
 def latest_snapshot(spark: SparkSession, root: str, upto: int) -> int | None:
     """Batch id of the newest completed snapshot at or before `upto`, if any."""
-    done = read_table_or_empty(spark, os.path.join(root, SNAPSHOTS_DONE), f"done boolean, {BATCH_COLUMN} bigint")
+    done = read_or_empty(spark, os.path.join(root, SNAPSHOTS_DONE), f"done boolean, {BATCH_COLUMN} bigint")
     return done.where(F.col(BATCH_COLUMN) <= F.lit(int(upto))).agg(F.max(BATCH_COLUMN)).first()[0]
 
 
@@ -121,13 +142,15 @@ def only_touched(rows: DataFrame, column: str, touched: DataFrame) -> DataFrame:
 LIVE_COLUMN = "_live"
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], touched: DataFrame) -> None:
+def overwrite_partitions(
+    df: DataFrame, path: str, partition_by: list[str], touched: DataFrame, sort_by: list[str] | None = None
+) -> None:
     """Replace the partitions of `path` listed in `touched` with the rows of `df`.
 
     Each touched partition also gets one placeholder row (`_live` false), so
     a partition whose rows all went away is still replaced, and emptied,
     rather than left as it was. Readers keep rows with `_live` true
-    (`live_rows`).
+    (`live_rows`). Files sorted by `sort_by` let readers skip parts by those columns.
     """
     placeholders = touched.select(*partition_by).distinct()
     for f in df.schema.fields:
@@ -136,6 +159,8 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], touc
     rows = df.withColumn(LIVE_COLUMN, F.lit(True)).unionByName(
         placeholders.select(*df.columns).withColumn(LIVE_COLUMN, F.lit(False))
     )
+    if sort_by:
+        rows = rows.sortWithinPartitions(*partition_by, *sort_by)
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -146,20 +171,10 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], touc
 
 def live_rows(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
     """Rows of a table written by `overwrite_partitions`, placeholders removed."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema_ddl)
+    df = read_or_empty(spark, path, schema_ddl + f", {LIVE_COLUMN} boolean")
     return df.where(F.col(LIVE_COLUMN)).drop(LIVE_COLUMN)
 
 
-def read_table_or_empty(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema_ddl)
-
-
 def bucket_of(col: str, buckets: int):
     """Stable bucket number of a key, for partitioning state by key."""
     return F.pmod(F.xxhash64(F.col(col)), F.lit(int(buckets))).cast("int")
