@@ -1079,3 +1079,34 @@ clicks AS (
 SELECT c.lead_id, c.visitor_id, created_at, click_time, utm_source, utm_medium, utm_campaign, utm_content, sold_at, amount, is_withdrawn
 FROM clicks c JOIN history h ON h.lead_id = c.lead_id AND h.version = c.last_sale
 """
+
+REPORT_RESTATEMENTS_SQL = """
+WITH days AS (SELECT CAST(loaded_at AS DATE) AS as_of_day FROM sessions UNION SELECT CAST(created_at AS DATE) FROM leads),
+winning AS (
+    SELECT as_of_day, visitor_id, max(visit_date) AS won_at FROM days JOIN sessions ON CAST(loaded_at AS DATE) <= as_of_day
+    WHERE medium <> 'organic' AND visitor_id IS NOT NULL GROUP BY as_of_day, visitor_id
+),
+credited AS (
+    SELECT as_of_day, CAST(won_at AS DATE) AS visit_date, source AS utm_source, medium AS utm_medium, campaign AS utm_campaign,
+           w.visitor_id, lead_id, status_id, amount
+    FROM winning w JOIN sessions s ON s.visitor_id = w.visitor_id AND s.visit_date = won_at AND CAST(loaded_at AS DATE) <= as_of_day
+    LEFT JOIN leads l ON l.visitor_id = w.visitor_id AND created_at >= won_at AND CAST(created_at AS DATE) <= as_of_day
+),
+figures AS (
+    SELECT as_of_day, visit_date, utm_source, utm_medium, utm_campaign, count(DISTINCT visitor_id) AS visitors_count,
+           count(DISTINCT lead_id) AS leads_count, count(DISTINCT CASE WHEN status_id = 142 THEN lead_id END) AS purchases_count,
+           CAST(sum(amount) AS BIGINT) AS revenue
+    FROM credited GROUP BY ALL
+),
+every_day AS (
+    SELECT d.as_of_day, g.*, coalesce(visitors_count, 0) AS visitors_count, coalesce(leads_count, 0) AS leads_count,
+           coalesce(purchases_count, 0) AS purchases_count, revenue
+    FROM (SELECT DISTINCT visit_date, utm_source, utm_medium, utm_campaign FROM figures) g CROSS JOIN days d
+    LEFT JOIN figures f ON f.as_of_day = d.as_of_day AND f.visit_date = g.visit_date AND f.utm_source IS NOT DISTINCT FROM g.utm_source
+        AND f.utm_medium IS NOT DISTINCT FROM g.utm_medium AND f.utm_campaign IS NOT DISTINCT FROM g.utm_campaign
+)
+SELECT * FROM every_day
+WINDOW days_of_group AS (PARTITION BY visit_date, utm_source, utm_medium, utm_campaign ORDER BY as_of_day)
+QUALIFY visitors_count <> lag(visitors_count, 1, 0) OVER days_of_group OR leads_count <> lag(leads_count, 1, 0) OVER days_of_group
+    OR purchases_count <> lag(purchases_count, 1, 0) OVER days_of_group OR revenue IS DISTINCT FROM lag(revenue) OVER days_of_group
+"""

@@ -21,6 +21,7 @@ from adcredit.operators import (
     lead_timing,
     multi_touch,
     performance,
+    restatements,
     spend,
     summary,
     traffic,
@@ -392,6 +393,12 @@ def landing_page_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing_pages.landing_page_performance(i.sessions, i.leads)
 
 
+def report_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each campaign's figures changed after their click day."""
+    i = Inputs(spark, tables_dir)
+    return restatements.report_restatements(i.sessions, i.leads)
+
+
 # ---- sketches --------------------------------------------------------------
 
 
