@@ -24,10 +24,11 @@ Plan shape, chosen for very large and skewed inputs:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adcredit.functions.expressions import day, floor_div, is_paid, millis_text
+from adcredit.functions.expressions import day, is_paid, millis_text
+from adcredit.operators.latest_visit import latest_visit_before
 
 ATTRIBUTION_COLUMNS = [
     "visitor_id",
@@ -43,8 +44,6 @@ ATTRIBUTION_COLUMNS = [
 
 LEAD_FIELDS = ["lead_id", "created_at", "amount", "closing_reason", "status_id"]
 
-_CLICK_TYPE = "struct<click_time:timestamp_ntz,utm_source:string,utm_medium:string,utm_campaign:string>"
-
 
 def last_paid_visit(sessions: DataFrame) -> DataFrame:
     """Latest paid visit time per visitor: (visitor_id, last_visit).
@@ -339,129 +338,21 @@ def single_winner_attribution(sessions: DataFrame, leads: DataFrame) -> DataFram
     )
 
 
-def lead_asof_attribution(
-    sessions: DataFrame,
-    leads: DataFrame,
-    lookback_seconds: int = 30 * 24 * 3600,
-    bucket_seconds: int = 3600,
-) -> DataFrame:
+def lead_asof_attribution(sessions: DataFrame, leads: DataFrame, lookback_seconds: int = 30 * 24 * 3600) -> DataFrame:
     """Credit each lead to the visitor's latest paid visit at or before it, within a lookback.
 
     One output row per leads row with a non-null visitor_id (repeats kept):
     the lead's columns plus click_time, utm_source, utm_medium, utm_campaign
     of the chosen session (NULL if none). Ties at click_time go to the
     smallest (source, medium, campaign), NULLs last.
-
-    An as-of join without pairing every lead with every session: time is cut
-    into buckets of `bucket_seconds`.
-
-    * Inside the lead's own bucket, a window over the visitor's sessions and
-      leads of that bucket carries the latest session forward to each lead.
-    * From earlier buckets only each bucket's best session matters; a
-      one-row-per-bucket aggregate and a running minimum over the visitor's
-      buckets give the best session before the lead's bucket.
-
-    Window partitions hold one visitor's rows of one bucket, or one row per
-    active bucket, so a visitor with a large share of all rows is spread over
-    many tasks.
     """
-    bucket_micros = int(bucket_seconds) * 1_000_000
-    paid = sessions.where(F.col("visitor_id").isNotNull() & is_paid("medium")).select(
-        "visitor_id", "visit_date", "source", "medium", "campaign"
-    )
-    paid = paid.withColumn("_bucket", floor_div(_epoch_micros("visit_date"), bucket_micros))
-    lead_rows = leads.where(F.col("visitor_id").isNotNull()).select(
-        "lead_id", "visitor_id", "created_at", "amount", "status_id"
-    )
-    lead_rows = lead_rows.withColumn(
-        "_bucket", floor_div(_epoch_micros("created_at"), bucket_micros)
-    )
-
-    click = F.struct(
-        F.col("visit_date").alias("click_time"),
-        F.col("source").alias("utm_source"),
-        F.col("medium").alias("utm_medium"),
-        F.col("campaign").alias("utm_campaign"),
-    )
-
-    # In-bucket: sessions sort before a lead at the same instant; among sessions
-    # at one instant the preferred one sorts last, so it is the one carried.
-    session_part = paid.select(
-        "visitor_id",
-        "_bucket",
-        F.col("visit_date").alias("_t"),
-        F.lit(0).alias("_kind"),
-        "source",
-        "medium",
-        "campaign",
-        click.alias("_click"),
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in lead_rows.schema.fields if f.name not in ("visitor_id", "_bucket")],
-    )
-    lead_part = lead_rows.select(
-        "visitor_id",
-        "_bucket",
-        F.col("created_at").alias("_t"),
-        F.lit(1).alias("_kind"),
-        F.lit(None).cast("string").alias("source"),
-        F.lit(None).cast("string").alias("medium"),
-        F.lit(None).cast("string").alias("campaign"),
-        F.lit(None).cast(_CLICK_TYPE).alias("_click"),
-        "lead_id",
-        "created_at",
-        "amount",
-        "status_id",
-    )
-    w_in = (
-        Window.partitionBy("visitor_id", "_bucket")
-        .orderBy(
-            F.col("_t").asc(),
-            F.col("_kind").asc(),
-            F.col("source").desc_nulls_first(),
-            F.col("medium").desc_nulls_first(),
-            F.col("campaign").desc_nulls_first(),
-        )
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    in_bucket = (
-        session_part.unionByName(lead_part)
-        .withColumn("_in", F.last("_click", ignorenulls=True).over(w_in))
-        .where(F.col("_kind") == 1)
-        .select("lead_id", "visitor_id", "created_at", "amount", "status_id", "_bucket", "_in")
-    )
-
-    # Earlier buckets: best session per (visitor, bucket), then the best over
-    # all buckets before each bucket in which the visitor has a lead.
-    per_bucket = paid.groupBy("visitor_id", "_bucket").agg(
-        F.min(F.struct(_rank_key(-_epoch_micros("visit_date")).alias("k"), click.alias("c"))).alias("_best")
-    )
-    lead_buckets = (
-        lead_rows.select("visitor_id", "_bucket")
-        .distinct()
-        .withColumn("_best", F.lit(None).cast(per_bucket.schema["_best"].dataType))
-        .withColumn("_is_lead", F.lit(True))
-    )
-    w_prev = Window.partitionBy("visitor_id").orderBy("_bucket").rangeBetween(Window.unboundedPreceding, -1)
-    prev = (
-        per_bucket.withColumn("_is_lead", F.lit(False))
-        .unionByName(lead_buckets)
-        .withColumn("_prev", F.min("_best").over(w_prev))
-        .where(F.col("_is_lead"))
-        .select("visitor_id", "_bucket", "_prev")
-    )
-
-    joined = in_bucket.join(prev, ["visitor_id", "_bucket"], "left")
-    chosen = F.coalesce(F.col("_in"), F.col("_prev.c"))
-    in_window = _epoch_micros(chosen["click_time"]) >= _epoch_micros("created_at") - F.lit(int(lookback_seconds) * 1_000_000)
-    pick = F.when(chosen.isNotNull() & in_window, chosen)
-    return joined.select(
-        "lead_id",
-        "visitor_id",
-        "created_at",
-        "amount",
-        "status_id",
-        pick["click_time"].alias("click_time"),
-        pick["utm_source"].alias("utm_source"),
-        pick["utm_medium"].alias("utm_medium"),
-        pick["utm_campaign"].alias("utm_campaign"),
+    utm = {"utm_source": "source", "utm_medium": "medium", "utm_campaign": "campaign"}
+    nulls_last = [c for name, column in utm.items() for c in (F.col(column).isNull().alias(f"no_{name}"), F.col(column).alias(name))]
+    clicks = latest_visit_before(sessions.where(is_paid()), F.struct(*nulls_last), leads)
+    lookback = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(int(lookback_seconds)))
+    recent = clicks.where(F.col("click_time") >= F.col("created_at") - lookback)
+    return (
+        leads.where(F.col("visitor_id").isNotNull())
+        .join(recent, ["visitor_id", "created_at"], "left")
+        .select("lead_id", "visitor_id", "created_at", "amount", "status_id", "click_time", *[F.col(f"visit.{name}").alias(name) for name in utm])
     )
-

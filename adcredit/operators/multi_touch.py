@@ -424,7 +424,7 @@ def assisted_conversions(
     """
     _, touched = _lead_key_touches(sessions, leads, lookback_seconds, bucket_seconds)
     picks = (
-        lead_asof_attribution(sessions, leads, lookback_seconds, bucket_seconds)
+        lead_asof_attribution(sessions, leads, lookback_seconds)
         .groupBy(*LEAD)
         .agg(
             F.max(F.when(F.col("click_time").isNotNull(), F.struct(*KEY))).alias("_last"),
@@ -472,7 +472,7 @@ def _mirror(c: F.Column) -> F.Column:
     return F.timestamp_add("MICROSECOND", -F.timestamp_diff("MICROSECOND", center, c), center)
 
 
-def _window_instants(sessions: DataFrame, lead_rows: DataFrame, lookback_seconds: int, bucket_seconds: int) -> DataFrame:
+def _window_instants(sessions: DataFrame, lead_rows: DataFrame, lookback_seconds: int) -> DataFrame:
     """Per lead (LEAD), the first and last instants of paid visits in [t - lookback, t].
 
     The last instant is the as-of pick of `lead_asof_attribution`. The first
@@ -483,7 +483,7 @@ def _window_instants(sessions: DataFrame, lead_rows: DataFrame, lookback_seconds
     folded = lead_rows.select(
         *LEAD, F.lit(None).cast("bigint").alias("amount"), F.lit(None).cast("bigint").alias("status_id")
     )
-    last = lead_asof_attribution(sessions, folded, lookback_seconds, bucket_seconds).select(
+    last = lead_asof_attribution(sessions, folded, lookback_seconds).select(
         *LEAD, F.col("click_time").alias("last_t")
     )
     shift = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(int(lookback_seconds)))
@@ -491,7 +491,7 @@ def _window_instants(sessions: DataFrame, lead_rows: DataFrame, lookback_seconds
         "visitor_id", _mirror(F.col("visit_date")).alias("visit_date"), "source", "medium", "campaign"
     )
     mirrored_starts = folded.withColumn("created_at", _mirror(F.col("created_at") - shift))
-    first = lead_asof_attribution(mirrored_sessions, mirrored_starts, lookback_seconds, bucket_seconds).select(
+    first = lead_asof_attribution(mirrored_sessions, mirrored_starts, lookback_seconds).select(
         "lead_id",
         "visitor_id",
         (_mirror(F.col("created_at")) + shift).alias("created_at"),
@@ -519,7 +519,7 @@ def position_based_attribution(
     and last_touches (the key's visits at either instant) before share.
     """
     lead_rows, touched = _lead_key_touches(sessions, leads, lookback_seconds, bucket_seconds)
-    instants = _window_instants(sessions, lead_rows, lookback_seconds, bucket_seconds).where(
+    instants = _window_instants(sessions, lead_rows, lookback_seconds).where(
         F.col("last_t").isNotNull()
     )
     at_instant = (

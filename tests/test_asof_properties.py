@@ -72,5 +72,5 @@ def test_lead_asof_attribution_matches_brute_force(spark, lookback_seconds, sess
         [(v, t, "https://example.test/", src, med, camp, None, t) for v, t, src, med, camp in sessions], SESSIONS_DDL
     )
     lds = spark.createDataFrame([(i, v, t, a, None, st_) for i, v, t, a, st_ in leads], LEADS_DDL)
-    rows = attribution.lead_asof_attribution(s, lds, lookback_seconds=lookback_seconds, bucket_seconds=3600).collect()
+    rows = attribution.lead_asof_attribution(s, lds, lookback_seconds=lookback_seconds).collect()
     assert Counter(tuple(r) for r in rows) == brute_force(sessions, leads, dt.timedelta(seconds=lookback_seconds))
