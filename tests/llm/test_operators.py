@@ -162,6 +162,13 @@ def test_search_equals_brute_force(spark):
     assert [tuple(r) for r in found] == expected
 
 
+def test_search_sends_no_vectors_through_the_driver(spark):
+    vectors = spark.createDataFrame([(i, [i]) for i in range(200)], "vec_id long, weights array<bigint>")
+    found = vector_search.top_k(vectors.where("vec_id % 100 = 0"), vectors)
+    found.collect()
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_fingerprints_within_radius(spark):
     draw = np.random.default_rng(2)
     values = [int(v) for v in draw.integers(-(2**62), 2**62, 20)]
