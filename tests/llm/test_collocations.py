@@ -64,6 +64,17 @@ def test_several_tries_give_the_same(spark, monkeypatch):
     assert {tuple(r) for r in collocations.collocations(documents).collect()} == _expected(rows, 3, 10, 2000)
 
 
+def test_more_phrases_take_no_more_steps(spark, monkeypatch):
+    steps, saved = [], collocations.saved
+    monkeypatch.setattr(collocations, "saved", lambda table, name: steps.append(name) or saved(table, name))
+    documents = spark.createDataFrame(_rows(60), "lang string, text string")
+    collocations.collocations(documents)
+    once = list(steps)
+    monkeypatch.setattr(collocations, "TRIE_PHRASES", 40)
+    collocations.collocations(documents)
+    assert steps == once * 2
+
+
 def test_no_rows(spark):
     assert collocations.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
 
