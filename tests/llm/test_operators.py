@@ -149,6 +149,21 @@ def test_repeated_passages_of_short_lines_go_whole(spark):
     assert expected[:4] == [texts[0], *(f"own start {n}\nown end {n}" for n in range(1, 4))]
 
 
+def test_parities_split_clusters_but_no_links():
+    # Many sets share a passage, few of them are near copies of each other.
+    draw = np.random.default_rng(8)
+    passage, sets = draw.integers(1, 1 << 60, 30), []
+    for _ in range(60):
+        own = np.concatenate([passage, draw.integers(1, 1 << 60, 200)])
+        sets += [own, own[:-10], own[10:-20]]
+    features, limits = np.concatenate(sets).astype(np.uint64), np.concatenate([[0], np.cumsum([len(s) for s in sets])])
+    bits, names, sizes = jaccard_join.parities(features, limits), np.arange(180), np.diff(limits)
+    roots = jaccard_join.near_roots(names, sizes, bits, None, jaccard_join.Threshold(8, 10))
+    assert roots.tolist() == (names // 3 * 3).tolist()
+    chain = jaccard_join.near_roots(names, sizes, bits, names % 3 == 1, jaccard_join.Threshold(8, 10))
+    assert chain.tolist() == (names // 3 * 3).tolist()
+
+
 def test_search_equals_brute_force(spark):
     draw = np.random.default_rng(1)
     rows = [(i, draw.integers(-2, 3, 4).astype(float).tolist()) for i in range(250)]
