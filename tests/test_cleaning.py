@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from adcredit.operators import cleaning
 from adcredit.operators.lead_history import lead_history
@@ -94,3 +95,21 @@ def test_every_lead_is_credited_or_explained(spark, sf0001):
     leads = spark.read.parquet(os.path.join(sf0001, "leads.parquet")).select(credited.columns)
     assert _rows(credited.unionByName(explained).distinct()) == _rows(leads.distinct())
     assert not credited.intersect(explained).count()
+
+
+def test_visits_of_a_busy_visitor_are_cleaned_in_many_tasks(spark):
+    visits = spark.range(2000).selectExpr(
+        "'bot' visitor_id", "timestamp_ntz'2024-03-01 10:00:00' + make_dt_interval(0, 0, 0, id % 1000) visit_date", "'/' landing_page",
+        "'vk' source", "'cpc' medium", "'a' campaign", "'b' content", "timestamp_ntz'2024-03-02 10:00:00' loaded_at",
+    )
+    sizes = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in sizes}
+    try:
+        for name, value in sizes.items():
+            spark.conf.set(name, value)
+        _, automated = cleaning.clean_sessions(visits)
+        tasks = automated.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(r["count"] for r in tasks) == 1000 and max(r["count"] for r in tasks) < 500
