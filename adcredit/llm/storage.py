@@ -2,17 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from adcredit.session import saved
 
-from adcredit.session import run_dir
-
-
-def saved(table: DataFrame, name: str) -> DataFrame:
-    """`table` written as Parquet under the shared folder and read back.
-
-    This computes the table once and cuts its lineage: when an executor is
-    lost, later steps read the files again instead of repeating earlier ones.
-    """
-    path = run_dir(table.sparkSession, name)
-    table.write.option("compression", "zstd").parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+__all__ = ["saved"]

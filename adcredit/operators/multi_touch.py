@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from adcredit.functions.expressions import floor_div, int_div, is_paid, is_won, pct, ratio
 from adcredit.operators.attribution import lead_asof_attribution
+from adcredit.session import saved
 
 KEY = ["utm_source", "utm_medium", "utm_campaign"]
 LEAD = ["lead_id", "visitor_id", "created_at"]
@@ -41,6 +42,31 @@ def _micros(c: str) -> F.Column:
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(c))
 
 
+def _creditable_visits(sessions: DataFrame, leads: DataFrame, lookback_seconds: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(paid visits, leads, visitors): the visits that can lie in the window of a lead, and the leads with a visitor.
+
+    These are each visitor's visits from a lookback before their first lead up to their last one. In both
+    tables visitor_id is a short number; `visitors` has it as `number` beside the visitor_id that it stands for.
+    All are saved, as reports read them in many steps, each of which would otherwise shuffle the
+    whole visit history with its long ids.
+    """
+    lookback = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(int(lookback_seconds)))
+    reach = (
+        leads.where(F.col("visitor_id").isNotNull())
+        .groupBy("visitor_id")
+        .agg((F.min("created_at") - lookback).alias("_from"), F.max("created_at").alias("_to"))
+    )
+    visitors = saved(reach.withColumn("number", F.monotonically_increasing_id()), "lead_visitors")
+    visits = (
+        sessions.where(is_paid("medium"))
+        .join(visitors, "visitor_id")
+        .where("visit_date between _from and _to")
+        .select(F.col("number").alias("visitor_id"), "visit_date", "source", "medium", "campaign")
+    )
+    own = leads.join(visitors, "visitor_id").select("lead_id", F.col("number").alias("visitor_id"), "created_at", "amount", "status_id")
+    return saved(visits, "creditable_visits"), saved(own, "visitors_leads"), visitors.select("number", "visitor_id")
+
+
 def _lead_key_touches(
     sessions: DataFrame,
     leads: DataFrame,
@@ -422,6 +448,7 @@ def assisted_conversions(
     Both inputs to the final join hold one row per lead (the as-of pick) or
     per lead and key (the window counts), so no lead is paired with visits.
     """
+    sessions, leads, _ = _creditable_visits(sessions, leads, lookback_seconds)
     _, touched = _lead_key_touches(sessions, leads, lookback_seconds, bucket_seconds)
     picks = (
         lead_asof_attribution(sessions, leads, lookback_seconds)

@@ -17,6 +17,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from adcredit.operators import multi_touch
+from adcredit.plans import reports
 from tests.fixture_rows import LEADS_DDL, SESSIONS_DDL
 
 T0 = dt.datetime(2024, 3, 1, 0, 0, 0)
@@ -331,3 +332,9 @@ def test_position_based_shares_first_and_last(spark):
         s, lds, lookback_seconds=3 * 3600
     ).collect()}
     assert rows == {"first": pytest.approx(0.4), "mid": pytest.approx(0.2), "last": pytest.approx(0.4)}
+
+
+@pytest.mark.parametrize("report", ["assisted_conversions"])
+def test_steps_read_only_visits_that_can_be_credited(spark, sf0001, report):
+    files = getattr(reports, report)(spark, sf0001).inputFiles()
+    assert files and not [f for f in files if "sessions" in f]
