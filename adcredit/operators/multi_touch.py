@@ -545,6 +545,7 @@ def position_based_attribution(
     split the whole lead. Rows as `linear_attribution`, with first_touches
     and last_touches (the key's visits at either instant) before share.
     """
+    sessions, leads, visitors = _creditable_visits(sessions, leads, lookback_seconds)
     lead_rows, touched = _lead_key_touches(sessions, leads, lookback_seconds, bucket_seconds)
     instants = _window_instants(sessions, lead_rows, lookback_seconds).where(
         F.col("last_t").isNotNull()
@@ -621,6 +622,8 @@ def position_based_attribution(
         .withColumn("won_amount", F.max("won_amount").over(per_lead))
         .withColumn("_credited", F.max(~F.col("is_base")).over(per_lead))
         .where(~F.col("is_base") | ~F.col("_credited"))
+        .withColumnRenamed("visitor_id", "number")
+        .join(visitors, "number")
         .select(*LEAD, "won", "won_amount", *KEY, "touches", "first_touches", "last_touches", "share")
     )
 

@@ -1,8 +1,8 @@
 """Report jobs: each reads the raw tables from a folder and returns one report.
 
 Every function takes (spark, tables_dir) and returns a lazy DataFrame; the
-caller decides whether to show, save or count it. The report of
-assisted conversions first saves the visits it needs under the shared folder.
+caller decides whether to show, save or count it. The assisted and position-based
+reports first save the visits they need under the shared folder.
 """
 
 from __future__ import annotations
