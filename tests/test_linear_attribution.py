@@ -334,7 +334,7 @@ def test_position_based_shares_first_and_last(spark):
     assert rows == {"first": pytest.approx(0.4), "mid": pytest.approx(0.2), "last": pytest.approx(0.4)}
 
 
-@pytest.mark.parametrize("report", ["assisted_conversions", "position_based_attribution"])
+@pytest.mark.parametrize("report", ["assisted_conversions", "position_based_attribution", "position_based_campaign_credit"])
 def test_steps_read_only_visits_that_can_be_credited(spark, sf0001, report):
     files = getattr(reports, report)(spark, sf0001).inputFiles()
     assert files and not [f for f in files if "sessions" in f]
