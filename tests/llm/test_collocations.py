@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from adcredit.llm import collocations
 
@@ -75,6 +76,33 @@ def test_more_phrases_take_no_more_steps(spark, monkeypatch):
     assert steps == once * 2
 
 
+def test_filter_passes_on_packed_counts(monkeypatch):
+    """A task gives a row for each part of the table, however many phrases its made-up texts have."""
+    rows, least = [], 300
+
+    class Table:
+        def __init__(self, batches):
+            self.batches = batches
+
+        def mapInArrow(self, function, schema):
+            found = list(function(iter(self.batches)))
+            rows.append(sum(batch.num_rows for batch in found))
+            return Table(found)
+
+        def repartition(self, *_):
+            return self
+
+        def collect(self):
+            return [tuple(row.values()) for batch in self.batches for row in batch.to_pylist()]
+
+    monkeypatch.setattr(collocations, "SLOT_BITS", 18)
+    monkeypatch.setattr(collocations, "_SLOTS", np.uint64((1 << 18) - 1))
+    texts = [" ".join(f"w{i}" for i in range(2000)), "often " * 300, "rarely " * 299]
+    known = collocations._filter(Table([pa.RecordBatch.from_pydict({"lang": ["en"] * 3, "text": texts})]), [], least)
+    assert rows == [4, 4]
+    assert np.unpackbits(known).sum() == 1
+
+
 def test_no_rows(spark):
     assert collocations.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
 
