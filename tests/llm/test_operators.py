@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 import time
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -300,3 +302,16 @@ def test_broken_pages_take_linear_time(part):
     start = time.perf_counter()
     html_text.page_blocks(part * 100_000)
     assert time.perf_counter() - start < 5
+
+
+def test_comparing_blocks_takes_little_memory():
+    """Made-up sets of two features: what a comparison holds at once is a few tables of four bytes for each pair."""
+    count = 3000
+    sets = pd.DataFrame({"name": range(count), "set_id": range(count), "copies": 1, "side": [i % 2 for i in range(count)]})
+    sets["shingles"] = [np.array([i // 2, count]) for i in range(count)]
+    tracemalloc.start()
+    links = jaccard_join.links_of_blocks(sets, True, jaccard_join.Threshold(8, 10))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert links["root"].tolist() == [i - i % 2 for i in range(count)] and (links["others"] == 1).all()
+    assert peak < 4 * 4 * count**2
