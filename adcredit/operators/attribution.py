stream_campaign_performance: fold history before working out credit, with fewer jobs

Symptom: each micro-batch read the stored sessions up to five times when it also wrote a snapshot, and started dozens of small jobs that only looked for schemas, snapshots and changed buckets.
Evidence: event log of a run over sf0.1 on 6 local cores: 450 jobs, 456 stages, 4,401,958 rows read, 166 MB shuffled. On three executors the run over sf0.01 was stopped unfinished by its time limit after 346 s.
Fix: a due snapshot is written first, so credit is worked out from the shorter snapshot and from the same latest paid visits. Stored tables are read with their known schema, snapshots are found by folder name, and changed buckets and days are fetched once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3376 -> 4034 s, shuffle 16.77 -> 15.87 GB, spill 0.00 -> 0.00 GB, read 69.20 -> 36.30 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 369 -> 344 MB; at 6 GB of input CPU 10900 -> 11736 s, shuffle 99.31 -> 94.08 GB, spill 0.22 -> 0.21 GB, read 415.84 -> 215.51 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 688 -> 558 MB; with hot keys, at 1 GB of input CPU 3672 -> 3906 s, shuffle 15.04 -> 14.28 GB, spill 0.00 -> 0.00 GB, read 67.66 -> 34.66 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 470 -> 344 MB.

@@ -185,7 +185,9 @@ def first_paid_attribution(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     return _attribution_rows(first_winning_sessions(sessions), leads)
 
 
-def weighted_attribution(sessions: DataFrame, leads: DataFrame, with_content: bool = False) -> DataFrame:
+def weighted_attribution(
+    sessions: DataFrame, leads: DataFrame, with_content: bool = False, last_visits: DataFrame | None = None
+) -> DataFrame:
     """Attribution rows with identical winning sessions folded into a weight.
 
     Same rows as `last_paid_attribution`, except that exact copies of a
@@ -195,8 +197,9 @@ def weighted_attribution(sessions: DataFrame, leads: DataFrame, with_content: bo
     hashed on visitor_id and visit time), so it costs no extra shuffle and
     keeps copies from multiplying with the visitor's leads. With
     `with_content` the winning session's creative is kept as utm_content.
+    `last_visits` as in `winning_sessions`.
     """
-    winners = winning_sessions(sessions, with_content=with_content)
+    winners = winning_sessions(sessions, last_visits, with_content)
     winners = winners.groupBy(*winners.columns).agg(F.count(F.lit(1)).alias("weight"))
     return _attribution_rows(winners, leads)
 

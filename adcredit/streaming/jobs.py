@@ -31,6 +31,7 @@ from adcredit.streaming.tables import (
     only_touched,
     overwrite_partitions,
     read_history,
+    touched_values,
     write_batch,
     write_batch_once,
 )
@@ -445,20 +446,32 @@ def maintain_campaign_performance(
         write_batch(new_leads.withColumn("bucket", bucket_of("visitor_id", buckets)), leads_root, batch_id, ["bucket"])
         write_batch(new_spend, spend_root, batch_id)
 
-        touched = (
-            new_sessions.select(bucket_of("visitor_id", buckets).alias("bucket"))
-            .unionByName(new_leads.select(bucket_of("visitor_id", buckets).alias("bucket")))
-            .distinct()
-        )
+        visitors = batch.where("kind != 'a'").select(F.coalesce("s.visitor_id", "l.visitor_id").alias("visitor_id"))
+        touched = touched_values(visitors.select(bucket_of("visitor_id", buckets).alias("bucket")), "bucket")
+        last = None
+        if _snapshot_due(batch_id, compact_every):
+            # Taken before the attribution, which then reads the shorter snapshots and the same latest visits.
+            last = attribution.last_paid_visit(read_history(spark, sessions_root, SESSION_STATE_DDL, batch_id)).persist()
+            compact(spark, sessions_root, SESSION_STATE_DDL, batch_id,
+                    lambda h: _still_creditable(h, last, "visit_date"), ["bucket"])
+            compact(spark, leads_root, LEAD_STATE_DDL, batch_id,
+                    lambda h: _still_creditable(h, last, "created_at"), ["bucket"])
+            compact(spark, spend_root, SPEND_STATE_DDL, batch_id, _spend_per_day)
         sess = read_history(spark, sessions_root, SESSION_STATE_DDL, batch_id)
         lds = read_history(spark, leads_root, LEAD_STATE_DDL, batch_id)
         sess = only_touched(sess, "bucket", touched).drop("batch_id")
         lds = only_touched(lds, "bucket", touched).drop("batch_id")
-        rows = attribution.weighted_attribution(sess, lds).withColumn("bucket", bucket_of("visitor_id", buckets)).persist()
+        rows = attribution.weighted_attribution(sess, lds, last_visits=last)
+        rows = rows.withColumn("bucket", bucket_of("visitor_id", buckets)).persist()
         before = only_touched(live_rows(spark, attribution_path, ATTRIBUTION_STATE_DDL), "bucket", touched)
         spend_days = new_spend.select(day("campaign_date").alias("visit_date"))
-        days = write_batch_once(_changed_days(before, rows).unionByName(spend_days).distinct(), days_root, batch_id)
+        changed = write_batch_once(_changed_days(before, rows).unionByName(spend_days).distinct(), days_root, batch_id)
+        days = touched_values(changed, "visit_date")
         overwrite_partitions(rows, attribution_path, ["bucket"], touched, ["visit_date"])
+        rows.unpersist()
+        if last is not None:
+            last.unpersist()
+        batch.unpersist()
 
         state = only_touched(live_rows(spark, attribution_path, ATTRIBUTION_STATE_DDL), "visit_date", days).drop("bucket")
         ads = read_history(spark, spend_root, SPEND_STATE_DDL, batch_id).withColumn("visit_date", day("campaign_date"))
@@ -468,17 +481,6 @@ def maintain_campaign_performance(
             performance.numeric_campaign_performance(state, spend.campaign_day_spend(feeds))
         )
         overwrite_partitions(report, report_path, ["visit_date"], days)
-        rows.unpersist()
-        if _snapshot_due(batch_id, compact_every):
-            last = attribution.last_paid_visit(
-                read_history(spark, sessions_root, SESSION_STATE_DDL, batch_id).drop("batch_id")
-            )
-            compact(spark, sessions_root, SESSION_STATE_DDL, batch_id,
-                    lambda h: _still_creditable(h, last, "visit_date"), ["bucket"])
-            compact(spark, leads_root, LEAD_STATE_DDL, batch_id,
-                    lambda h: _still_creditable(h, last, "created_at"), ["bucket"])
-            compact(spark, spend_root, SPEND_STATE_DDL, batch_id, _spend_per_day)
-        batch.unpersist()
 
     run_until_caught_up(stream, handle, os.path.join(state_dir, "_checkpoint"), "campaign_performance")
     return report_path

@@ -28,12 +28,14 @@ BATCH_COLUMN = "batch_id"
 
 
 def read_or_empty(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
-    """The table at `path`, or no rows where nothing has been written yet; any other error is raised."""
+    """The table at `path`, or no rows where nothing has been written yet; any other error is raised.
+
+    The schema is given, so that no job has to look for it in the files.
+    """
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema_ddl).parquet(path)
     except AnalysisException as error:
-        # A table of which only empty results were written has a folder, but no files.
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        if error.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], schema_ddl)
         raise
 
@@ -61,7 +63,7 @@ def write_batch_once(df: DataFrame, root: str, batch_id: int) -> DataFrame:
     rewritten, a batch that runs again would find no difference.
     """
     path, done = (os.path.join(folder, f"{BATCH_COLUMN}={int(batch_id)}") for folder in (root, root + "_done"))
-    if read_or_empty(df.sparkSession, done, "done boolean").isEmpty():
+    if not read_or_empty(df.sparkSession, done, "done boolean").inputFiles():
         df.write.mode("overwrite").parquet(path)
         df.sparkSession.range(1).select(F.lit(True).alias("done")).write.mode("overwrite").parquet(done)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -78,9 +80,13 @@ def _snapshot_path(root: str, batch_id: int) -> str:
 
 
 def latest_snapshot(spark: SparkSession, root: str, upto: int) -> int | None:
-    """Batch id of the newest completed snapshot at or before `upto`, if any."""
+    """Batch id of the newest completed snapshot at or before `upto`, if any.
+
+    The ids are in the names of the markers' folders, so the markers are listed, not read.
+    """
     done = read_or_empty(spark, os.path.join(root, SNAPSHOTS_DONE), f"done boolean, {BATCH_COLUMN} bigint")
-    return done.where(F.col(BATCH_COLUMN) <= F.lit(int(upto))).agg(F.max(BATCH_COLUMN)).first()[0]
+    ids = [int(os.path.basename(os.path.dirname(file)).removeprefix(f"{BATCH_COLUMN}=")) for file in done.inputFiles()]
+    return max((i for i in ids if i <= int(upto)), default=None)
 
 
 def read_history(spark: SparkSession, root: str, schema_ddl: str, upto: int) -> DataFrame:
@@ -90,13 +96,15 @@ def read_history(spark: SparkSession, root: str, schema_ddl: str, upto: int) ->
     the work grows with the snapshot and the batches since, not with the
     whole history.
     """
-    recent = read_batches(spark, root, schema_ddl, upto)
     snap = latest_snapshot(spark, root, upto)
     if snap is None:
-        return recent
+        return read_batches(spark, root, schema_ddl, upto)
     # A completed snapshot that cannot be read must fail: an empty one would lose all history before it.
     base = spark.read.schema(schema_ddl).parquet(_snapshot_path(root, snap))
     base = base.withColumn(BATCH_COLUMN, F.lit(int(snap)))
+    if snap == int(upto):
+        return base
+    recent = read_batches(spark, root, schema_ddl, upto)
     return recent.where(F.col(BATCH_COLUMN) > F.lit(int(snap))).unionByName(base.select(*recent.columns))
 
 
@@ -128,13 +136,21 @@ def compact(
     )
 
 
-def only_touched(rows: DataFrame, column: str, touched: DataFrame) -> DataFrame:
+def touched_values(touched: DataFrame, column: str) -> list:
+    """The distinct values of `column`, at most one per bucket or day, fetched.
+
+    A batch that needs them more than once fetches them once and passes the list on.
+    """
+    return [row[0] for row in touched.select(column).distinct().collect()]
+
+
+def only_touched(rows: DataFrame, column: str, touched: DataFrame | list) -> DataFrame:
     """Rows whose `column` has one of the values in `touched` (NULL equals NULL).
 
-    The values, at most one per bucket or day, are fetched and put into the
-    filter, so that partitions without them are not read; a join would read all.
+    The values are put into the filter, so that partitions without them are
+    not read; a join would read all.
     """
-    values = [row[0] for row in touched.select(column).distinct().collect()]
+    values = touched if isinstance(touched, list) else touched_values(touched, column)
     wanted = F.col(column).isin([value for value in values if value is not None])
     return rows.where(wanted | F.col(column).isNull() if None in values else wanted)
 
@@ -143,16 +159,23 @@ LIVE_COLUMN = "_live"
 
 
 def overwrite_partitions(
-    df: DataFrame, path: str, partition_by: list[str], touched: DataFrame, sort_by: list[str] | None = None
+    df: DataFrame, path: str, partition_by: list[str], touched: DataFrame | list, sort_by: list[str] | None = None
 ) -> None:
     """Replace the partitions of `path` listed in `touched` with the rows of `df`.
 
+    `touched` is a table with the columns `partition_by`, or a list of values of its only column.
+
     Each touched partition also gets one placeholder row (`_live` false), so
     a partition whose rows all went away is still replaced, and emptied,
     rather than left as it was. Readers keep rows with `_live` true
     (`live_rows`). Files sorted by `sort_by` let readers skip parts by those columns.
     """
-    placeholders = touched.select(*partition_by).distinct()
+    if isinstance(touched, list):
+        (column,) = partition_by
+        ddl = f"{column} {df.schema[column].dataType.simpleString()}"
+        placeholders = df.sparkSession.createDataFrame([(value,) for value in touched], ddl).coalesce(1)
+    else:
+        placeholders = touched.select(*partition_by).distinct()
     for f in df.schema.fields:
         if f.name not in partition_by:
             placeholders = placeholders.withColumn(f.name, F.lit(None).cast(f.dataType))

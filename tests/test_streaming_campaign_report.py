@@ -76,3 +76,20 @@ def test_a_batch_that_stopped_before_its_report_is_made_up_for(spark, tmp_path,
         _maintain(spark, landings, str(tmp_path / "state"))
     monkeypatch.undo()
     assert _problem(spark, _maintain(spark, landings, str(tmp_path / "state"))) == ""
+
+
+def test_credit_is_worked_out_from_the_snapshot_of_the_batch(spark, tmp_path, landings, monkeypatch):
+    weighted, read = attribution.weighted_attribution, []
+
+    def watched(sessions, leads, **options):
+        read.append([file for table in (sessions, leads) for file in table.inputFiles()])
+        return weighted(sessions, leads, **options)
+
+    monkeypatch.setattr(attribution, "weighted_attribution", watched)
+    for wave in (FIRST, SECOND):
+        _land(spark, landings, wave)
+        report = _maintain(spark, landings, str(tmp_path / "state"))
+    without, with_snapshot = read
+    assert without and not any("/_snapshots/" in file for file in without)
+    assert with_snapshot and all("/_snapshots/batch_id=1/" in file for file in with_snapshot)
+    assert _problem(spark, report) == ""

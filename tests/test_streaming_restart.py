@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -51,6 +52,33 @@ def test_only_touched_partitions_are_read(spark, tmp_path):
     assert re.search(r"PartitionFilters: \[[^\]]*\(bucket#\d+ = 1\)", plan) and "Join" not in plan
 
 
+def test_history_is_found_without_a_job(spark, tmp_path):
+    root = str(tmp_path / "state")
+    for batch in (0, 1, 2):
+        _store(spark, root, batch, [("a", 1)])
+    for batch in (0, 1):
+        tables.compact(spark, root, SCHEMA, batch, lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")))
+    spark.sparkContext.setJobGroup("history", "look for stored batches")
+    found = {upto: tables.latest_snapshot(spark, root, upto) for upto in (0, 1, 2)}
+    recent, folded = (tables.read_history(spark, root, SCHEMA, upto) for upto in (2, 1))
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("history")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not list(jobs)
+    assert found == {0: 0, 1: 1, 2: 1}
+    assert recent.agg(F.sum("n")).first()[0] == 3
+    assert folded.drop(tables.BATCH_COLUMN).collect() == [("a", 2)]
+    assert tables.latest_snapshot(spark, str(tmp_path / "nothing"), 5) is None
+
+
+def test_listed_partitions_are_replaced(spark, tmp_path):
+    path = str(tmp_path / "table")
+    ddl = "k string, day date"
+    first, second = date(2024, 3, 1), date(2024, 3, 2)
+    for rows, touched in (([("a", first), ("b", second), ("c", None)], [first, second, None]), ([("d", first)], [first, None]), ([], [])):
+        tables.overwrite_partitions(spark.createDataFrame(rows, ddl), path, ["day"], touched)
+    assert sorted(tables.live_rows(spark, path, ddl).select("k", "day").collect()) == [("b", second), ("d", first)]
+
+
 def test_a_missing_snapshot_raises(spark, tmp_path):
     root = str(tmp_path / "state")
     _store(spark, root, 0, [("a", 1)])
