@@ -179,13 +179,15 @@ def maintain_last_paid_visit(
     def handle(batch: DataFrame, batch_id: int) -> None:
         partial = attribution.last_paid_visit(batch).withColumn("bucket", bucket_of("visitor_id", buckets)).persist()
         write_batch(partial, partial_root, batch_id, ["bucket"])
-        touched = partial.select("bucket").distinct()
-        history = read_history(spark, partial_root, LAST_PAID_VISIT_DDL, batch_id)
-        rows = _latest_per_visitor(only_touched(history, "bucket", touched))
-        overwrite_partitions(rows, output, ["bucket"], touched)
-        if _snapshot_due(batch_id, compact_every):
-            compact(spark, partial_root, LAST_PAID_VISIT_DDL, batch_id, _latest_per_visitor, ["bucket"])
+        touched = touched_values(partial, "bucket")
         partial.unpersist()
+        folded = _snapshot_due(batch_id, compact_every)
+        if folded:
+            compact(spark, partial_root, LAST_PAID_VISIT_DDL, batch_id, _latest_per_visitor, ["bucket"])
+        history = only_touched(read_history(spark, partial_root, LAST_PAID_VISIT_DDL, batch_id), "bucket", touched)
+        # The snapshot of this batch already has one row per visitor.
+        rows = history.drop("batch_id") if folded else _latest_per_visitor(history)
+        overwrite_partitions(rows, output, ["bucket"], touched)
 
     run_until_caught_up(
         read_landing(spark, landing, schemas.SESSIONS, max_files_per_trigger),
