@@ -120,14 +120,26 @@ def maintain_daily_visits(
         write_batch(
             batch.where(F.col("visitor_id").isNotNull()).distinct(), pairs_root, batch_id, ["visit_date"]
         )
-        touched = batch.select("visit_date").distinct()
+        touched = touched_values(batch, "visit_date")
+        folded = _snapshot_due(batch_id, compact_every)
+        if folded:
+            compact(
+                spark,
+                counts_root,
+                "visit_date date, visit_count bigint",
+                batch_id,
+                lambda h: h.groupBy("visit_date").agg(F.sum("visit_count").alias("visit_count")),
+            )
+            compact(spark, pairs_root, "visitor_id string, visit_date date", batch_id, lambda h: h.distinct(), ["visit_date"])
         counts = read_history(spark, counts_root, "visit_date date, visit_count bigint", batch_id)
         pairs = read_history(spark, pairs_root, "visitor_id string, visit_date date", batch_id)
         totals = only_touched(counts, "visit_date", touched).groupBy("visit_date").agg(
             F.sum("visit_count").alias("visit_count")
         )
+        # The snapshot of this batch already has each visitor of a day once.
+        visitors = F.count("visitor_id") if folded else F.countDistinct("visitor_id")
         uniques = only_touched(pairs, "visit_date", touched).groupBy("visit_date").agg(
-            F.countDistinct("visitor_id").alias("unique_visitors_count")
+            visitors.alias("unique_visitors_count")
         )
         rows = totals.join(uniques, totals["visit_date"].eqNullSafe(uniques["visit_date"]), "left").select(
             totals["visit_date"],
@@ -135,15 +147,6 @@ def maintain_daily_visits(
             F.coalesce("unique_visitors_count", F.lit(0).cast("bigint")).alias("unique_visitors_count"),
         )
         overwrite_partitions(rows, output, ["visit_date"], touched)
-        if _snapshot_due(batch_id, compact_every):
-            compact(
-                spark,
-                counts_root,
-                "visit_date date, visit_count bigint",
-                batch_id,
-                lambda h: h.groupBy("visit_date").agg(F.sum("visit_count").alias("visit_count")),
-            )
-            compact(spark, pairs_root, "visitor_id string, visit_date date", batch_id, lambda h: h.distinct(), ["visit_date"])
         batch.unpersist()
 
     run_until_caught_up(

@@ -5,6 +5,8 @@ All rows are made up.
 
 from __future__ import annotations
 
+from datetime import date
+
 from adcredit.streaming import jobs
 from tests.fixture_rows import SESSIONS_DDL, session, ts
 
@@ -58,3 +60,13 @@ def test_last_paid_visits(spark, tmp_path, monkeypatch):
     }
     assert jobs.read_last_paid_visit(spark, output).count() == 4
     _only_from_snapshot(sources)
+
+
+def test_daily_visits(spark, tmp_path, monkeypatch):
+    output, sources = _maintained(spark, tmp_path, monkeypatch, jobs.maintain_daily_visits)
+    assert sorted(tuple(row) for row in jobs.read_daily_visits(spark, output).collect()) == [
+        (date(2024, 3, 1), 3, 1),
+        (date(2024, 3, 2), 4, 3),
+        (date(2024, 3, 3), 0, 0),
+    ]
+    _only_from_snapshot(sources)
